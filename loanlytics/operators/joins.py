@@ -81,7 +81,8 @@ def point_in_time_join(
     both = both.withColumn("_bucket", F.floor(F.unix_micros("_t") / F.lit(bucket_micros)))
 
     # newest feature at or before each entity row, within its own (key, bucket)
-    w = (Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind", "_ing")
+    # rows tied on event and ingestion time resolve by their values, as the carry-in's max does
+    w = (Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind", "_ing", "_feat")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (both.withColumn("_in", F.last("_feat", ignorenulls=True).over(w))
              .where(F.col("_kind") == 1))

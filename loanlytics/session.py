@@ -61,3 +61,19 @@ def utc(value: str | dt.datetime) -> Column:
     seconds = calendar.timegm(value.timetuple())
     micros = seconds * 1_000_000 + value.microsecond
     return F.timestamp_micros(F.lit(micros))
+
+
+def dataset_tag(data_dir: str) -> str:
+    """A short stable name for a source folder, used to keep its served tables apart."""
+    import hashlib
+    import os
+
+    path = os.path.abspath(data_dir.rstrip("/"))
+    digest = hashlib.md5(path.encode("utf-8")).hexdigest()[:10]
+    base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(path))
+    return f"{base}-{digest}"
+
+
+def served_folder(spark: SparkSession, table: str, data_dir: str, work_dir: str | None = None) -> str:
+    """Stable folder of a served (versioned) table derived from the tables in ``data_dir``."""
+    return posixpath.join(work_root(spark, work_dir), "served", dataset_tag(data_dir), table)
