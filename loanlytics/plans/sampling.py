@@ -100,18 +100,26 @@ def approx_quantile_label(spark: SparkSession, data_dir: str, accuracy: int = 10
                       (F.col("score") > F.col("cut")).cast("bigint").alias("label"))
 
 
-def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rows_from(prepared: DataFrame) -> DataFrame:
     """Latest prepared row per applicant with its label; rows missing a derived feature drop out."""
-    latest = latest_snapshot(prepared_rows(spark, data_dir), SNAPSHOT_END, LOOKBACK_DAYS, keep_label=True)
+    latest = latest_snapshot(prepared, SNAPSHOT_END, LOOKBACK_DAYS, keep_label=True)
     return latest.where(F.col("income_to_loan_ratio").isNotNull() & F.col("credit_score_bucket").isNotNull())
 
 
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training_rows_from(prepared_rows(spark, data_dir))
+
+
 SPLIT_SEED = "split:42"
 
 
+def split_rows_from(prepared: DataFrame) -> DataFrame:
+    """Training rows with their ``split`` column ('train' or 'test')."""
+    return stratified_split(training_rows_from(prepared), "applicant_id", "approved", 0.2, SPLIT_SEED)
+
+
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows with their ``split`` column."""
-    return stratified_split(training_rows(spark, data_dir), "applicant_id", "approved", 0.2, SPLIT_SEED)
+    return split_rows_from(prepared_rows(spark, data_dir))
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
