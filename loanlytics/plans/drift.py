@@ -133,3 +133,107 @@ def monitor_drift(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     path = posixpath.join(run_folder(spark, "monitor_drift", work_dir), "report")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# -- reference SQL ---------------------------------------------------------------------------------
+
+_MONITORED_SQL = ", ".join(MONITORED_COLUMNS)
+
+
+def _sides_sql() -> str:
+    from .applications import prepared_sql
+
+    def side(name: str, period: tuple[str, str]) -> str:
+        return (f"SELECT '{name}' AS side, col, CAST(v AS DOUBLE) AS v FROM ("
+                f"SELECT {_MONITORED_SQL} FROM prepared WHERE submitted_at >= TIMESTAMPTZ '{period[0]}+00' "
+                f"AND submitted_at < TIMESTAMPTZ '{period[1]}+00') "
+                f"UNPIVOT (v FOR col IN ({_MONITORED_SQL}))")
+
+    return prepared_sql(
+        f", sides AS (SELECT * FROM ({side('ref', REFERENCE_PERIOD)} UNION ALL {side('cur', CURRENT_PERIOD)}) "
+        "WHERE v IS NOT NULL AND isfinite(v)), "
+        "counts AS (SELECT col, v, count(*) FILTER (WHERE side = 'ref') AS n_ref, "
+        "count(*) FILTER (WHERE side = 'cur') AS n_cur FROM sides GROUP BY col, v), "
+        "cdf AS (SELECT col, v, lead(v) OVER (PARTITION BY col ORDER BY v) AS nv, "
+        "sum(n_ref) OVER (PARTITION BY col ORDER BY v) / sum(n_ref) OVER (PARTITION BY col) AS f_ref, "
+        "sum(n_cur) OVER (PARTITION BY col ORDER BY v) / sum(n_cur) OVER (PARTITION BY col) AS f_cur, "
+        "sum(n_ref) OVER (PARTITION BY col) AS tot_ref, sum(n_cur) OVER (PARTITION BY col) AS tot_cur "
+        "FROM counts)\n")
+
+
+WASSERSTEIN_DRIFT_SQL = _sides_sql() + (
+    "SELECT col AS \"column\", w AS wasserstein, w / greatest(coalesce(sd, 0), 1e-3) AS score, "
+    "w / greatest(coalesce(sd, 0), 1e-3) >= 1e-1 AS drifted FROM ("
+    "SELECT col, coalesce(sum(abs(f_ref - f_cur) * (nv - v)) FILTER (WHERE nv IS NOT NULL), 0) AS w "
+    "FROM cdf GROUP BY col) JOIN (SELECT col, stddev_pop(v) AS sd FROM sides WHERE side = 'ref' GROUP BY col) "
+    "USING (col)")
+
+KS_DRIFT_SQL = _sides_sql() + (
+    ", stat AS (SELECT col, CAST(max(tot_ref) AS BIGINT) AS n_ref, CAST(max(tot_cur) AS BIGINT) AS n_cur, "
+    "max(abs(f_ref - f_cur)) AS statistic FROM cdf GROUP BY col), "
+    "lam AS (SELECT *, statistic * sqrt(n_ref * n_cur / (n_ref + n_cur)) AS l FROM stat), "
+    "p AS (SELECT col, CASE WHEN l <= 0 THEN 1.0 ELSE least(1.0, greatest(0.0, "
+    "2 * sum(CASE WHEN k % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * k * k * l * l)))) END AS p_value "
+    "FROM lam, range(1, 5001) t(k) GROUP BY col, l) "
+    "SELECT col AS \"column\", n_ref, n_cur, statistic, p_value, p_value <= 5e-2 AS drifted "
+    "FROM stat JOIN p USING (col)")
+
+DRIFT_HISTOGRAMS_SQL = _sides_sql() + (
+    ", b AS (SELECT col, min(v) AS lo, max(v) AS hi, count(*) FILTER (WHERE side = 'ref') AS tr, "
+    "count(*) FILTER (WHERE side = 'cur') AS tc FROM sides GROUP BY col), "
+    "binned AS (SELECT s.col, CASE WHEN hi > lo THEN least(greatest(CAST(floor(10 * (v - lo) / (hi - lo)) AS BIGINT), 0), 9) "
+    "ELSE 0 END AS bin, count(*) FILTER (WHERE side = 'ref') AS rc, count(*) FILTER (WHERE side = 'cur') AS cc "
+    "FROM sides s JOIN b USING (col) GROUP BY ALL) "
+    "SELECT b.col AS \"column\", g.bin, lo + g.bin * (hi - lo) / 10 AS lower, lo + (g.bin + 1) * (hi - lo) / 10 AS upper, "
+    "coalesce(rc, 0) AS ref_count, coalesce(cc, 0) AS cur_count, coalesce(rc, 0) / tr AS ref_share, "
+    "coalesce(cc, 0) / tc AS cur_share FROM b CROSS JOIN range(0, 10) g(bin) "
+    "LEFT JOIN binned ON binned.col = b.col AND binned.bin = g.bin")
+
+_CAT_SQL = ("CAST(previous_defaults AS VARCHAR) AS previous_defaults, credit_score_bucket, "
+            "lower(regexp_replace(gender, '^\\s+|\\s+$', '', 'g')) AS gender")
+
+
+def _js_sql() -> str:
+    from .applications import prepared_sql
+
+    def side(name: str, period: tuple[str, str]) -> str:
+        return (f"SELECT '{name}' AS side, col, v FROM (SELECT {_CAT_SQL} FROM prepared "
+                f"WHERE submitted_at >= TIMESTAMPTZ '{period[0]}+00' AND submitted_at < TIMESTAMPTZ '{period[1]}+00') "
+                "UNPIVOT (v FOR col IN (previous_defaults, credit_score_bucket, gender))")
+
+    return prepared_sql(
+        f", sides AS ({side('ref', REFERENCE_PERIOD)} UNION ALL {side('cur', CURRENT_PERIOD)}), "
+        "shares AS (SELECT col, v, count(*) FILTER (WHERE side = 'ref') / sum(count(*) FILTER (WHERE side = 'ref')) "
+        "OVER (PARTITION BY col) AS p, count(*) FILTER (WHERE side = 'cur') / sum(count(*) FILTER "
+        "(WHERE side = 'cur')) OVER (PARTITION BY col) AS q FROM sides GROUP BY col, v) "
+        "SELECT col AS \"column\", sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END "
+        "+ CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END), 0) / 2) AS js, "
+        "sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END "
+        "+ CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END), 0) / 2) >= 1e-1 AS drifted "
+        "FROM shares GROUP BY col")
+
+
+JENSEN_SHANNON_DRIFT_SQL = _js_sql()
+
+SCORE_DRIFT_BY_VERSION_SQL = """
+WITH d AS (SELECT DISTINCT decision_id, model_version, approval_probability AS v FROM decision_log
+           WHERE approval_probability IS NOT NULL),
+vs AS (SELECT model_version AS version, count(*) AS rows,
+              lag(model_version) OVER (ORDER BY CAST(model_version AS BIGINT)) AS previous_version
+       FROM d GROUP BY model_version),
+pairs AS (SELECT * FROM vs WHERE previous_version IS NOT NULL),
+sides AS (SELECT p.version, 'cur' AS side, d.v FROM pairs p JOIN d ON d.model_version = p.version
+          UNION ALL SELECT p.version, 'ref', d.v FROM pairs p JOIN d ON d.model_version = p.previous_version),
+counts AS (SELECT version, v, count(*) FILTER (WHERE side = 'ref') AS n_ref,
+                  count(*) FILTER (WHERE side = 'cur') AS n_cur FROM sides GROUP BY version, v),
+cdf AS (SELECT version, v, lead(v) OVER (PARTITION BY version ORDER BY v) AS nv,
+               sum(n_ref) OVER (PARTITION BY version ORDER BY v) / sum(n_ref) OVER (PARTITION BY version) AS f_ref,
+               sum(n_cur) OVER (PARTITION BY version ORDER BY v) / sum(n_cur) OVER (PARTITION BY version) AS f_cur
+        FROM counts),
+w AS (SELECT version, coalesce(sum(abs(f_ref - f_cur) * (nv - v)) FILTER (WHERE nv IS NOT NULL), 0) AS w
+      FROM cdf GROUP BY version),
+sd AS (SELECT version, stddev_pop(v) AS sd FROM sides WHERE side = 'ref' GROUP BY version)
+SELECT p.version, p.previous_version, p.rows, w.w AS wasserstein, w.w / greatest(coalesce(sd.sd, 0), 1e-3) AS score,
+       w.w / greatest(coalesce(sd.sd, 0), 1e-3) >= 1e-1 AS drifted
+FROM pairs p JOIN w USING (version) JOIN sd USING (version)
+"""

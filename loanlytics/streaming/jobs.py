@@ -414,3 +414,74 @@ def windowed_drift_stream(spark: SparkSession, data_dir: str, work_dir: str | No
                                        bounds, shares, root))
     return read_table_or_empty(spark, posixpath.join(_paths(root)[0], "verdicts"), VERDICT_SCHEMA).select(
         "window_start", "column", "rows", "js_distance", "drifted", "drifted_share", "retrain_needed")
+
+
+# -- reference SQL: the batch results the streams must end with ------------------------------------
+
+def _sql():
+    from ..plans.applications import GENDER_SQL, prepared_sql
+    from ..plans.requests import PARSED_REQUESTS_SQL
+    from ..plans.store import NEWEST_FIRST_SQL, VALID_REQUESTS_SQL, VIEW_SQL, snapshot_body
+    return GENDER_SQL, prepared_sql, PARSED_REQUESTS_SQL, NEWEST_FIRST_SQL, VALID_REQUESTS_SQL, VIEW_SQL, snapshot_body
+
+
+_GENDER, _prepared_sql, _PARSED, _NEWEST, _VALID, _VIEW, _snapshot_body = _sql()
+
+VALID_REQUEST_STREAM_SQL = (
+    "WITH " + _PARSED + "SELECT DISTINCT request_id, sent_at, received_at, client_id, applicant_id "
+    "FROM parsed WHERE applicant_id IS NOT NULL")
+
+NEWEST_ROW_PER_APPLICANT_SQL = _prepared_sql(
+    f"SELECT applicant_id, event_timestamp, {_VIEW} FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY applicant_id ORDER BY {_NEWEST}) AS rn FROM prepared) WHERE rn = 1")
+
+_DAILY_RATES = (
+    "rates AS (SELECT date_trunc('day', decided_at) AS day, gender, count(*) AS decisions, "
+    "count(*) FILTER (WHERE approved) AS approvals, "
+    "CAST(count(*) FILTER (WHERE approved) AS DOUBLE) / count(*) AS approval_rate FROM ("
+    f"SELECT DISTINCT decision_id, decided_at, approved, {_GENDER} AS gender FROM decision_log "
+    "WHERE approved IS NOT NULL AND gender IS NOT NULL) GROUP BY 1, 2)")
+
+DAILY_APPROVAL_RATE_BY_GENDER_SQL = f"WITH {_DAILY_RATES} SELECT * FROM rates"
+
+DAILY_PARITY_GAP_SQL = (
+    f"WITH {_DAILY_RATES} SELECT day, count(*) AS groups, max(approval_rate) - min(approval_rate) AS parity_gap, "
+    "max(approval_rate) - min(approval_rate) > 10e-2 AS flagged FROM rates GROUP BY day")
+
+DAILY_MISSING_APPLICANTS_SQL = _prepared_sql(
+    f", {_PARSED}, {_VALID}, snap AS ({_snapshot_body('2026-07-01 00:00:00')})\n"
+    "SELECT date_trunc('day', sent_at) AS day, client_id, count(*) AS valid_requests, "
+    "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.applicant_id = v.applicant_id)) AS not_found "
+    "FROM valid v GROUP BY 1, 2")
+
+_MONITORED = ", ".join(MONITORED_COLUMNS)
+WEEKLY_DRIFT_SQL = _prepared_sql(
+    f""", vals AS (
+    SELECT submitted_at, col, CAST(v AS DOUBLE) AS v FROM (SELECT submitted_at, {_MONITORED} FROM prepared)
+    UNPIVOT (v FOR col IN ({_MONITORED}))),
+ref AS (SELECT col, v FROM vals WHERE submitted_at >= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+                               AND submitted_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'),
+bounds AS (SELECT col, min(v) AS lo, max(v) AS hi FROM ref GROUP BY col),
+ref_bins AS (SELECT r.col, CASE WHEN hi > lo THEN least(greatest(CAST(floor(10 * (v - lo) / (hi - lo)) AS BIGINT), 0), 9)
+                         ELSE 0 END AS bin, count(*) AS n FROM ref r JOIN bounds USING (col) GROUP BY ALL),
+ref_shares AS (SELECT col, bin, n / sum(n) OVER (PARTITION BY col) AS p FROM ref_bins),
+cur_bins AS (
+    SELECT TIMESTAMPTZ '2024-01-01 00:00:00+00'
+             + to_days(CAST(7 * floor(date_diff('second', TIMESTAMPTZ '2024-01-01 00:00:00+00', submitted_at)
+                                     / 604800.0) AS INTEGER)) AS window_start,
+           c.col, CASE WHEN hi > lo THEN least(greatest(CAST(floor(10 * (v - lo) / (hi - lo)) AS BIGINT), 0), 9)
+                  ELSE 0 END AS bin, count(*) AS n
+    FROM vals c JOIN bounds USING (col) GROUP BY ALL),
+cur_tot AS (SELECT window_start, col, sum(n) AS rows FROM cur_bins GROUP BY ALL),
+grid AS (SELECT t.window_start, t.col, t.rows, g.bin FROM cur_tot t CROSS JOIN range(0, 10) g(bin)),
+joined AS (SELECT g.window_start, g.col, g.rows, coalesce(s.p, 0) AS p, coalesce(c.n, 0) / g.rows AS q
+           FROM grid g LEFT JOIN ref_shares s ON s.col = g.col AND s.bin = g.bin
+           LEFT JOIN cur_bins c ON c.window_start = g.window_start AND c.col = g.col AND c.bin = g.bin),
+js AS (SELECT window_start, col, CAST(max(rows) AS BIGINT) AS rows,
+              sqrt(greatest(sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END
+                              + CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END), 0) / 2) AS js_distance
+       FROM joined GROUP BY ALL)
+SELECT window_start, col AS "column", rows, js_distance, js_distance >= 1e-1 AS drifted,
+       count(*) FILTER (WHERE js_distance >= 1e-1) OVER (PARTITION BY window_start) / 8.0 AS drifted_share,
+       count(*) FILTER (WHERE js_distance >= 1e-1) OVER (PARTITION BY window_start) / 8.0 >= 5e-1 AS retrain_needed
+FROM js""")
