@@ -14,6 +14,7 @@ import posixpath
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,12 @@ def copy_registry(spark: SparkSession, data_dir: str, root: str) -> str:
 
 
 def read_registry(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.schema(REGISTRY_TABLES[name]).parquet(posixpath.join(root, name))
+    """A registry table; a registry that has no rows of that kind yet reads as empty."""
+    schema = REGISTRY_TABLES[name]
+    try:
+        return spark.read.schema(schema).parquet(posixpath.join(root, name))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
