@@ -4,6 +4,10 @@ A body is valid when, after trimming surrounding white space, it is one JSON obj
 named exactly ``applicant_id`` whose value is an integer, a number with zero fraction, or an
 optionally signed string of decimal digits, within the signed 64-bit range. Parsing uses Spark's
 strict variant parser, so truncated text, trailing garbage and duplicate keys are rejected.
+
+The parse runs in stages (document, member, member type and text, id), each a projection of the
+previous one. Catalyst does not inline a costly expression into several uses, so every body is
+parsed once per row even though the id, the status and the rejection reason all depend on it.
 """
 
 from __future__ import annotations
@@ -15,52 +19,70 @@ from pyspark.sql import functions as F
 REJECT_REASONS = ("null_body", "not_json", "not_object", "missing_id", "bad_id")
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_STAGE = ["_doc", "_member", "_doc_kind", "_kind", "_text"]
 
 
-def _parsed(body: Column) -> dict[str, Column]:
-    trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
-    doc = F.try_parse_json(trimmed)
-    kind = F.schema_of_variant(doc)
-    member = F.try_variant_get(doc, "$.applicant_id", "variant")
-    member_kind = F.schema_of_variant(member)
-    text = F.try_variant_get(doc, "$.applicant_id", "string")
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def _integral_id(kind: Column, text: Column) -> Column:
+    """The id as bigint from the member's type and text; NULL unless it is an exact integer."""
     integral = (
-        F.when(member_kind.isin(*_INTEGER_TYPES), text)
-        .when(member_kind.startswith("DECIMAL") & text.rlike(r"^-?[0-9]+(\.0+)?$"),
+        F.when(kind.isin(*_INTEGER_TYPES), text)
+        .when(kind.startswith("DECIMAL") & text.rlike(r"^-?[0-9]+(\.0+)?$"),
               F.regexp_replace(text, r"\.0+$", ""))
-        .when(member_kind.isin("DOUBLE", "FLOAT") & text.rlike(r"^-?[0-9]+\.0$"),
+        .when(kind.isin("DOUBLE", "FLOAT") & text.rlike(r"^-?[0-9]+\.0$"),
               F.regexp_replace(text, r"\.0$", ""))
-        .when((member_kind == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text)
+        .when((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text)
     )
-    value = integral.try_cast("bigint")
-    return {"doc": doc, "kind": kind, "member": member, "value": value}
+    return integral.try_cast("bigint")
 
 
-def applicant_id_from_body(body: str | Column) -> Column:
-    """The requested applicant id, NULL for an invalid body."""
-    body = F.col(body) if isinstance(body, str) else body
-    return _parsed(body)["value"]
+def _with_parse(df: DataFrame, body: str) -> DataFrame:
+    staged = df.withColumn("_doc", F.try_parse_json(F.regexp_replace(F.col(body), r"^\s+|\s+$", "")))
+    staged = staged.withColumns({
+        "_member": F.try_variant_get("_doc", "$.applicant_id", "variant"),
+        "_doc_kind": F.schema_of_variant("_doc"),
+    })
+    staged = staged.withColumns({
+        "_kind": F.schema_of_variant("_member"),
+        "_text": F.try_variant_get("_member", "$", "string"),
+    })
+    return staged.withColumn("applicant_id", _integral_id(F.col("_kind"), F.col("_text")))
 
 
-def reject_reason(body: str | Column) -> Column:
-    """Why a body is invalid (first reason that applies), NULL for a valid body."""
-    body = F.col(body) if isinstance(body, str) else body
-    p = _parsed(body)
+def _reason(body: str) -> Column:
     return (
-        F.when(body.isNull(), F.lit("null_body"))
-        .when(p["doc"].isNull(), F.lit("not_json"))
-        .when(~p["kind"].startswith("OBJECT"), F.lit("not_object"))
-        .when(p["member"].isNull(), F.lit("missing_id"))
-        .when(p["value"].isNull(), F.lit("bad_id"))
+        F.when(F.col(body).isNull(), F.lit("null_body"))
+        .when(F.col("_doc").isNull(), F.lit("not_json"))
+        .when(~F.col("_doc_kind").startswith("OBJECT"), F.lit("not_object"))
+        .when(F.col("_member").isNull(), F.lit("missing_id"))
+        .when(F.col("applicant_id").isNull(), F.lit("bad_id"))
     )
 
 
-def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``applicant_id`` (NULL when invalid) and ``status`` ('ok' or 'invalid')."""
-    parsed = requests.withColumn("applicant_id", applicant_id_from_body(body))
-    return parsed.withColumn(
-        "status", F.when(F.col("applicant_id").isNotNull(), F.lit("ok")).otherwise(F.lit("invalid"))
-    )
+def parse_requests(requests: DataFrame, body: str = "body", reason: bool = False) -> DataFrame:
+    """Add ``applicant_id`` (NULL when invalid) and ``status`` ('ok' or 'invalid').
+
+    With ``reason``, also add the first rejection reason that applies (NULL for a valid body).
+    """
+    parsed = _with_parse(requests, body)
+    status = F.when(F.col("applicant_id").isNotNull(), F.lit("ok")).otherwise(F.lit("invalid"))
+    parsed = parsed.withColumn("status", status)
+    if reason:
+        parsed = parsed.withColumn("reason", _reason(body))
+    return parsed.drop(*_STAGE)
+
+
+def applicant_id_from_body(body: str | Column) -> Column:
+    """The requested applicant id as one column expression, NULL for an invalid body.
+
+    Prefer ``parse_requests`` on a DataFrame: it parses each body once for id and status.
+    """
+    doc = F.try_parse_json(F.regexp_replace(_col(body), r"^\s+|\s+$", ""))
+    member = F.try_variant_get(doc, "$.applicant_id", "variant")
+    return _integral_id(F.schema_of_variant(member), F.try_variant_get(member, "$", "string"))
 
 
 def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:

@@ -61,6 +61,12 @@ def merge_counts(ref: DataFrame, cur: DataFrame, groups: Sequence[str] = ()) ->
     return both.groupBy(*keys).agg(F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
 
 
+def materialize(counts: DataFrame) -> DataFrame:
+    """Write the count table once to the checkpoint folder, so that the several statistics read
+    it instead of rescanning and re-aggregating both sides; it also cuts the lineage there."""
+    return counts.checkpoint(eager=True)
+
+
 def value_counts(ref: DataFrame, cur: DataFrame, cols: Sequence[str], groups: Sequence[str] = (),
                  categorical: bool = False) -> DataFrame:
     return merge_counts(side_counts(ref, cols, groups, categorical),
@@ -91,10 +97,10 @@ def _cdf_gaps(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return cum.withColumn("_gap", F.abs(f_ref - f_cur))
 
 
-def wasserstein(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def wasserstein(counts: DataFrame, groups: Sequence[str] = (), gaps: DataFrame | None = None) -> DataFrame:
     """``integral |F_ref - F_cur| dx`` and its ratio to the reference's population std."""
     keys = [*groups, "column"]
-    gaps = _cdf_gaps(counts, groups)
+    gaps = _cdf_gaps(counts, groups) if gaps is None else gaps
     step = F.col("next_value") - F.col("value")
     dev = F.col("n_ref") * F.pow(F.col("value") - F.col("_mean_ref"), 2)
     out = gaps.groupBy(*keys).agg(
@@ -123,9 +129,9 @@ def ks_pvalue(n_ref: Column, n_cur: Column, stat: Column, terms: int = 100) -> C
     return F.least(F.greatest(p, F.lit(0.0)), F.lit(1.0))
 
 
-def kolmogorov_smirnov(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def kolmogorov_smirnov(counts: DataFrame, groups: Sequence[str] = (), gaps: DataFrame | None = None) -> DataFrame:
     keys = [*groups, "column"]
-    gaps = _cdf_gaps(counts, groups)
+    gaps = _cdf_gaps(counts, groups) if gaps is None else gaps
     out = gaps.groupBy(*keys).agg(
         F.max("tot_ref").alias("n_ref"), F.max("tot_cur").alias("n_cur"), F.max("_gap").alias("statistic"))
     p = ks_pvalue(F.col("n_ref").cast("double"), F.col("n_cur").cast("double"), F.col("statistic"))
@@ -260,12 +266,15 @@ def column_drift(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     Reference above 1000 values: Wasserstein (more than 5 distinct) or Jensen-Shannon. Otherwise
     KS (more than 5 distinct), chi-square (3 to 5) or the z-test (at most 2), scored by p-value.
+    Every test is computed for every column from ``counts`` and the chosen one is kept; pass a
+    materialized count table (see ``materialize``), since it is read once per test.
     """
     keys = [*groups, "column"]
     totals = side_totals(counts, groups).select(*keys, "tot_ref", "distinct_values")
-    w = wasserstein(counts, groups).select(*keys, F.col("score").alias("_w"))
+    gaps = _cdf_gaps(counts, groups)
+    w = wasserstein(counts, groups, gaps).select(*keys, F.col("score").alias("_w"))
     js = jensen_shannon(counts, groups).select(*keys, F.col("js").alias("_js"))
-    ks = kolmogorov_smirnov(counts, groups).select(*keys, F.col("p_value").alias("_ks"))
+    ks = kolmogorov_smirnov(counts, groups, gaps).select(*keys, F.col("p_value").alias("_ks"))
     chi = chi_square(counts, groups).select(*keys, F.col("p_value").alias("_chi"))
     z = proportion_z(counts, groups).select(*keys, F.col("p_value").alias("_z"))
     t = totals.join(w, keys).join(js, keys).join(ks, keys).join(chi, keys).join(z, keys)

@@ -65,7 +65,7 @@ def proportion_z_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drift.column_drift(numeric_counts(spark, data_dir))
+    return drift.column_drift(drift.materialize(numeric_counts(spark, data_dir)))
 
 
 def drift_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def monthly_dataset_drift(spark: SparkSession, data_dir: str, work_dir: str | No
     cur = prepared.withColumn("month", F.date_trunc("month", "submitted_at")).where(
         (F.col("submitted_at") >= utc(MONTHS[0])) & (F.col("submitted_at") < utc("2026-07-01 00:00:00")))
     cur_counts = drift.side_counts(cur, MONITORED_COLUMNS, groups=["month"])
-    counts = drift.merge_counts(ref_counts, cur_counts, ["month"])
+    counts = drift.materialize(drift.merge_counts(ref_counts, cur_counts, ["month"]))
     present = cur.select("month").distinct()
     report = drift.column_drift(counts, ["month"]).join(present, "month")
     verdicts = drift.dataset_drift(report, ["month"], columns=len(MONITORED_COLUMNS))
@@ -126,7 +126,7 @@ def monitor_drift(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     """A shifted sample of current applicants against the snapshot, per column and overall."""
     snap = online_snapshot(spark, data_dir)
     current = shift_frame(sample_exact(snap, "applicant_id", SAMPLE_SIZE, SAMPLE_SEED))
-    counts = drift.value_counts(snap, current, MONITORED_COLUMNS)
+    counts = drift.materialize(drift.value_counts(snap, current, MONITORED_COLUMNS))
     report = drift.column_drift(counts)
     summary = drift.dataset_drift(report, columns=len(MONITORED_COLUMNS))
     out = report.crossJoin(F.broadcast(summary))

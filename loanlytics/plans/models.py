@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_group, round_half_even
-from ..functions.requests import distinct_requests, parse_requests
+from ..functions.requests import parse_requests
 from ..operators import lineage
 from ..operators.joins import lookup_features
 from ..operators.snapshot import latest_snapshot
@@ -148,7 +148,8 @@ def serving_registry(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 def score_requests(requests: DataFrame, snapshot: DataFrame, model: PipelineModel, version: int) -> DataFrame:
     """One response per distinct request: status, decision, rounded probability, model version."""
-    parsed = parse_requests(distinct_requests(requests)).select("request_id", "applicant_id", "status")
+    parsed = (parse_requests(requests).select("request_id", "applicant_id", "status")
+              .dropDuplicates(["request_id"]))
     looked = lookup_features(parsed, snapshot, ["applicant_id"], VIEW_FIELDS)
     scored = score(model, looked, ["request_id", "applicant_id", "status", "found"])
     status = (F.when(F.col("status") == "invalid", F.lit("invalid"))

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.requests import (
-    distinct_requests,
-    format_responses,
-    parse_requests,
-    reject_reason,
-)
+from ..functions.requests import format_responses, parse_requests
 from ..session import use_utc
 from ..sources.tables import read_table
 
@@ -65,10 +60,12 @@ PARSE_REQUESTS_SQL = (
 def invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request id with an invalid body, with the first reason that applies."""
     use_utc(spark)
-    requests = distinct_requests(read_table(spark, data_dir, "score_requests"))
-    return (requests.withColumn("reason", reject_reason("body"))
-            .where(F.col("reason").isNotNull())
-            .select("request_id", "client_id", "reason", "body"))
+    # Parse before de-duplicating, keeping bodies only on invalid rows, so the shuffle carries few
+    # bodies. The filter comes after the de-duplication, where it cannot be pushed into the parse.
+    parsed = parse_requests(read_table(spark, data_dir, "score_requests"), reason=True)
+    narrow = parsed.select("request_id", "client_id", "reason",
+                           F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"))
+    return narrow.dropDuplicates(["request_id"]).where(F.col("reason").isNotNull())
 
 
 def request_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +79,13 @@ REQUEST_QUARANTINE_SQL = (
 
 
 def distinct_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per decision id; repeats of a decision are identical copies."""
+    """One row per decision id.
+
+    Rows that share a decision id are identical copies, so a hash ``distinct`` over all columns
+    keeps one of each, and filters on any column still reach the scan below it.
+    """
     use_utc(spark)
-    return read_table(spark, data_dir, "decision_log").dropDuplicates(["decision_id"])
+    return read_table(spark, data_dir, "decision_log").distinct()
 
 
 def format_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:

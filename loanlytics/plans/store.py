@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.requests import distinct_requests, parse_requests
+from ..functions.requests import parse_requests
 from ..operators.joins import lookup_features as lookup, missing_entities, point_in_time_join
 from ..operators.snapshot import incremental_snapshot, latest_snapshot, snapshot_columns
 from ..schema import VIEW_FIELDS
@@ -93,8 +93,10 @@ WHERE rn = 1 AND event_timestamp >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTER
 
 def valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request id whose body names an applicant."""
-    requests = distinct_requests(read_table(spark, data_dir, "score_requests"))
-    return parse_requests(requests).where(F.col("status") == "ok").drop("status", "body")
+    # Parse before de-duplicating, so the shuffle carries ids and times rather than bodies. The
+    # filter comes after the de-duplication, where it cannot be pushed into the parse.
+    parsed = parse_requests(read_table(spark, data_dir, "score_requests")).drop("status", "body")
+    return parsed.dropDuplicates(["request_id"]).where(F.col("applicant_id").isNotNull())
 
 
 # Valid distinct requests as SQL: bodies are parsed by DuckDB's JSON functions.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import normalize_group
-from ..functions.requests import applicant_id_from_body, reject_reason
+from ..functions.requests import parse_requests
 from ..operators import lineage
 from ..operators.features import prepare_features
 from ..operators.snapshot import latest_per_key, snapshot_columns
@@ -62,14 +62,15 @@ def start_request_validation(requests: DataFrame, root: str):
     out, ckpt = _paths(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumns({"applicant_id": applicant_id_from_body("body"),
-                                    "reason": reject_reason("body")})
+        # one parse feeds two sinks: keep the parsed batch rather than parse per sink
+        parsed = parse_requests(batch, reason=True).persist()
         write_batch(parsed.where(F.col("applicant_id").isNotNull())
                     .select("request_id", "sent_at", "received_at", "client_id", "applicant_id"),
                     posixpath.join(out, "valid"), batch_id)
         write_batch(parsed.where(F.col("reason").isNotNull())
                     .select("request_id", "client_id", "reason", "body"),
                     posixpath.join(out, "quarantine"), batch_id)
+        parsed.unpersist()
 
     writer = dedup_requests(requests).writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
     return writer
@@ -270,15 +271,17 @@ def start_missing_applicants(requests: DataFrame, snapshot: DataFrame, root: str
     """
     out, ckpt = _paths(root)
     known = snapshot.select("applicant_id").distinct().withColumn("_known", F.lit(True))
-    valid = (dedup_requests(requests).withColumn("applicant_id", applicant_id_from_body("body"))
-             .where(F.col("applicant_id").isNotNull()))
-    looked = valid.join(known, "applicant_id", "left")
+    # invalid rows stay in and count as zero, so no filter is pushed into the parse
+    parsed = parse_requests(dedup_requests(requests))
+    looked = parsed.join(known, "applicant_id", "left")
+    ok = F.col("status") == "ok"
     counts = looked.groupBy(F.window("sent_at", "1 day").alias("w"), "client_id").agg(
-        F.count(F.lit(1)).alias("valid_requests"), F.count_if(F.col("_known").isNull()).alias("not_found"))
+        F.count_if(ok).alias("valid_requests"), F.count_if(ok & F.col("_known").isNull()).alias("not_found"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("w.start").alias("day"), "client_id", "valid_requests", "not_found",
-                            F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("day_key"))
+        rows = batch.where(F.col("valid_requests") > 0).select(
+            F.col("w.start").alias("day"), "client_id", "valid_requests", "not_found",
+            F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("day_key"))
         upsert_partitions(rows, out, "day_key", replace_keys(["day", "client_id"]))
 
     return counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", ckpt)

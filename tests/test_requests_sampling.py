@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from loanlytics.functions.requests import format_responses, parse_requests, reject_reason
+from loanlytics.functions.requests import applicant_id_from_body, format_responses, parse_requests
 from loanlytics.operators.sampling import class_quotas, sample_exact, stratified_split
 
 # Request bodies made up for the test, one per rule of validation.
@@ -38,9 +38,11 @@ BODIES = [
 
 def test_parse_and_reasons(spark):
     df = spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)], "request_id long, body string")
-    out = parse_requests(df).withColumn("reason", reject_reason("body")).orderBy("request_id").collect()
+    out = (parse_requests(df, reason=True).withColumn("as_column", applicant_id_from_body("body"))
+           .orderBy("request_id").collect())
     for row, (body, want_id, want_reason) in zip(out, BODIES):
         assert row.applicant_id == want_id, body
+        assert row.as_column == want_id, body
         assert row.reason == want_reason, body
         assert row.status == ("ok" if want_id is not None else "invalid")
 
