@@ -23,7 +23,8 @@ from .requests import distinct_decisions
 
 def evaluation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct decisions with a decision, a probability and an observed outcome."""
-    d = distinct_decisions(spark, data_dir)
+    cols = ["decided_at", "gender", "model_version", "approval_probability", "approved", "outcome"]
+    d = distinct_decisions(spark, data_dir, cols)
     d = d.where(F.col("approved").isNotNull() & F.col("approval_probability").isNotNull()
                 & F.col("outcome").isNotNull())
     return d.withColumns({

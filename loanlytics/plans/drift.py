@@ -102,7 +102,8 @@ def monthly_dataset_drift(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def score_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's served probabilities against the previous version's."""
-    decisions = distinct_decisions(spark, data_dir).where(F.col("approval_probability").isNotNull())
+    decisions = distinct_decisions(spark, data_dir, ["model_version", "approval_probability"]).where(
+        F.col("approval_probability").isNotNull())
     versions = decisions.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"))
     # one row per version: a small table
     from pyspark.sql import Window

@@ -71,7 +71,7 @@ CHAMPION_TIMELINE_SQL = f"WITH {CHAMPION_PERIODS_SQL} SELECT valid_from, valid_t
 def decisions_by_champion_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct decisions per champion period, how many the period's champion served."""
     periods = champion_timeline(spark, data_dir)
-    decisions = distinct_decisions(spark, data_dir)
+    decisions = distinct_decisions(spark, data_dir, ["decided_at", "model_version", "approved"])
     placed = lineage.assign_periods(decisions, "decided_at", periods)
     return placed.groupBy("valid_from", "version").agg(
         F.count(F.lit(1)).alias("decisions"),

@@ -78,24 +78,30 @@ REQUEST_QUARANTINE_SQL = (
 )
 
 
-def distinct_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per decision id.
+def distinct_decisions(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per decision id, with ``columns`` (default: all).
 
-    Rows that share a decision id are identical copies, so a hash ``distinct`` over all columns
-    keeps one of each, and filters on any column still reach the scan below it.
+    Rows that share a decision id are identical copies, so a hash ``distinct`` over the id and
+    the wanted columns keeps one of each; only those columns are read, and filters on them still
+    reach the scan below the aggregation.
     """
     use_utc(spark)
-    return read_table(spark, data_dir, "decision_log").distinct()
+    log = read_table(spark, data_dir, "decision_log")
+    if columns is not None:
+        log = log.select("decision_id", *[c for c in columns if c != "decision_id"])
+    return log.distinct()
 
 
 def format_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged decision as the service's JSON response."""
-    return format_responses(distinct_decisions(spark, data_dir))
+    cols = ["applicant_id", "approved", "approval_probability", "model_version"]
+    return format_responses(distinct_decisions(spark, data_dir, cols))
 
 
 def threshold_decisions(spark: SparkSession, data_dir: str, cut: float = 0.5) -> DataFrame:
     """Recompute decisions from logged probabilities and mark where they disagree."""
-    logged = distinct_decisions(spark, data_dir).where(F.col("approval_probability").isNotNull())
+    logged = distinct_decisions(spark, data_dir, ["approval_probability", "approved"]).where(
+        F.col("approval_probability").isNotNull())
     recomputed = F.col("approval_probability") > F.lit(cut)
     return logged.select(
         "decision_id", "approval_probability", "approved",
