@@ -116,3 +116,37 @@ SELECT DISTINCT decision_id, approval_probability, approved,
        (approval_probability > 5e-1) = approved AS matches
 FROM decision_log WHERE approval_probability IS NOT NULL
 """
+
+
+# Requests arriving later than this after sending count as delayed.
+DELAY_LIMIT_SECONDS = 600
+
+
+def request_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: distinct requests, how many arrived over ten minutes after sending, the share,
+    and the mean and largest delay in seconds. Late arrivals decide how long streaming jobs must
+    wait for a day's requests and how stale send-time features can be."""
+    use_utc(spark)
+    requests = (read_table(spark, data_dir, "score_requests")
+                .select("request_id", "client_id", "sent_at", "received_at").dropDuplicates(["request_id"]))
+    delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
+    seconds = (delay / F.lit(1_000_000.0)).alias("delay")
+    out = requests.select("client_id", seconds).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("delay") > DELAY_LIMIT_SECONDS).alias("delayed"),
+        F.avg("delay").alias("mean_delay_seconds"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    return out.select("client_id", "requests", "delayed",
+                      (F.col("delayed") / F.col("requests")).cast("double").alias("delayed_share"),
+                      "mean_delay_seconds", "max_delay_seconds")
+
+
+REQUEST_ARRIVAL_DELAY_SQL = """
+WITH r AS (SELECT DISTINCT request_id, client_id,
+                  (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS delay FROM score_requests)
+SELECT client_id, count(*) AS requests, count(*) FILTER (WHERE delay > 600) AS delayed,
+       CAST(count(*) FILTER (WHERE delay > 600) AS DOUBLE) / count(*) AS delayed_share,
+       avg(delay) AS mean_delay_seconds, max(delay) AS max_delay_seconds
+FROM r GROUP BY client_id
+"""

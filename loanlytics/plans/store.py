@@ -192,3 +192,26 @@ def request_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFr
 REQUEST_POINT_IN_TIME_FEATURES_SQL = pit_sql(
     "SELECT request_id, applicant_id, sent_at FROM valid", "sent_at",
     "request_id, applicant_id, sent_at", extra_ctes=f", {PARSED_REQUESTS_SQL}, {VALID_REQUESTS_SQL}")
+
+
+def feature_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: valid requests whose applicant is in the snapshot, the mean age in days of the
+    features served to them at send time, and the share older than the time-to-live."""
+    requests = valid_requests(spark, data_dir).select("request_id", "applicant_id", "client_id", "sent_at")
+    snap = online_snapshot(spark, data_dir).select("applicant_id", "event_timestamp")
+    found = requests.join(snap, "applicant_id")
+    age_days = (F.unix_micros("sent_at") - F.unix_micros("event_timestamp")) / F.lit(86_400_000_000.0)
+    out = found.select("client_id", age_days.alias("age")).groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("found_requests"),
+        F.avg("age").alias("mean_feature_age_days"),
+        F.count_if(F.col("age") > TTL_DAYS).alias("_stale"),
+    )
+    return out.select("client_id", "found_requests", "mean_feature_age_days",
+                      (F.col("_stale") / F.col("found_requests")).cast("double").alias("stale_share"))
+
+
+FEATURE_STALENESS_SQL = with_requests_sql(
+    "SELECT client_id, count(*) AS found_requests, avg(age) AS mean_feature_age_days, "
+    "CAST(count(*) FILTER (WHERE age > 365) AS DOUBLE) / count(*) AS stale_share FROM ("
+    "SELECT v.client_id, (epoch_us(v.sent_at) - epoch_us(s.event_timestamp)) / 864e8 AS age "
+    "FROM valid v JOIN snap s ON s.applicant_id = v.applicant_id) GROUP BY client_id")

@@ -79,6 +79,8 @@ CASES = [
     (streams.stream_decision_parity_monitor, streams.DAILY_PARITY_GAP_SQL),
     (streams.stream_missing_applicants, streams.DAILY_MISSING_APPLICANTS_SQL),
     (streams.windowed_drift_stream, streams.WEEKLY_DRIFT_SQL),
+    (reqs.request_arrival_delay, reqs.REQUEST_ARRIVAL_DELAY_SQL),
+    (store.feature_staleness, store.FEATURE_STALENESS_SQL),
 ]
 
 # the dirty copy of the tables exercises nulls, repeats and repeated keys; sf0.01 is the scale
