@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ..functions.columns import uniform_draw
 from .ordered import running_sums
 
-# Above this many rows a sample is chosen by a distributed rank instead of a top-k on one task.
-TOP_K_LIMIT = 100_000
+# Draw buckets used to find where the n smallest draws end; the draws are uniform, so each bucket
+# holds about rows / DRAW_BUCKETS rows.
+DRAW_BUCKETS = 1 << 16
 
 
 def class_quotas(df: DataFrame, label: str, test: float) -> DataFrame:
@@ -50,27 +51,32 @@ def stratified_split(df: DataFrame, key: str, label: str, test: float = 0.2,
     return out.withColumn(split_col, side).drop("_u", "_one", "_rank_one", "quota")
 
 
-class NotEnoughRows(ValueError):
-    """A sample asked for more rows than the table holds."""
-
-
-def sample_exact(df: DataFrame, key: str, n: int, seed: str = "sample:7") -> DataFrame:
+def sample_exact(df: DataFrame, key: str, n: int, seed: str = "sample:7",
+                 buckets: int = DRAW_BUCKETS) -> DataFrame:
     """Exactly ``n`` rows without replacement, the smallest ``u(seed, key)``, ties by key.
 
-    Fails (when the result is computed) if the table has fewer than ``n`` rows.
+    Rows are counted per draw bucket (a table of at most ``buckets`` rows); the first bucket whose
+    running count reaches ``n`` bounds the sample, so only the rows up to it, about
+    ``n + rows / buckets``, are sorted. Fails (when the result is computed) if the table has
+    fewer than ``n`` rows.
     """
-    drawn = df.withColumn("_u", uniform_draw(seed, key))
-    if n <= TOP_K_LIMIT:
-        picked = drawn.orderBy("_u", key).limit(n)
-    else:
-        ranked = running_sums(drawn.withColumn("_one", F.lit(1)), groups=[], order=["_u", key],
-                              sums=["_one"], prefix="_rank")
-        picked = ranked.where(F.col("_rank_one") <= n).drop("_one", "_rank_one")
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    drawn = df.withColumn("_u", uniform_draw(seed, key)).withColumn(
+        "_b", F.floor(F.col("_u") * F.lit(float(buckets))).cast("int"))
+    counts = drawn.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
+    # one row per occupied draw bucket: bounded by ``buckets``
+    cum = counts.withColumn("_cum", F.sum("_c").over(
+        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    bound = cum.agg(
+        F.min(F.when(F.col("_cum") >= n, F.col("_b"))).alias("_last"),
+        F.coalesce(F.max("_cum"), F.lit(0)).alias("_total"))
     guard = F.when(
         F.col("_total") < n,
         F.raise_error(F.concat(F.lit(f"sample of {n} rows asked from a table of "),
                                F.col("_total").cast("string"), F.lit(" rows"))),
     )
-    checked = picked.crossJoin(F.broadcast(total)).withColumn("_guard", guard)
-    return checked.where(F.col("_guard").isNull()).drop("_u", "_total", "_guard")
+    candidates = drawn.crossJoin(F.broadcast(bound.select("_last"))).where(F.col("_b") <= F.col("_last"))
+    picked = candidates.orderBy("_u", key).limit(n).drop("_u", "_b", "_last")
+    # the one-row bound table always evaluates the guard, even when the input is empty
+    failure = bound.where(guard.isNotNull()).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in picked.schema.fields])
+    return picked.unionByName(failure)

@@ -85,16 +85,18 @@ def test_sample_exact_size_and_reproducible(spark):
     assert large == one
 
 
-def test_sample_fails_on_a_short_table(spark):
+def test_sample_fails_on_a_short_or_empty_table(spark):
     with pytest.raises(Exception, match="sample of 1500 rows"):
         sample_exact(spark.range(10).withColumnRenamed("id", "k"), "k", 1500).collect()
+    with pytest.raises(Exception, match="sample of 5 rows"):
+        sample_exact(spark.range(0).withColumnRenamed("id", "k"), "k", 5).collect()
 
 
-def test_distributed_rank_sample_equals_top_k(spark, monkeypatch):
-    from loanlytics.operators import sampling
-
+def test_sample_equals_plain_top_k_for_any_bucket_count(spark):
     df = spark.range(4000).withColumnRenamed("id", "k")
-    top = sorted(r.k for r in sample_exact(df, "k", 700).collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 10)
-    ranked = sorted(r.k for r in sampling.sample_exact(df, "k", 700).collect())
-    assert ranked == top
+    from loanlytics.functions.columns import uniform_draw
+
+    plain = sorted(r.k for r in df.withColumn("u", uniform_draw("sample:7", F.col("k")))
+                   .orderBy("u", "k").limit(700).collect())
+    for buckets in (1, 7, 1 << 16):
+        assert sorted(r.k for r in sample_exact(df, "k", 700, buckets=buckets).collect()) == plain
