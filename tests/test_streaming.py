@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from loanlytics.operators import lineage
@@ -122,3 +124,42 @@ def test_scoring_follows_a_promoted_champion_without_restart(spark, tmp_path):
         assert (r.status == "ok") == (r.approval_probability is not None)
         if r.status == "ok":
             assert 0.0 <= r.approval_probability <= 1.0
+
+
+def test_windowed_drift_over_batches_equals_batch(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    apps = []
+    for i in range(120):
+        aid, sub = i % 40, (i * 13) % 60
+        ing = sub + (20 if i % 9 == 0 else 0)  # some rows arrive weeks after submission
+        apps.append((aid, 30 + aid % 20, "Male", 20000.0 + 500 * (i % 17) + 30 * sub, 600 + aid,
+                     5000.0 + aid, aid % 10, 0.3, aid % 3, 1,
+                     T0 + dt.timedelta(days=sub), T0 + dt.timedelta(days=ing, hours=1)))
+    apps.sort(key=lambda r: r[11])
+    reference = prepare_features(spark.createDataFrame(apps[:40], APPLICATION_SCHEMA))
+    bounds, shares = jobs.reference_bins(reference, jobs.MONITORED_COLUMNS)
+    bounds, shares = bounds.cache(), shares.cache()
+    for part, chunk in enumerate([apps[:50], apps[50:90], apps[90:]]):
+        _land(spark, chunk, APPLICATION_SCHEMA, landing, f"part={part}")
+        stream = folder_stream(spark, landing + "/*", APPLICATION_SCHEMA, max_files=1)
+        run_available(jobs.start_windowed_drift(stream, bounds, shares, root))
+    got = spark.read.parquet(os.path.join(root, "output", "verdicts")).drop("window_key")
+
+    prepared = prepare_features(spark.createDataFrame(apps, APPLICATION_SCHEMA))
+    values = prepared.select("submitted_at", *[F.col(c).cast("double").alias(c) for c in jobs.MONITORED_COLUMNS])
+    long = values.unpivot(["submitted_at"], jobs.MONITORED_COLUMNS, "column", "value").where(F.col("value").isNotNull())
+    binned = long.join(bounds, "column").withColumn("bin", jobs.bin_expr(jobs.DRIFT_BINS))
+    counts = binned.groupBy(F.window("submitted_at", jobs.WINDOW, jobs.WINDOW, jobs.WINDOW_OFFSET).alias("w"),
+                            "column", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select(F.col("w.start").alias("window_start"), "column", "bin", "n",
+                           F.date_format("w.start", "yyyy-MM-dd").alias("window_key"))
+    want = jobs.window_verdicts(counts, shares, len(jobs.MONITORED_COLUMNS)).drop("window_key")
+    key = ["window_start", "column"]
+    g = {tuple(r[k] for k in key): r for r in got.collect()}
+    w = {tuple(r[k] for k in key): r for r in want.collect()}
+    assert g.keys() == w.keys()
+    for k in w:
+        assert g[k].rows == w[k].rows
+        assert g[k].js_distance == pytest.approx(w[k].js_distance, abs=1e-12)
+        assert g[k].retrain_needed == w[k].retrain_needed
+    assert all(d.weekday() == 0 for d, _ in g)
