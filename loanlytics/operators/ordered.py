@@ -1,11 +1,14 @@
 """Exact running sums over an ordered column without a single-task window.
 
 A window ordered over a whole group puts that group in one task; for a score column or a class
-of a split, the group is the whole table. Instead the ordered values are cut into range buckets
-(equal width between the group's min and max), the running sum is taken per bucket, and each
-bucket adds the total of all earlier buckets. The per-bucket totals table has at most
-``groups * buckets`` rows, so it is broadcast. The result is exact whatever the cut points are;
-the cut only decides how evenly work spreads.
+of a split, the group is the whole table. Instead the ordered values are cut into range buckets,
+the running sum is taken per bucket, and each bucket adds the total of all earlier buckets. The
+per-bucket totals table has at most ``groups * buckets`` rows, so it is broadcast.
+
+Cut points are approximate quantiles of each group's values (one ``percentile_approx`` per
+group), so buckets hold similar numbers of rows even when a few extreme values stretch the range;
+a row finds its bucket by a fixed-depth binary search over the group's cut array. The result is
+exact whatever the cut points are; the cuts only decide how evenly work spreads.
 """
 
 from __future__ import annotations
@@ -18,6 +21,34 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 1024
 
 
+def with_quantile_buckets(d: DataFrame, groups: list[str], okey: str, buckets: int,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Add ``_bucket`` in [0, buckets): the number of the group's quantile cuts at or below the
+    value, found by binary search over the sorted cut array."""
+    if buckets <= 1:
+        return d.withColumn("_bucket", F.lit(0))
+    # one array literal, not an array of literals: the plan stays small for any bucket count
+    fractions = F.lit([i / buckets for i in range(1, buckets)])
+    cuts = d.groupBy(*groups).agg(F.percentile_approx(okey, fractions, accuracy).alias("_cuts"))
+    # one row per group with buckets - 1 cut values: the group domain is small by construction
+    d = d.join(F.broadcast(cuts), groups) if groups else d.crossJoin(F.broadcast(cuts))
+    # binary search as one fold over the step sizes, so the expression does not grow per step
+    steps = []
+    step = 1 << (buckets - 1).bit_length() - 1
+    while step >= 1:
+        steps.append(step)
+        step >>= 1
+    value = F.col(okey)
+
+    def descend(pos, size):
+        nxt = pos + size
+        fits = (nxt <= F.size("_cuts")) & (F.element_at("_cuts", nxt) <= value)
+        return F.when(fits, nxt).otherwise(pos)
+
+    d = d.withColumn("_bucket", F.aggregate(F.lit(steps), F.lit(0), descend))
+    return d.drop("_cuts")
+
+
 def running_sums(
     df: DataFrame,
     groups: Sequence[str],
@@ -42,15 +73,7 @@ def running_sums(
     okey = "_ordkey"
     d = df.withColumn(okey, F.col(key).cast("double") * F.lit(sign))
 
-    bounds = d.groupBy(*groups).agg(F.min(okey).alias("_lo"), F.max(okey).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(
-        width > 0,
-        F.least(F.floor((F.col(okey) - F.col("_lo")) / width * F.lit(buckets)), F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    # one row per group: the group domain (columns, classes, versions) is small by construction
-    d = (d.join(F.broadcast(bounds), groups) if groups else d.crossJoin(F.broadcast(bounds)))
-    d = d.withColumn("_bucket", bucket).drop("_lo", "_hi")
+    d = with_quantile_buckets(d, groups, okey, buckets)
 
     totals = d.groupBy(*groups, "_bucket").agg(
         *[F.sum(s).alias(f"_tot_{s}") for s in sums], F.min(okey).alias("_first")
