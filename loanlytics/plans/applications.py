@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import (
@@ -17,12 +17,13 @@ from ..functions.columns import (
     clip,
     group_offset,
     normalize_group,
+    ordinal_code,
     ratio,
     round_half_even,
     weighted_score,
 )
 from ..operators.features import feature_view_scan, lookback_filter, range_filter, rejected_rows
-from ..schema import APPLICATION_SCHEMA
+from ..schema import APPLICATION_SCHEMA, BUCKET_LABELS, VIEW_FIELDS
 from ..session import run_folder, utc
 from ..sources.tables import csv_scan, csv_sink, parquet_sink
 from .common import prepared_rows, raw_applications
@@ -315,8 +316,6 @@ def _bucket_rows(prepared: DataFrame) -> DataFrame:
 
 def bucket_codes_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code buckets 0..k-1 by the sorted order of the observed values, as a fitted encoder does."""
-    from pyspark.sql import Window
-
     counts = _bucket_rows(prepared_rows(spark, data_dir)).where(F.col("credit_score_bucket").isNotNull())
     # one row per distinct bucket value
     code = (F.row_number().over(Window.orderBy("credit_score_bucket")) - 1).cast("bigint")
@@ -331,9 +330,6 @@ BUCKET_CODES_FITTED_SQL = prepared_sql(
 
 def bucket_codes_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code buckets by credit quality, as the serving encoder does; unknown values fail."""
-    from ..functions.columns import ordinal_code
-    from ..schema import BUCKET_LABELS
-
     counts = _bucket_rows(prepared_rows(spark, data_dir))
     return counts.select("credit_score_bucket",
                          ordinal_code("credit_score_bucket", BUCKET_LABELS).alias("code"), "rows")
@@ -380,8 +376,6 @@ LOOKBACK_END = "2026-04-01 00:00:00"
 
 
 def lookback_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ..schema import VIEW_FIELDS
-
     rows = lookback_filter(prepared_rows(spark, data_dir), LOOKBACK_END, 3650)
     return rows.select("applicant_id", "event_timestamp", "ingested_at", *VIEW_FIELDS, "approved")
 

@@ -15,6 +15,7 @@ from ..operators.fairness import (
     group_metrics as per_group,
     parity_gaps,
 )
+from ..operators.lineage import append_audit_run, copy_registry
 from ..operators.metrics import approx_roc_auc, classification_metrics, roc_auc
 from ..session import run_folder, utc
 from ..sources.tables import csv_sink
@@ -249,8 +250,6 @@ def mitigation_report(fit_rows: DataFrame, test_rows: DataFrame, key: str) -> Da
 
 def write_audit_outputs(spark: SparkSession, report: DataFrame, folder: str, runs_root: str) -> None:
     """Group reports as headered CSV, and one audit run appended to the run table."""
-    from ..operators.lineage import append_audit_run
-
     for phase in ("before", "after"):
         csv_sink(report.where(F.col("phase") == phase).drop("phase"),
                  posixpath.join(folder, f"group_report_{phase}"))
@@ -263,8 +262,6 @@ def bias_audit_decisions(spark: SparkSession, data_dir: str, work_dir: str | Non
     The report is written once as a table; the CSV group reports and the logged audit run are
     read from it, so the mitigation is computed once.
     """
-    from ..operators.lineage import copy_registry
-
     rows = audit_rows(spark, data_dir)
     split_at = utc(AUDIT_SPLIT_AT)
     report = mitigation_report(rows.where(F.col("decided_at") < split_at),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalize_group
@@ -12,6 +12,7 @@ from ..operators import drift
 from ..operators.sampling import sample_exact
 from ..schema import MONITORED_COLUMNS
 from ..session import run_folder, utc
+from .applications import prepared_sql
 from .common import online_snapshot, prepared_rows
 from .requests import distinct_decisions
 from .sampling import SAMPLE_SEED, SAMPLE_SIZE, shift_frame
@@ -106,8 +107,6 @@ def score_drift_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("approval_probability").isNotNull())
     versions = decisions.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"))
     # one row per version: a small table
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("model_version").cast("bigint"))
     pairs = versions.select(F.col("model_version").alias("version"), "rows",
                             F.lag("model_version").over(order).alias("previous_version"))
@@ -142,8 +141,6 @@ _MONITORED_SQL = ", ".join(MONITORED_COLUMNS)
 
 
 def _sides_sql() -> str:
-    from .applications import prepared_sql
-
     def side(name: str, period: tuple[str, str]) -> str:
         return (f"SELECT '{name}' AS side, col, CAST(v AS DOUBLE) AS v FROM ("
                 f"SELECT {_MONITORED_SQL} FROM prepared WHERE submitted_at >= TIMESTAMPTZ '{period[0]}+00' "
@@ -195,8 +192,6 @@ _CAT_SQL = ("CAST(previous_defaults AS VARCHAR) AS previous_defaults, credit_sco
 
 
 def _js_sql() -> str:
-    from .applications import prepared_sql
-
     def side(name: str, period: tuple[str, str]) -> str:
         return (f"SELECT '{name}' AS side, col, v FROM (SELECT {_CAT_SQL} FROM prepared "
                 f"WHERE submitted_at >= TIMESTAMPTZ '{period[0]}+00' AND submitted_at < TIMESTAMPTZ '{period[1]}+00') "

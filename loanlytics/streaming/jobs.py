@@ -18,8 +18,14 @@ from pyspark.sql import types as T
 from ..functions.columns import normalize_group
 from ..functions.requests import parse_requests
 from ..operators import lineage
+from ..operators.drift import side_counts
 from ..operators.features import prepare_features
 from ..operators.snapshot import latest_per_key, snapshot_columns
+from ..plans.applications import GENDER_SQL, prepared_sql
+from ..plans.common import prepared_rows, snapshot_with_ingestion
+from ..plans.models import score_requests, serving_registry
+from ..plans.requests import PARSED_REQUESTS_SQL
+from ..plans.store import NEWEST_FIRST_SQL, VALID_REQUESTS_SQL, VIEW_SQL, snapshot_body
 from ..schema import MODEL_NAME, MONITORED_COLUMNS, VIEW_FIELDS
 from ..session import run_folder, served_folder, use_utc, utc
 from ..sources.tables import publish_version, read_current
@@ -94,8 +100,6 @@ def start_scoring(requests: DataFrame, snapshot_root: str, registry: str, root:
     A promoted version is picked up at the next micro-batch; loaded pipelines are cached by
     version, so a model is read once however many batches it serves.
     """
-    from ..plans.models import score_requests
-
     out, ckpt = _paths(root)
     models: dict[int, PipelineModel] = {}
 
@@ -121,8 +125,6 @@ RESPONSE_SCHEMA = T.StructType([
 
 def served_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
     """Publish the online snapshot of ``data_dir`` as the served version; return its folder."""
-    from ..plans.common import snapshot_with_ingestion
-
     root = served_folder(spark, "online_snapshot", data_dir, work_dir)
     publish_version(snapshot_with_ingestion(spark, data_dir), root)
     return root
@@ -130,8 +132,6 @@ def served_snapshot(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def stream_score(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                  root: str | None = None, max_files: int | None = None) -> DataFrame:
-    from ..plans.models import serving_registry
-
     use_utc(spark)
     registry = serving_registry(spark, data_dir, work_dir)
     snapshot_root = served_snapshot(spark, data_dir, work_dir)
@@ -310,8 +310,6 @@ REFERENCE_PERIOD = ("2025-01-01 00:00:00", "2026-01-01 00:00:00")
 
 def reference_bins(reference: DataFrame, cols: list[str], bins: int = DRIFT_BINS) -> tuple[DataFrame, DataFrame]:
     """Per column the reference's [min, max] and its share in each of ``bins`` equal-width bins."""
-    from ..operators.drift import side_counts
-
     counts = side_counts(reference, cols)
     bounds = counts.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     binned = counts.join(F.broadcast(bounds), "column").withColumn("bin", bin_expr(bins))
@@ -399,8 +397,6 @@ VERDICT_SCHEMA = T.StructType([
 
 def windowed_drift_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                           root: str | None = None, max_files: int | None = None) -> DataFrame:
-    from ..plans.common import prepared_rows
-
     use_utc(spark)
     prepared = prepared_rows(spark, data_dir)
     reference = prepared.where((F.col("submitted_at") >= utc(REFERENCE_PERIOD[0]))
@@ -421,28 +417,19 @@ def windowed_drift_stream(spark: SparkSession, data_dir: str, work_dir: str | No
 
 # -- reference SQL: the batch results the streams must end with ------------------------------------
 
-def _sql():
-    from ..plans.applications import GENDER_SQL, prepared_sql
-    from ..plans.requests import PARSED_REQUESTS_SQL
-    from ..plans.store import NEWEST_FIRST_SQL, VALID_REQUESTS_SQL, VIEW_SQL, snapshot_body
-    return GENDER_SQL, prepared_sql, PARSED_REQUESTS_SQL, NEWEST_FIRST_SQL, VALID_REQUESTS_SQL, VIEW_SQL, snapshot_body
-
-
-_GENDER, _prepared_sql, _PARSED, _NEWEST, _VALID, _VIEW, _snapshot_body = _sql()
-
 VALID_REQUEST_STREAM_SQL = (
-    "WITH " + _PARSED + "SELECT DISTINCT request_id, sent_at, received_at, client_id, applicant_id "
+    "WITH " + PARSED_REQUESTS_SQL + "SELECT DISTINCT request_id, sent_at, received_at, client_id, applicant_id "
     "FROM parsed WHERE applicant_id IS NOT NULL")
 
-NEWEST_ROW_PER_APPLICANT_SQL = _prepared_sql(
-    f"SELECT applicant_id, event_timestamp, {_VIEW} FROM (SELECT *, row_number() OVER "
-    f"(PARTITION BY applicant_id ORDER BY {_NEWEST}) AS rn FROM prepared) WHERE rn = 1")
+NEWEST_ROW_PER_APPLICANT_SQL = prepared_sql(
+    f"SELECT applicant_id, event_timestamp, {VIEW_SQL} FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY applicant_id ORDER BY {NEWEST_FIRST_SQL}) AS rn FROM prepared) WHERE rn = 1")
 
 _DAILY_RATES = (
     "rates AS (SELECT date_trunc('day', decided_at) AS day, gender, count(*) AS decisions, "
     "count(*) FILTER (WHERE approved) AS approvals, "
     "CAST(count(*) FILTER (WHERE approved) AS DOUBLE) / count(*) AS approval_rate FROM ("
-    f"SELECT DISTINCT decision_id, decided_at, approved, {_GENDER} AS gender FROM decision_log "
+    f"SELECT DISTINCT decision_id, decided_at, approved, {GENDER_SQL} AS gender FROM decision_log "
     "WHERE approved IS NOT NULL AND gender IS NOT NULL) GROUP BY 1, 2)")
 
 DAILY_APPROVAL_RATE_BY_GENDER_SQL = f"WITH {_DAILY_RATES} SELECT * FROM rates"
@@ -451,14 +438,14 @@ DAILY_PARITY_GAP_SQL = (
     f"WITH {_DAILY_RATES} SELECT day, count(*) AS groups, max(approval_rate) - min(approval_rate) AS parity_gap, "
     "max(approval_rate) - min(approval_rate) > 10e-2 AS flagged FROM rates GROUP BY day")
 
-DAILY_MISSING_APPLICANTS_SQL = _prepared_sql(
-    f", {_PARSED}, {_VALID}, snap AS ({_snapshot_body('2026-07-01 00:00:00')})\n"
+DAILY_MISSING_APPLICANTS_SQL = prepared_sql(
+    f", {PARSED_REQUESTS_SQL}, {VALID_REQUESTS_SQL}, snap AS ({snapshot_body('2026-07-01 00:00:00')})\n"
     "SELECT date_trunc('day', sent_at) AS day, client_id, count(*) AS valid_requests, "
     "count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM snap s WHERE s.applicant_id = v.applicant_id)) AS not_found "
     "FROM valid v GROUP BY 1, 2")
 
 _MONITORED = ", ".join(MONITORED_COLUMNS)
-WEEKLY_DRIFT_SQL = _prepared_sql(
+WEEKLY_DRIFT_SQL = prepared_sql(
     f""", vals AS (
     SELECT submitted_at, col, CAST(v AS DOUBLE) AS v FROM (SELECT submitted_at, {_MONITORED} FROM prepared)
     UNPIVOT (v FOR col IN ({_MONITORED}))),
