@@ -5,9 +5,10 @@ measured snapshot size, and adaptive skew handling splits a hot request key.
 
 The as-of join never compares rows pairwise. Entity rows and feature rows are unioned and ordered
 by time per key, and each entity row takes the newest feature struct at or before it. To keep a key
-holding a third of all rows from landing in one task, the timeline is cut into time buckets: each
-(key, bucket) is ordered on its own, and an entity whose bucket has no earlier feature row takes
-the newest feature of the earlier buckets, found on a table with one row per (key, bucket).
+holding a third of all rows from landing in one task, the timeline is cut into time buckets, finer
+for keys with many rows: each (key, bucket) is ordered on its own, and an entity whose bucket has
+no earlier feature row takes the newest feature of the earlier buckets, found on a table with one
+row per (key, bucket).
 """
 
 from __future__ import annotations
@@ -46,12 +47,18 @@ def point_in_time_join(
     ttl_days: int | None = None,
     feature_time_alias: str = "feature_timestamp",
     bucket_days: int = 30,
+    hot_key_rows: int = 1_000_000,
+    min_bucket_micros: int = 60_000_000,
 ) -> DataFrame:
     """For each entity row, the newest feature row with ``time - ttl <= event time <= time``.
 
     At equal event times the later ``ingested_at`` wins and features sort before entity rows, so
     a feature stamped exactly at the entity time matches. Fields travel as one struct, so a NULL
     field is never filled from an older row. Every entity row appears once, repeats included.
+
+    Time buckets are ``bucket_days`` wide; a key with more than ``hot_key_rows`` rows gets
+    proportionally narrower buckets (down to ``min_bucket_micros``), so its rows spread over
+    many tasks.
     """
     keys = list(view.keys)
     ts = view.timestamp
@@ -78,10 +85,20 @@ def point_in_time_join(
         F.struct(*[F.col(c) for c in ent_cols]).alias("_ent"),
     )
     both = feats.withColumn("_ent", F.lit(None).cast(ents.schema["_ent"].dataType)).unionByName(ents)
-    both = both.withColumn("_bucket", F.floor(F.unix_micros("_t") / F.lit(bucket_micros)))
 
-    # newest feature at or before each entity row, within its own (key, bucket)
-    # rows tied on event and ingestion time resolve by their values, as the carry-in's max does
+    # hot keys: narrower time buckets in proportion to their row count
+    counts = both.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.where(F.col("_n") > hot_key_rows).select(
+        *keys,
+        F.greatest(F.lit(min_bucket_micros),
+                   F.floor(F.lit(float(bucket_micros)) * F.lit(float(hot_key_rows)) / F.col("_n")))
+        .cast("bigint").alias("_width"))
+    both = both.join(hot, keys, "left").withColumn(
+        "_width", F.coalesce(F.col("_width"), F.lit(bucket_micros).cast("bigint")))
+    both = both.withColumn("_bucket", F.floor(F.unix_micros("_t") / F.col("_width")))
+
+    # newest feature at or before each entity row, within its own (key, bucket); rows tied on
+    # event and ingestion time resolve by their values, as the carry-in's max does
     w = (Window.partitionBy(*keys, "_bucket").orderBy("_t", "_kind", "_ing", "_feat")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (both.withColumn("_in", F.last("_feat", ignorenulls=True).over(w))
@@ -89,9 +106,9 @@ def point_in_time_join(
 
     # newest feature of all earlier buckets, per (key, bucket) holding entity rows; the entity
     # marker sorts before its own bucket's features so that only earlier buckets are seen
-    per_bucket = features.groupBy(*keys, F.floor(F.unix_micros(ts) / F.lit(bucket_micros)).alias("_bucket")).agg(
-        F.max(F.struct(F.col(ts), F.col("ingested_at"), feat_struct.alias("f"))).alias("_last")
-    ).select(*keys, "_bucket", F.col("_last.f").alias("_last"))
+    per_bucket = both.where(F.col("_kind") == 0).groupBy(*keys, "_bucket").agg(
+        F.max(F.struct("_t", "_ing", "_feat")).alias("_last")
+    ).select(*keys, "_bucket", F.col("_last._feat").alias("_last"))
     ent_buckets = local.select(*keys, "_bucket").distinct().withColumn(
         "_last", F.lit(None).cast(per_bucket.schema["_last"].dataType))
     wb = (Window.partitionBy(*keys).orderBy("_bucket", F.col("_last").isNotNull())

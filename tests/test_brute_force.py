@@ -56,8 +56,9 @@ T0 = dt.datetime(2025, 1, 1)
     ents=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 130)), min_size=1, max_size=15),
     ttl=st.sampled_from([0, 10, 45]),
     bucket_days=st.sampled_from([1, 7, 30]),
+    hot_key_rows=st.sampled_from([2, 1_000_000]),
 )
-def test_as_of_join_matches_brute_force(spark, feats, ents, ttl, bucket_days):
+def test_as_of_join_matches_brute_force(spark, feats, ents, ttl, bucket_days, hot_key_rows):
     fields = APPLICANT_VIEW.field_names
     frows = []
     for key, day, ing, val in feats:
@@ -73,7 +74,8 @@ def test_as_of_join_matches_brute_force(spark, feats, ents, ttl, bucket_days):
     erows = [(i, key, T0 + dt.timedelta(days=day)) for i, (key, day) in enumerate(ents)]
     edf = spark.createDataFrame(erows, "eid long, applicant_id long, decided_at timestamp")
     got = {r.eid: r.annual_income for r in
-           point_in_time_join(edf, "decided_at", fdf, ttl_days=ttl, bucket_days=bucket_days).collect()}
+           point_in_time_join(edf, "decided_at", fdf, ttl_days=ttl, bucket_days=bucket_days,
+                              hot_key_rows=hot_key_rows, min_bucket_micros=3_600_000_000).collect()}
     for eid, key, t in erows:
         ok = [f for f in frows if f[0] == key and t - dt.timedelta(days=ttl) <= f[1] <= t]
         # newest event time, then latest ingestion, then the largest value

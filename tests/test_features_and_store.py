@@ -211,7 +211,10 @@ def test_as_of_join_independent_of_time_bucket_width(spark):
                                  "applicant_id long, decided_at timestamp")
     a = sorted(point_in_time_join(ents, "decided_at", features, ttl_days=100, bucket_days=1).collect())
     b = sorted(point_in_time_join(ents, "decided_at", features, ttl_days=100, bucket_days=10000).collect())
-    assert a == b
+    # every key counts as hot here, so each gets its own narrower buckets
+    c = sorted(point_in_time_join(ents, "decided_at", features, ttl_days=100, bucket_days=10000,
+                                  hot_key_rows=3, min_bucket_micros=3_600_000_000).collect())
+    assert a == b == c
 
 
 def test_schema_check_fails_on_missing_or_mistyped_column(spark):
