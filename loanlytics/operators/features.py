@@ -72,12 +72,28 @@ def stamp_event_time(df: DataFrame, at: str | dt.datetime | None = None) -> Data
     return df.withColumn("event_timestamp", stamp)
 
 
+# Feature tables are written partitioned by the UTC month of their event time.
+EVENT_MONTH = "event_month"
+
+
+def with_event_month(df: DataFrame, ts: str = "event_timestamp") -> DataFrame:
+    return df.withColumn(EVENT_MONTH, F.date_format(F.col(ts), "yyyy-MM"))
+
+
 def lookback_filter(df: DataFrame, end: str | dt.datetime, days: int,
                     ts: str = "event_timestamp") -> DataFrame:
-    """Keep rows with ``end - days <= ts <= end``, both ends included."""
+    """Keep rows with ``end - days <= ts <= end``, both ends included.
+
+    On a feature table partitioned by event month, the same range also selects the partitions
+    to read, so older months are never scanned.
+    """
     end_col = utc(end)
     start_col = end_col - F.make_dt_interval(F.lit(days))
-    return df.where(F.col(ts).between(start_col, end_col))
+    cond = F.col(ts).between(start_col, end_col)
+    if EVENT_MONTH in df.columns:
+        months = F.col(EVENT_MONTH).between(F.date_format(start_col, "yyyy-MM"), F.date_format(end_col, "yyyy-MM"))
+        cond = months & cond
+    return df.where(cond)
 
 
 class UnknownFeature(KeyError):

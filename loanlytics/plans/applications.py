@@ -22,7 +22,14 @@ from ..functions.columns import (
     round_half_even,
     weighted_score,
 )
-from ..operators.features import feature_view_scan, lookback_filter, range_filter, rejected_rows
+from ..operators.features import (
+    EVENT_MONTH,
+    feature_view_scan,
+    lookback_filter,
+    range_filter,
+    rejected_rows,
+    with_event_month,
+)
 from ..schema import APPLICATION_SCHEMA, BUCKET_LABELS, VIEW_FIELDS
 from ..session import run_folder, utc
 from ..sources.tables import csv_scan, csv_sink, parquet_sink
@@ -103,11 +110,16 @@ def csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = No
 CSV_ROUND_TRIP_SQL = "SELECT * FROM loan_applications"
 
 
+def write_feature_table(prepared: DataFrame, path: str) -> None:
+    """Write prepared rows as Parquet partitioned by event month, so time ranges prune files."""
+    with_event_month(prepared).write.mode("overwrite").partitionBy(EVENT_MONTH).parquet(path)
+
+
 def prepare_features_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Clean, derive, write the feature table as Parquet, and return it as written."""
     path = posixpath.join(run_folder(spark, "prepare_features", work_dir), "features")
-    parquet_sink(prepared_rows(spark, data_dir), path)
-    return spark.read.parquet(path)
+    write_feature_table(prepared_rows(spark, data_dir), path)
+    return spark.read.parquet(path).drop(EVENT_MONTH)
 
 
 PREPARE_FEATURES_SQL = PREPARED_ROWS_SQL

@@ -31,6 +31,7 @@ from ..operators.training import (
 from ..schema import CHAMPION, LABEL, MODEL_FEATURES, MODEL_NAME, VIEW_FIELDS
 from ..session import run_folder, served_folder, use_utc
 from ..sources.tables import parquet_sink, read_table
+from .applications import write_feature_table
 from .common import LOOKBACK_DAYS, SNAPSHOT_END, online_snapshot, prepared_rows
 from .decisions import mitigation_report, write_audit_outputs
 from .sampling import split_rows_from
@@ -222,7 +223,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     use_utc(spark)
     folder = run_folder(spark, "retrain_cycle", work_dir)
     features_path = posixpath.join(folder, "features")
-    parquet_sink(prepared_rows(spark, data_dir), features_path)
+    write_feature_table(prepared_rows(spark, data_dir), features_path)
     prepared = spark.read.parquet(features_path)
     snapshot_path = posixpath.join(folder, "online_snapshot")
     parquet_sink(latest_snapshot(prepared, SNAPSHOT_END, LOOKBACK_DAYS), snapshot_path)

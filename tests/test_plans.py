@@ -68,3 +68,16 @@ def test_ordered_sums_do_not_window_the_whole_table(spark, sf001):
 def test_as_of_join_has_no_pairwise_join(spark, sf001):
     plan = _plan(store.point_in_time_training_set(spark, sf001))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_written_feature_table_prunes_months(spark, sf001, tmp_path):
+    from loanlytics.operators.features import lookback_filter
+
+    path = str(tmp_path / "features")
+    apps.write_feature_table(common.prepared_rows(spark, sf001), path)
+    table = spark.read.parquet(path)
+    recent = lookback_filter(table, "2026-07-01 00:00:00", 30)
+    scan = _scan_details(_plan(recent), "features")
+    assert "PartitionFilters: [isnotnull(event_month" in scan
+    assert re.search(r"event_month#\d+ >= 2026-06", scan)
+    assert recent.count() == lookback_filter(common.prepared_rows(spark, sf001), "2026-07-01 00:00:00", 30).count()
