@@ -270,7 +270,8 @@ def start_missing_applicants(requests: DataFrame, snapshot: DataFrame, root: str
     The snapshot is a static table joined to the stream by key; its key column alone is used.
     """
     out, ckpt = _paths(root)
-    known = snapshot.select("applicant_id").distinct().withColumn("_known", F.lit(True))
+    # the snapshot holds one row per applicant, so its keys join without de-duplication
+    known = snapshot.select("applicant_id").withColumn("_known", F.lit(True))
     # invalid rows stay in and count as zero, so no filter is pushed into the parse
     parsed = parse_requests(dedup_requests(requests))
     looked = parsed.join(known, "applicant_id", "left")
