@@ -8,6 +8,7 @@ jobs resolve the champion alias once per run and load that version's saved pipel
 from __future__ import annotations
 
 import posixpath
+import threading
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -129,6 +130,9 @@ def load_champion(spark: SparkSession, registry: str, model_name: str = MODEL_NA
     return version, PipelineModel.load(lineage.model_path(registry, model_name, version))
 
 
+_BOOTSTRAP = threading.Lock()
+
+
 def serving_registry(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
     """The registry that serves models for the tables in ``data_dir``.
 
@@ -136,14 +140,16 @@ def serving_registry(spark: SparkSession, data_dir: str, work_dir: str | None =
     yet, the training job runs once and promotes a trained version.
     """
     root = served_folder(spark, "registry", data_dir, work_dir)
-    try:
-        load_champion(spark, root)
-        return root
-    except Exception:  # no registry yet, no champion, or no saved pipeline for it
-        pass
-    lineage.copy_registry(spark, data_dir, root)
-    folder = run_folder(spark, "train_and_register", work_dir)
-    train_candidates(spark, prepared_rows(spark, data_dir), folder, root)
+    # jobs of one application that share a session bootstrap the registry once, not in a race
+    with _BOOTSTRAP:
+        try:
+            load_champion(spark, root)
+            return root
+        except Exception:  # no registry yet, no champion, or no saved pipeline for it
+            pass
+        lineage.copy_registry(spark, data_dir, root)
+        folder = run_folder(spark, "train_and_register", work_dir)
+        train_candidates(spark, prepared_rows(spark, data_dir), folder, root)
     return root
 
 
