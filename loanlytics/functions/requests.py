@@ -85,11 +85,6 @@ def applicant_id_from_body(body: str | Column) -> Column:
     return _integral_id(F.schema_of_variant(member), F.try_variant_get(member, "$", "string"))
 
 
-def distinct_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id; redeliveries are identical copies, so any one stands for all."""
-    return requests.dropDuplicates([key])
-
-
 def format_responses(df: DataFrame, key: str = "decision_id") -> DataFrame:
     """Serialize applicant id, decision, probability and model version as a JSON object."""
     payload = F.struct(

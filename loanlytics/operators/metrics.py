@@ -105,8 +105,3 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000,
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(*groups, "positives", "negatives", auc.alias("roc_auc"))
-
-
-def best_by(metrics: DataFrame, by: str, tie_breaks: Sequence[str | Column]) -> DataFrame:
-    """The single row with the largest ``by``; ties go to the first row in ``tie_breaks`` order."""
-    return metrics.orderBy(F.col(by).desc(), *tie_breaks).limit(1)

@@ -18,7 +18,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import round_half_even
 from ..schema import BUCKET_LABELS, LABEL, MODEL_FEATURES
 from .metrics import classification_metrics, roc_auc
 
@@ -94,10 +93,6 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str]) -> DataFrame
         "prediction", (F.col("probability") > 0.5).cast("bigint"))
 
 
-def report_probability(p: str = "probability", places: int = 4):
-    return round_half_even(p, places)
-
-
 def evaluate(scored: DataFrame, label: str = LABEL) -> DataFrame:
     """One row: test_rows, accuracy, positive-class f1_score and exact roc_auc."""
     m = classification_metrics(scored, label, "prediction")
