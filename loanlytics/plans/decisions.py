@@ -262,12 +262,14 @@ def bias_audit_decisions(spark: SparkSession, data_dir: str, work_dir: str | Non
     The report is written once as a table; the CSV group reports and the logged audit run are
     read from it, so the mitigation is computed once.
     """
-    rows = audit_rows(spark, data_dir)
+    # the de-duplicated audit rows feed the fit and the test halves: compute them once
+    rows = audit_rows(spark, data_dir).persist()
     split_at = utc(AUDIT_SPLIT_AT)
     report = mitigation_report(rows.where(F.col("decided_at") < split_at),
                                rows.where(F.col("decided_at") >= split_at), "decision_id")
     folder = run_folder(spark, "bias_audit_decisions", work_dir)
     report.write.parquet(posixpath.join(folder, "report"))
+    rows.unpersist()
     report = spark.read.parquet(posixpath.join(folder, "report"))
     registry = copy_registry(spark, data_dir, posixpath.join(folder, "registry"))
     write_audit_outputs(spark, report, folder, registry)

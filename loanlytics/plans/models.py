@@ -73,7 +73,10 @@ def train_candidates(spark: SparkSession, prepared: DataFrame, folder: str, regi
     rows, models, run_ids = [], {}, {}
     for spec in candidates:
         model = fit(spec, train)
-        metrics = evaluate(score(model, test, ["applicant_id", LABEL])).first().asDict()
+        # metrics and AUC both read the scored test rows: score them once
+        scored = score(model, test, ["applicant_id", LABEL]).persist()
+        metrics = evaluate(scored).first().asDict()
+        scored.unpersist()
         run_ids[spec.model_type] = lineage.log_training_run(
             spark, registry, spec.model_type, metrics, spec.params, MODEL_FEATURES, n_train)
         models[spec.model_type] = model
@@ -200,13 +203,15 @@ def audit_model(spark: SparkSession, model: PipelineModel, table: DataFrame, fol
     group reports as CSV, and one audit run is logged.
     """
     rows = table.where(F.col("gender").isNotNull()).withColumn("gender", normalize_group("gender"))
+    # the fit and the test halves both come from one scoring pass
     scored = score(model, rows, ["applicant_id", "gender", "split", LABEL]).select(
         "applicant_id", "gender", "split", F.col(LABEL).alias("label"),
-        F.col("probability").alias("score"), "prediction")
+        F.col("probability").alias("score"), "prediction").persist()
     report = mitigation_report(scored.where(F.col("split") == "train"),
                                scored.where(F.col("split") == "test"), "applicant_id")
     path = posixpath.join(folder, "audit_report")
     report.write.parquet(path)
+    scored.unpersist()
     report = spark.read.parquet(path)
     write_audit_outputs(spark, report, folder, registry)
     return report
