@@ -163,3 +163,23 @@ def test_windowed_drift_over_batches_equals_batch(spark, tmp_path):
         assert g[k].js_distance == pytest.approx(w[k].js_distance, abs=1e-12)
         assert g[k].retrain_needed == w[k].retrain_needed
     assert all(d.weekday() == 0 for d, _ in g)
+
+
+def test_snapshot_upsert_independent_of_batch_split(spark, tmp_path):
+    # rows in ingestion order, with late rows and corrections; three different micro-batch splits
+    rows = [(i % 6, float(i), (i * 7) % 11, i + ((i * 5) % 3)) for i in range(30)]
+    apps = sorted(_applications(rows), key=lambda r: r[11])
+    full = latest_per_key(prepare_features(spark.createDataFrame(apps, APPLICATION_SCHEMA)),
+                          ["applicant_id"], ("event_timestamp", "ingested_at"))
+    want = {r.applicant_id: (r.event_timestamp, r.annual_income) for r in full.collect()}
+    for n, cuts in enumerate([[30], [7, 19, 30], [1, 2, 29, 30]]):
+        landing, root = str(tmp_path / f"landing{n}"), str(tmp_path / f"job{n}")
+        start = 0
+        for part, end in enumerate(cuts):
+            _land(spark, apps[start:end], APPLICATION_SCHEMA, landing, f"part={part}")
+            start = end
+        stream = folder_stream(spark, landing + "/*", APPLICATION_SCHEMA, max_files=1)
+        run_available(jobs.start_snapshot_upsert(stream, root, buckets=3))
+        got = {r.applicant_id: (r.event_timestamp, r.annual_income)
+               for r in spark.read.parquet(os.path.join(root, "output")).collect()}
+        assert got == want
