@@ -24,3 +24,35 @@ def test_decision_audit_mitigation_shrinks_the_parity_gap(spark, sf001, work_dir
     after = next(iter(by_phase["after"].values())).demographic_parity_difference
     assert after < before
     assert len({r.bias_flagged for r in rows}) == 1
+
+
+def test_ingest_group_rows_sum_to_all(spark, sf0001, work_dir):
+    from loanlytics.plans import applications as apps
+
+    rows = apps.ingest_applications(spark, sf0001, work_dir=work_dir).collect()
+    total = [r.rows for r in rows if r.scope == "all"]
+    assert len(total) == 1 and sum(r.rows for r in rows if r.scope == "gender") == total[0]
+
+
+def test_rejected_plus_prepared_is_raw(spark, sf001, work_dir):
+    from loanlytics.plans import applications as apps
+    from loanlytics.plans.common import raw_applications
+
+    rejected = apps.rejected_rows_job(spark, sf001, work_dir=work_dir).count()
+    prepared = apps.prepare_features_job(spark, sf001, work_dir=work_dir).count()
+    assert rejected + prepared == raw_applications(spark, sf001).count()
+
+
+def test_ttl_lookup_is_a_restriction_of_the_plain_lookup(spark, sf001):
+    from loanlytics.plans import store
+    from loanlytics.schema import VIEW_FIELDS
+
+    plain = {r.request_id: r for r in store.lookup_features_job(spark, sf001).collect()}
+    ttl = {r.request_id: r for r in store.lookup_features_with_ttl(spark, sf001).collect()}
+    assert plain.keys() == ttl.keys()
+    for k, r in ttl.items():
+        if r.found:
+            assert plain[k].found
+            assert all(r[f] == plain[k][f] for f in VIEW_FIELDS)
+        else:
+            assert all(r[f] is None for f in VIEW_FIELDS) and r.feature_timestamp is None
