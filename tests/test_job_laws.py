@@ -56,3 +56,14 @@ def test_ttl_lookup_is_a_restriction_of_the_plain_lookup(spark, sf001):
             assert all(r[f] == plain[k][f] for f in VIEW_FIELDS)
         else:
             assert all(r[f] is None for f in VIEW_FIELDS) and r.feature_timestamp is None
+
+
+def test_stream_scoring_equals_batch_scoring(spark, sf0001, tmp_path):
+    from loanlytics.plans import models
+    from loanlytics.streaming import jobs
+
+    work = str(tmp_path / "shared")
+    batch = {r.request_id: tuple(r) for r in models.batch_score(spark, sf0001, work_dir=work).collect()}
+    stream = {r.request_id: tuple(r) for r in jobs.stream_score(spark, sf0001, work_dir=work).collect()}
+    assert batch == stream
+    assert {r[5] for r in batch.values()} == {"7"}
