@@ -179,3 +179,24 @@ def test_ks_pvalue_series_and_dual_forms_agree(spark):
         lam = d * math.sqrt(n1 * n2 / (n1 + n2))
         series = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * lam * lam) for k in range(1, 20000))
         assert p == pytest.approx(min(1.0, max(0.0, series)), abs=1e-9)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(1, 5), st.integers(0, 60), st.integers(0, 30), st.integers(0, 9)),
+                     min_size=1, max_size=30),
+       since=st.integers(0, 90))
+def test_incremental_snapshot_equals_full(spark, rows, since):
+    from loanlytics.operators.features import prepare_features
+    from loanlytics.operators.snapshot import incremental_snapshot, latest_snapshot
+    from loanlytics.schema import APPLICATION_SCHEMA
+
+    apps = []
+    for aid, sub, lag, income in rows:
+        t = T0 + dt.timedelta(days=sub)
+        apps.append((aid, 30, "Male", float(income), 700, 1000.0, 3, 0.2, 0, 1, t, t + dt.timedelta(days=lag)))
+    prepared = prepare_features(spark.createDataFrame(apps, APPLICATION_SCHEMA))
+    since_t, end_t = T0 + dt.timedelta(days=since), T0 + dt.timedelta(days=120)
+    first = latest_snapshot(prepared.where(F.col("ingested_at") <= since_t), since_t, 3650)
+    second = incremental_snapshot(first, prepared, since_t, end_t, 3650)
+    full = latest_snapshot(prepared.where(F.col("ingested_at") <= end_t), end_t, 3650)
+    assert sorted(second.collect()) == sorted(full.collect())
