@@ -108,15 +108,16 @@ def words(texts: pa.Array, lower: bool) -> Texts:
     return Texts(data, offsets, starts, ends, np.diff(np.searchsorted(starts, offsets)))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``max_bytes`` of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES,
+           max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``max_bytes`` of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = flat(batch.column(column))
         at = 0
         while at < batch.num_rows:
-            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1)
+            end = max(at + 1, min(at + max_rows, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1))
             yield batch.slice(at, end - at)
             at = end
 
