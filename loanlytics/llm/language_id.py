@@ -148,14 +148,14 @@ class Models:
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Models:
     """Fit a model per language on about ``SAMPLE_TEXTS`` texts each, drawn by a hash of their id.
 
-    Rows with a null text or language are left out. The sample's word counts, which that number
+    Rows with a null text or language are left out; without any others there are no languages. The sample's word counts, which that number
     bounds, are all that comes to the driver.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
+        return Models([], [], [], np.zeros(0))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 40)) / float(1 << 40)
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_TEXTS / n)]), F.col("lang"))
     sample = written(rows.where(draw < share).withColumn("aside", F.pmod(F.xxhash64(F.lit("aside"), "id"), F.lit(CALIBRATION)) == 0), "sample")
@@ -182,15 +182,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def identify(docs: DataFrame, models: Models, id_col: str | None = "doc_id", text_col: str = "text") -> DataFrame:
-    """Add lang_pred, score and rejected to ``docs``.
+    """The language of every text: lang_pred, score and rejected.
 
     ``score`` is the share of the language's likelihood of 20 average characters. A text that is null or
     has no letter gets ``und``, score 0 and is rejected. Of languages that tie, the first by name wins.
     Rows that repeat, or have a null id, are judged like others. Columns of those names are replaced.
+    Without languages every text is rejected. ``id_col`` leaves only that column; None keeps all.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
     keep = [id_col] if id_col else docs.columns
-    rows = docs.select(*[c for c in keep if c != text_col], F.col(text_col).alias(text_col))
+    if not models.languages:
+        return docs.select(*keep, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
+    rows = docs.select(*[c for c in keep if c != text_col], text_col)
     fields = [f for f in rows.schema.fields if f.name != text_col or not id_col]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
