@@ -26,6 +26,8 @@ SIMILARITY = 90
 BLOCK = 1_000_000
 #: Memory for the members of the sets that go down the tree together.
 PROBE_BYTES = 64 << 20
+#: Size of the bitmap of texts that may have a similar one.
+MAP_BITS = 1 << 24
 #: Bits of an n-gram's hash that give way to the text's number when sets are sorted, and texts sorted at once.
 TEXT_BITS = 12
 MAX_TEXTS = 1 << TEXT_BITS
@@ -207,16 +209,25 @@ def _links(texts: DataFrame, signed: DataFrame) -> DataFrame:
     mine = F.pmod(F.xxhash64("sign"), F.col("blocks")).cast("int")
     chosen = chosen.join(blocks, "component").select(F.col("id").alias("_id"), "sign", "component", "blocks", mine.alias("mine"))
 
+    # a bitmap of fixed size spares most other texts the way to the join
+    place = F.pmod("sign", F.lit(MAP_BITS))
+    bits = (chosen.groupBy(F.floor(place / 32).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(sign, {MAP_BITS}) % 32))")).alias("bits"))
+            .toArrow())
+    wanted = np.zeros(MAP_BITS // 32, dtype=np.int64)
+    wanted[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"))
-            right = pa.array(signatures(grams, bounds) == part.column("sign").to_numpy())
+            sign = signatures(grams, bounds)
+            at = sign % MAP_BITS
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*[part.column(c) for c in ("sign", "component", "blocks", "mine")], lists],
-                                             names=["sign", "component", "blocks", "mine", "grams"]).filter(right)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sign), lists], names=["id", "sign", "grams"]).filter(
+                pa.array((wanted[at // 32] >> (at % 32)) & 1 == 1))
 
-    found = texts.join(chosen, F.col("id").eqNullSafe(F.col("_id"))).select("text", "sign", "component", "blocks", "mine")
-    found = found.mapInArrow(sets, "sign long, component long, blocks int, mine int, grams array<long>")
+    kind = texts.schema["id"].dataType.simpleString()
+    found = texts.mapInArrow(sets, f"id {kind}, sign long, grams array<long>")
+    found = found.join(chosen, "sign").where(F.col("id").eqNullSafe(F.col("_id")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = found.withColumn("other", other).select(
         "sign", "grams", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
