@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlytics.llm import gated_network as net
 from loanlytics.llm.tables import read, written
-from loanlytics.llm.texts import Texts, slices, words
+from loanlytics.llm.texts import slices, words
 
 #: Words with an output of their own; bounds the network, which every task holds.
 OUTPUTS = 1024
@@ -31,18 +31,21 @@ SHARD_BYTES = 24 << 20
 END = np.uint64(1)
 
 
-def tokens(texts: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
-    """Hashes of all words, each text followed by its end, and len(texts) + 1 bounds."""
-    found = words(texts, lower=True)
-    bounds = np.concatenate(([0], np.cumsum(found.per_doc)))
-    return found, np.insert(found.word_hashes(), bounds[1:], END), bounds + np.arange(len(bounds))
+def tokens(texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each text followed by its end, and a bound more than there are texts."""
+    hashes, sizes = [], []
+    for part in slices(iter([texts]), "text"):
+        found = words(part.column("text"), lower=True)
+        hashes.append(np.insert(found.word_hashes(), np.cumsum(found.per_doc), END))
+        sizes.append(found.per_doc + 1)
+    return np.concatenate(hashes), np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """``token`` and ``n``: how often each occurs in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SHARD_BYTES):
-            token, n = np.unique(tokens(part.column("text"))[1], return_counts=True)
+            token, n = np.unique(tokens(part)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], names=["token", "n"])
 
     counted = texts.select("text").mapInArrow(run, "token long, n long")
@@ -82,7 +85,7 @@ class Vocabulary:
 
 
 def _lanes(part: pa.RecordBatch, vocabulary: Vocabulary, lanes: int) -> net.Lanes:
-    _, token, bounds = tokens(part.column("text"))
+    token, bounds = tokens(part)
     return net.Lanes.of(vocabulary.look_up(token)[1], bounds, lanes, end=0)
 
 
@@ -141,7 +144,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SHARD_BYTES):
-            _, token, bounds = tokens(part.column("text"))
+            token, bounds = tokens(part)
             n, output = vocabulary.look_up(token)
             text = np.repeat(np.arange(part.num_rows), np.diff(bounds))
             score = net.log_likelihoods(params, net.Lanes.of(output, bounds, SCORED_LANES, end=0), part.num_rows) / np.log(10)
