@@ -28,19 +28,30 @@ def _col(c: str | Column) -> Column:
 
 def _integral_id(kind: Column, text: Column) -> Column:
     """The id as bigint from the member's type and text; NULL unless it is an exact integer."""
+    number = text.try_cast("decimal(38,9)")
     integral = (
         F.when(kind.isin(*_INTEGER_TYPES), text)
-        .when(kind.startswith("DECIMAL") & text.rlike(r"^-?[0-9]+(\.0+)?$"),
-              F.regexp_replace(text, r"\.0+$", ""))
-        .when(kind.isin("DOUBLE", "FLOAT") & text.rlike(r"^-?[0-9]+\.0$"),
-              F.regexp_replace(text, r"\.0$", ""))
-        .when((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+$"), text)
+        .when((kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & (number == F.floor(number)),
+              F.floor(number).cast("string"))
+        .when((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+\z"), text)
     )
     return integral.try_cast("bigint")
 
 
+def _document(body: Column) -> Column:
+    """The body as one JSON value, NULL if it isn't exactly one.
+
+    The parser stops after the first value, so the body is parsed inside an array, which shows a
+    second value, and inside an object, which shows text after the value.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    single = F.try_variant_get(in_list, "$[1]", "variant").isNull() & F.try_variant_get(in_list, "$[0]", "variant").isNotNull()
+    return F.when(single, F.try_variant_get(in_object, "$.d", "variant"))
+
+
 def _with_parse(df: DataFrame, body: str) -> DataFrame:
-    staged = df.withColumn("_doc", F.try_parse_json(F.regexp_replace(F.col(body), r"^\s+|\s+$", "")))
+    staged = df.withColumn("_doc", _document(F.col(body)))
     staged = staged.withColumns({
         "_member": F.try_variant_get("_doc", "$.applicant_id", "variant"),
         "_doc_kind": F.schema_of_variant("_doc"),
@@ -80,7 +91,7 @@ def applicant_id_from_body(body: str | Column) -> Column:
 
     Prefer ``parse_requests`` on a DataFrame: it parses each body once for id and status.
     """
-    doc = F.try_parse_json(F.regexp_replace(_col(body), r"^\s+|\s+$", ""))
+    doc = _document(_col(body))
     member = F.try_variant_get(doc, "$.applicant_id", "variant")
     return _integral_id(F.schema_of_variant(member), F.try_variant_get(member, "$", "string"))
 

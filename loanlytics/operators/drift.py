@@ -147,8 +147,8 @@ def jensen_shannon(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     keys = [*groups, "column"]
     totals = side_totals(counts, groups).select(*keys, "tot_ref", "tot_cur")
     c = counts.join(F.broadcast(totals), keys)
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
+    p = F.try_divide("n_ref", "tot_ref")
+    q = F.try_divide("n_cur", "tot_cur")
     m = (p + q) / 2
     term = (F.when(p > 0, p * F.log(p / m)).otherwise(0.0) + F.when(q > 0, q * F.log(q / m)).otherwise(0.0))
     out = c.groupBy(*keys).agg(F.sum(term).alias("_kl"))
@@ -221,9 +221,9 @@ def chi_square(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     keys = [*groups, "column"]
     totals = side_totals(counts, groups).select(*keys, "tot_ref", "tot_cur")
     c = counts.join(F.broadcast(totals), keys)
-    expected = F.col("tot_cur") * F.col("n_ref") / F.col("tot_ref")
+    expected = F.try_divide(F.col("tot_cur") * F.col("n_ref"), F.col("tot_ref"))
     out = c.groupBy(*keys).agg(
-        F.sum(F.when(F.col("n_ref") > 0, F.pow(F.col("n_cur") - expected, 2) / expected)).alias("statistic"),
+        F.sum(F.when(F.col("n_ref") > 0, F.try_divide(F.pow(F.col("n_cur") - expected, F.lit(2)), expected))).alias("statistic"),
         F.count_if(F.col("n_ref") > 0).alias("_k"),
         F.max(F.when((F.col("n_ref") == 0) & (F.col("n_cur") > 0), 1).otherwise(0)).alias("_unseen"),
     )
@@ -248,10 +248,10 @@ def proportion_z(counts: DataFrame, groups: Sequence[str] = (), positive: str |
         F.sum(F.when(hit, F.col("n_ref")).otherwise(0)).alias("ones_ref"),
         F.sum(F.when(hit, F.col("n_cur")).otherwise(0)).alias("ones_cur"),
     )
-    p_ref = F.col("ones_ref") / F.col("tot_ref")
-    p_cur = F.col("ones_cur") / F.col("tot_cur")
-    pooled = (F.col("ones_ref") + F.col("ones_cur")) / (F.col("tot_ref") + F.col("tot_cur"))
-    se = F.sqrt(pooled * (1 - pooled) * (1 / F.col("tot_ref") + 1 / F.col("tot_cur")))
+    p_ref = F.try_divide("ones_ref", "tot_ref")
+    p_cur = F.try_divide("ones_cur", "tot_cur")
+    pooled = F.try_divide(F.col("ones_ref") + F.col("ones_cur"), F.col("tot_ref") + F.col("tot_cur"))
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), F.col("tot_ref")) + F.try_divide(F.lit(1), F.col("tot_cur"))))
     z = F.when(se > 0, (p_ref - p_cur) / se).otherwise(F.lit(0.0))
     out = out.select(*keys, p_ref.alias("p_ref"), p_cur.alias("p_cur"), z.alias("z"))
     out = out.withColumn("p_value", normal_two_sided(F.col("z")))

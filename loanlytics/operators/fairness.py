@@ -58,8 +58,8 @@ def parity_gaps(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def bias_flag_expr(dp: str = "demographic_parity_difference", eo: str = "equalized_odds_difference",
                    dp_limit: float = DP_LIMIT, eo_limit: float = EO_LIMIT) -> Column:
-    """True when either gap is strictly above its limit."""
-    return (F.col(dp) > dp_limit) | (F.col(eo) > eo_limit)
+    """True when either gap is strictly above its limit, leaving out the error of subtracting rates."""
+    return (F.round(dp, 12) > dp_limit) | (F.round(eo, 12) > eo_limit)
 
 
 # -- parity thresholds ---------------------------------------------------------------------------

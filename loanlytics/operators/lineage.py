@@ -164,6 +164,12 @@ def model_path(root: str, model_name: str, version: int) -> str:
     return posixpath.join(root, "models", model_name, str(int(version)))
 
 
+def has_models(spark: SparkSession, root: str) -> bool:
+    """Whether a pipeline has been saved in the registry; storage errors are raised, not taken for no."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "models"))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def champion_timeline(aliases: DataFrame, model_name: str = MODEL_NAME,
                       alias: str = CHAMPION) -> DataFrame:
     """Periods ``[valid_from, valid_to)`` during which each version held the alias."""

@@ -79,7 +79,7 @@ def roc_auc(df: DataFrame, label: str, score: str, groups: Sequence[str] = ()) -
     below = F.col("_cum_neg") - F.col("_neg")
     pairs = F.col("_pos") * (below.cast("double") + F.col("_neg") / F.lit(2.0))
     out = ranked.groupBy(*groups).agg(
-        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("_neg"), F.lit(0)).alias("negatives"),
         F.sum(pairs).alias("_pairs"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
@@ -101,7 +101,8 @@ def approx_roc_auc(df: DataFrame, label: str, score: str, bins: int = 10000,
     below = F.coalesce(F.sum("_neg").over(w), F.lit(0))
     pairs = F.col("_pos") * (below.cast("double") + F.col("_neg") / F.lit(2.0))
     out = binned.withColumn("_pairs", pairs).groupBy(*groups).agg(
-        F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"), F.sum("_pairs").alias("_pairs"))
+        F.coalesce(F.sum("_pos"), F.lit(0)).alias("positives"), F.coalesce(F.sum("_neg"), F.lit(0)).alias("negatives"),
+        F.sum("_pairs").alias("_pairs"))
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
                  F.col("_pairs") / (F.col("positives").cast("double") * F.col("negatives")))
     return out.select(*groups, "positives", "negatives", auc.alias("roc_auc"))

@@ -98,12 +98,23 @@ def train_candidates(spark: SparkSession, prepared: DataFrame, folder: str, regi
     return TrainingOutcome(out, version, best[0], best[4], n_train, run_ids, table)
 
 
-def train_and_register(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train both candidates, log runs, register the best as the next version, make it champion."""
+# jobs of one application that share a session start the registry once, not in a race
+_BOOTSTRAP = threading.Lock()
+
+
+def train_and_register(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       registry: str | None = None) -> DataFrame:
+    """Train both candidates, log runs, register the best as the next version, make it champion.
+
+    ``registry`` defaults to the one that scoring jobs read, so the new champion serves from then on.
+    """
     use_utc(spark)
     folder = run_folder(spark, "train_and_register", work_dir)
-    registry = lineage.copy_registry(spark, data_dir, posixpath.join(folder, "registry"))
-    return train_candidates(spark, prepared_rows(spark, data_dir), folder, registry).candidates
+    registry = registry or served_folder(spark, "registry", data_dir, work_dir)
+    with _BOOTSTRAP:
+        if not lineage.has_models(spark, registry):
+            lineage.copy_registry(spark, data_dir, registry)
+        return train_candidates(spark, prepared_rows(spark, data_dir), folder, registry).candidates
 
 
 def fit_candidate(spark: SparkSession, data_dir: str, spec: CandidateSpec, work_dir: str | None = None) -> DataFrame:
@@ -133,26 +144,15 @@ def load_champion(spark: SparkSession, registry: str, model_name: str = MODEL_NA
     return version, PipelineModel.load(lineage.model_path(registry, model_name, version))
 
 
-_BOOTSTRAP = threading.Lock()
-
-
 def serving_registry(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
     """The registry that serves models for the tables in ``data_dir``.
 
-    Starts from the registry tables given with the data; when its champion has no saved pipeline
-    yet, the training job runs once and promotes a trained version.
+    Where no model has been saved yet, it starts from the registry tables given with the data and
+    the training job runs once. An existing registry is never replaced.
     """
     root = served_folder(spark, "registry", data_dir, work_dir)
-    # jobs of one application that share a session bootstrap the registry once, not in a race
-    with _BOOTSTRAP:
-        try:
-            load_champion(spark, root)
-            return root
-        except Exception:  # no registry yet, no champion, or no saved pipeline for it
-            pass
-        lineage.copy_registry(spark, data_dir, root)
-        folder = run_folder(spark, "train_and_register", work_dir)
-        train_candidates(spark, prepared_rows(spark, data_dir), folder, root)
+    if not lineage.has_models(spark, root):
+        train_and_register(spark, data_dir, work_dir, root)
     return root
 
 
@@ -226,9 +226,12 @@ def champion_bias_audit(spark: SparkSession, data_dir: str, work_dir: str | None
     return audit_model(spark, model, table, folder, registry)
 
 
-def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                  registry: str | None = None) -> DataFrame:
     """Prepare, snapshot, train and register, audit, then promote; the first failure stops it.
 
+    ``registry`` defaults to a copy of the given registry tables; name a lasting one to raise its
+    versions cycle by cycle.
     Promotion comes last, so a failed cycle leaves the champion alias where it was.
     """
     use_utc(spark)
@@ -238,7 +241,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     prepared = spark.read.parquet(features_path)
     snapshot_path = posixpath.join(folder, "online_snapshot")
     parquet_sink(latest_snapshot(prepared, SNAPSHOT_END, LOOKBACK_DAYS), snapshot_path)
-    registry = lineage.copy_registry(spark, data_dir, posixpath.join(folder, "registry"))
+    registry = registry or lineage.copy_registry(spark, data_dir, posixpath.join(folder, "registry"))
     outcome = train_candidates(spark, prepared, folder, registry, promote=False)
     model = PipelineModel.load(lineage.model_path(registry, MODEL_NAME, outcome.version))
     report = audit_model(spark, model, outcome.table, folder, registry)

@@ -68,12 +68,19 @@ def dataset_tag(data_dir: str) -> str:
     import hashlib
     import os
 
-    path = os.path.abspath(data_dir.rstrip("/"))
+    path = data_dir.rstrip("/")
+    path = path if ":/" in path else os.path.abspath(path)
     digest = hashlib.md5(path.encode("utf-8")).hexdigest()[:10]
     base = "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in os.path.basename(path))
     return f"{base}-{digest}"
 
 
 def served_folder(spark: SparkSession, table: str, data_dir: str, work_dir: str | None = None) -> str:
-    """Stable folder of a served (versioned) table derived from the tables in ``data_dir``."""
-    return posixpath.join(work_root(spark, work_dir), "served", dataset_tag(data_dir), table)
+    """Stable folder of a served (versioned) table derived from the tables in ``data_dir``.
+
+    It lies under the folder the user named, not under the part Spark adds per application, so that
+    later applications find the same tables.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    root = posixpath.join(named.rstrip("/"), WORK_SUBDIR) if named and not work_dir else work_root(spark, work_dir)
+    return posixpath.join(root, "served", dataset_tag(data_dir), table)

@@ -30,6 +30,9 @@ from ..schema import MODEL_NAME, MONITORED_COLUMNS, VIEW_FIELDS
 from ..session import run_folder, served_folder, use_utc, utc
 from ..sources.tables import publish_version, read_current
 from .sinks import (
+    day_number,
+    first_deliveries,
+    keep_rows,
     read_batches,
     read_table_or_empty,
     replace_keys,
@@ -39,18 +42,13 @@ from .sinks import (
     write_batch,
 )
 
-# How far behind the newest arrival a redelivered request or decision may come and still be
-# recognized; older copies are dropped as late, never emitted twice.
-REDELIVERY_DELAY = "3 days"
-
-
 def _paths(root: str) -> tuple[str, str]:
     return posixpath.join(root, "output"), posixpath.join(root, "checkpoint")
 
 
-def dedup_requests(requests: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Drop redelivered request ids across micro-batches, with state bounded by the delay."""
-    return requests.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+def _new_requests(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """A batch's requests that haven't come before; kept in memory, since several sinks use them."""
+    return first_deliveries(batch.persist(), posixpath.join(root, "delivered"), batch_id, "request_id", "received_at")
 
 
 # -- request validation ----------------------------------------------------------------------------
@@ -69,7 +67,7 @@ def start_request_validation(requests: DataFrame, root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # one parse feeds two sinks: keep the parsed batch rather than parse per sink
-        parsed = parse_requests(batch, reason=True).persist()
+        parsed = parse_requests(_new_requests(batch, root, batch_id), reason=True).persist()
         write_batch(parsed.where(F.col("applicant_id").isNotNull())
                     .select("request_id", "sent_at", "received_at", "client_id", "applicant_id"),
                     posixpath.join(out, "valid"), batch_id)
@@ -77,8 +75,9 @@ def start_request_validation(requests: DataFrame, root: str):
                     .select("request_id", "client_id", "reason", "body"),
                     posixpath.join(out, "quarantine"), batch_id)
         parsed.unpersist()
+        batch.unpersist()
 
-    writer = dedup_requests(requests).writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
+    writer = requests.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
     return writer
 
 
@@ -111,9 +110,11 @@ def start_scoring(requests: DataFrame, snapshot_root: str, registry: str, root:
         if version not in models:
             models[version] = PipelineModel.load(lineage.model_path(registry, model_name, version))
         snapshot = read_current(spark, snapshot_root).select(*snapshot_columns())
-        write_batch(score_requests(batch, snapshot, models[version], version), out, batch_id)
+        new = _new_requests(batch, root, batch_id)
+        write_batch(score_requests(new, snapshot, models[version], version), out, batch_id)
+        batch.unpersist()
 
-    return dedup_requests(requests).writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
+    return requests.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
 
 
 RESPONSE_SCHEMA = T.StructType([
@@ -195,42 +196,38 @@ DAY_GAPS_SCHEMA = T.StructType([
 PARITY_LIMIT = 0.10
 
 
-def start_decision_monitor(decisions: DataFrame, root: str, delay: str = "7 days"):
+def _whole_day(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Merge where a batch holds all rows of the days it touches."""
+    return batch
+
+
+def start_decision_monitor(decisions: DataFrame, root: str):
     """Daily approval rate per gender, and the daily parity gap across genders.
 
-    Decisions are de-duplicated by id under an event-time watermark; per-(day, gender) counts are
-    kept in streaming state and emitted as updates, which replace the stored rows of their day.
-    The gap per day is recomputed from the stored rates of the days a batch touched.
+    The few columns needed of each decision are kept by day, and the days a batch touches are
+    counted again, each decision once. A decision counts however late it comes.
     """
     out, ckpt = _paths(root)
-    usable = (decisions.withWatermark("decided_at", delay).dropDuplicatesWithinWatermark(["decision_id"])
-              .where(F.col("approved").isNotNull() & F.col("gender").isNotNull())
-              .withColumn("gender", normalize_group("gender")))
-    counts = usable.groupBy(F.window("decided_at", "1 day").alias("w"), "gender").agg(
-        F.count(F.lit(1)).alias("decisions"), F.count_if("approved").alias("approvals"))
-
-    rates_root = posixpath.join(out, "rates")
-    gaps_root = posixpath.join(out, "gaps")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rates = batch.select(
-            F.col("w.start").alias("day"), "gender", "decisions", "approvals",
-            (F.col("approvals") / F.col("decisions")).cast("double").alias("approval_rate"),
-            F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("day_key"))
-        upsert_partitions(rates, rates_root, "day_key", replace_keys(["day", "gender"]))
-        days = [r[0] for r in rates.select("day_key").distinct().collect()]
-        if not days:
-            return
-        stored = spark.read.parquet(rates_root).where(F.col("day_key").isin(days))
-        gaps = stored.groupBy("day", "day_key").agg(
-            F.count(F.lit(1)).alias("groups"),
-            (F.max("approval_rate") - F.min("approval_rate")).alias("parity_gap"))
-        gaps = gaps.withColumn("flagged", F.col("parity_gap") > PARITY_LIMIT).select(
+        usable = batch.where(F.col("approved").isNotNull() & F.col("gender").isNotNull()).select(
+            "decision_id", F.date_trunc("day", "decided_at").alias("day"), normalize_group("gender").alias("gender"),
+            "approved", day_number("decided_at").alias("kept_day")).persist()
+        known = keep_rows(usable, posixpath.join(root, "delivered"), batch_id).dropDuplicates(["decision_id"])
+        rates = known.groupBy("day", "gender").agg(
+            F.count(F.lit(1)).alias("decisions"), F.count_if("approved").alias("approvals"))
+        rates = rates.withColumn("approval_rate", F.col("approvals") / F.col("decisions")).withColumn(
+            "day_key", F.date_format("day", "yyyy-MM-dd")).persist()
+        upsert_partitions(rates, posixpath.join(out, "rates"), "day_key", _whole_day)
+        gaps = rates.groupBy("day", "day_key").agg(
+            F.count(F.lit(1)).alias("groups"), (F.max("approval_rate") - F.min("approval_rate")).alias("parity_gap"))
+        gaps = gaps.withColumn("flagged", F.round("parity_gap", 12) > PARITY_LIMIT).select(
             "day", "groups", "parity_gap", "flagged", "day_key")
-        upsert_partitions(gaps, gaps_root, "day_key", replace_keys(["day"]))
+        upsert_partitions(gaps, posixpath.join(out, "gaps"), "day_key", _whole_day)
+        rates.unpersist()
+        usable.unpersist()
 
-    return counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", ckpt)
+    return decisions.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
 
 
 def _decision_monitor(spark: SparkSession, data_dir: str, work_dir: str | None, root: str | None,
@@ -272,20 +269,18 @@ def start_missing_applicants(requests: DataFrame, snapshot: DataFrame, root: str
     out, ckpt = _paths(root)
     # the snapshot holds one row per applicant, so its keys join without de-duplication
     known = snapshot.select("applicant_id").withColumn("_known", F.lit(True))
-    # invalid rows stay in and count as zero, so no filter is pushed into the parse
-    parsed = parse_requests(dedup_requests(requests))
-    looked = parsed.join(known, "applicant_id", "left")
-    ok = F.col("status") == "ok"
-    counts = looked.groupBy(F.window("sent_at", "1 day").alias("w"), "client_id").agg(
-        F.count_if(ok).alias("valid_requests"), F.count_if(ok & F.col("_known").isNull()).alias("not_found"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("valid_requests") > 0).select(
-            F.col("w.start").alias("day"), "client_id", "valid_requests", "not_found",
-            F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("day_key"))
-        upsert_partitions(rows, out, "day_key", replace_keys(["day", "client_id"]))
-
-    return counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", ckpt)
+        valid = parse_requests(batch).where(F.col("applicant_id").isNotNull()).join(known, "applicant_id", "left").select(
+            "request_id", F.date_trunc("day", "sent_at").alias("day"), "client_id",
+            F.col("_known").isNull().alias("missing"), day_number("sent_at").alias("kept_day")).persist()
+        kept = keep_rows(valid, posixpath.join(root, "delivered"), batch_id).dropDuplicates(["request_id"])
+        rows = kept.groupBy("day", "client_id").agg(
+            F.count(F.lit(1)).alias("valid_requests"), F.count_if("missing").alias("not_found"))
+        upsert_partitions(rows.withColumn("day_key", F.date_format("day", "yyyy-MM-dd")), out, "day_key", _whole_day)
+        valid.unpersist()
+
+    return requests.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
 
 
 def stream_missing_applicants(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -16,7 +16,7 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,41 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = N
     return df.drop("batch_id")
 
 
+def day_number(time_col: str) -> Column:
+    """The UTC day of a time as yyyymmdd, by which delivered rows are kept."""
+    return F.date_format(time_col, "yyyyMMdd").cast("int")
+
+
+def _kept(spark: SparkSession, root: str, days: list[int], schema: T.StructType) -> DataFrame:
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(root).where(F.col("kept_day").isin(days))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def keep_rows(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Keep a batch's rows by ``kept_day``; return what all batches have kept for the days it touches.
+
+    However late a row comes, its day is read again, so nothing is dropped. A replayed batch
+    replaces its own rows. ``batch_id`` tells which batch a row came with.
+    """
+    days = [r[0] for r in rows.select("kept_day").distinct().collect()]
+    rows.write.mode("overwrite").partitionBy("kept_day").parquet(posixpath.join(root, f"batch_id={int(batch_id)}"))
+    return _kept(rows.sparkSession, root, days, rows.schema)
+
+
+def first_deliveries(batch: DataFrame, root: str, batch_id: int, key: str, time_col: str) -> DataFrame:
+    """The rows of a batch whose key no earlier batch has delivered, once each.
+
+    Repeats are equal rows, so one is found among the keys kept for its own day. There is no limit on
+    how late a first delivery or a repeat may come.
+    """
+    fresh = batch.dropDuplicates([key]).withColumn("kept_day", day_number(time_col))
+    kept = keep_rows(fresh.select(key, "kept_day"), root, batch_id)
+    return fresh.join(kept.where(F.col("batch_id") < batch_id).select(key), key, "left_anti").drop("kept_day")
+
+
 def replace_keys(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
     """Merge where a batch row replaces the stored row with the same keys."""
     def merge(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
