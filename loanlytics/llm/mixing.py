@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Levels of the corpus, outermost first, each with the weight of a node among its siblings.
 #: A power below one of what a node holds lifts small languages and sources.
-LEVELS = {"domain": F.col("tokens"), "lang": F.pow("tokens", F.lit(0.7)), "source": F.pow("tokens", F.lit(0.5))}
+LEVELS = {"domain": "tokens", "lang": "pow(tokens, 0.7)", "source": "pow(tokens, 0.5)"}
 MAX_EPOCHS = 4
 
 
@@ -28,7 +28,7 @@ def _same(left: str, right: str, columns: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns], F.lit(True))
 
 
-def budgets(leaves: DataFrame, weights: dict[str, Column], budget: float, max_epochs: int) -> DataFrame:
+def budgets(leaves: DataFrame, weights: dict[str, str], budget: float, max_epochs: int) -> DataFrame:
     """Share ``budget`` tokens among leaves, given their columns named in ``weights`` and ``tokens``.
 
     A node can use its tokens ``max_epochs`` times. A node with no positive weight gets nothing.
@@ -37,7 +37,7 @@ def budgets(leaves: DataFrame, weights: dict[str, Column], budget: float, max_ep
     nodes = leaves.withColumn("room", F.col("tokens") * F.lit(float(max_epochs)))
     tree = []
     for depth in range(len(levels), 0, -1):
-        weight = F.greatest(F.coalesce(weights[levels[depth - 1]].cast("double"), F.lit(0.0)), F.lit(0.0))
+        weight = F.greatest(F.coalesce(F.expr(weights[levels[depth - 1]]).cast("double"), F.lit(0.0)), F.lit(0.0))
         nodes = nodes.withColumn("weight", weight).withColumn("room", F.when(F.col("weight") > 0, F.col("room")).otherwise(0.0))
         tree.append(nodes)
         nodes = nodes.groupBy(*levels[: depth - 1]).agg(F.sum("tokens").alias("tokens"), F.sum("room").alias("room"))
@@ -56,12 +56,12 @@ def budgets(leaves: DataFrame, weights: dict[str, Column], budget: float, max_ep
     return shares
 
 
-def mix(docs: DataFrame, weights: dict[str, Column], budget_ratio: float = 1.0, max_epochs: int = MAX_EPOCHS,
+def mix(docs: DataFrame, weights: dict[str, str], budget_ratio: float = 1.0, max_epochs: int = MAX_EPOCHS,
         seed: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``tokens`` and ``copies`` to the texts that a mix of ``budget_ratio`` times all tokens takes.
 
     ``weights`` gives the category columns, outermost first, and each node's weight among its
-    siblings as an expression on its categories and ``tokens``. A token is a word between white space.
+    siblings as a SQL expression on its categories and ``tokens``. A token is a word between white space.
     ``copies`` is the number of epochs that hold the text; texts in none are left out. A null
     category is one of its own. Texts without words, null ones too, cost nothing and go with every whole
     epoch of their leaf. Rows that repeat an id are drawn together. A leaf never exceeds its budget.
