@@ -6,6 +6,7 @@ smallest, so that no level piles up and gaps keep finding pieces that fit them.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ END_ID = 1
 MAX_OPEN = 4096
 CACHED_WORDS = 400_000
 
+#: Where byte-level BPE cuts a text first; no token crosses these cuts.
+CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = "<|endoftext|>"
+
 _INNER_SPACE = re.compile(r"\s \s")
 
 
@@ -36,14 +42,13 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.encoding = tiktoken.Encoding("words", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes() for text in texts]
 
     def __call__(self, text: str) -> bytes:
         if _INNER_SPACE.search(text):
@@ -126,7 +131,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all texts into sequences of ``length`` ids.
 
-    Each text is encoded by the tokenizer file ``tokenizer`` and ends with ``end_id``. Returns a row
+    Each text is encoded by the rank file ``tokenizer`` and ends with ``end_id``. Returns a row
     per piece: the id, start (the document's ids before it), length, ids (little-endian unsigned
     32-bit), doc_tokens, sequence_id and offset. Each partition packs its own rows, with at most
     one sequence that isn't full; ``MAX_OPEN`` windows are open at a time. A null text is empty and
@@ -175,8 +180,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
 def pack_corpus(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Pack all documents; a checksum stands for each piece's ids.
 
-    ``tokenizer`` defaults to byte_bpe_50k.json in the folder TOKENIZER_DIR names.
+    ``tokenizer`` defaults to byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR names.
     """
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = pack(read(spark, data_dir, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -99,7 +99,7 @@ def test_packed_pieces_rebuild_every_text(odd_docs, no_docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = odd_docs.coalesce(2).withColumn("doc_id", F.monotonically_increasing_id())
-    pieces = packing.pack(docs, path).collect()
+    pieces = packing.pack(docs, path.replace(".json", ".tiktoken")).collect()
     tokenizer = Tokenizer.from_file(path)
     for doc in docs.collect():
         own = sorted((p for p in pieces if p.doc_id == doc.doc_id), key=lambda p: p.start)
@@ -110,11 +110,11 @@ def test_packed_pieces_rebuild_every_text(odd_docs, no_docs):
         sequences[p.sequence_id].append(p)
     fill = [sum(p.length for p in s) for s in sequences.values()]
     assert max(fill) <= 2048 and sum(f < 2048 for f in fill) <= 2
-    assert packing.pack(no_docs, path).count() == 0
+    assert packing.pack(no_docs, path.replace(".json", ".tiktoken")).count() == 0
 
 
 def test_white_space_runs_are_encoded_like_whole_texts():
-    encode = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encode = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     for text in ["a b", " a", "a ", "a  b", "a   b", "\n a", "a \n b", "a\n \n b", "a\t b  c", "it's  1 2", " ", "", "a<|endoftext|> b"]:
         assert encode(text) == encode._encode([text])[0], repr(text)
 
