@@ -30,6 +30,8 @@ MARGIN = 1.0
 #: Texts shorter than this many characters are too noisy to reject by their cross-entropy.
 MIN_REJECTED = 50
 ALPHABET = 2000
+#: Words whose n-grams are counted at once when models are fitted.
+WORDS_AT_ONCE = 20_000
 UNKNOWN = "und"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -69,6 +71,27 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return i, keys[i] == wanted
 
 
+def count_grams(languages: list[str], counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of the different n-grams of the longest order, and how often each language has them.
+
+    ``counts`` has lang, word and n. Words are taken block by block, so memory follows the different
+    n-grams, not the words.
+    """
+    pad = "\n" * (ORDER - 1)
+    keys, chars, held = np.zeros(0, np.uint64), np.zeros((0, ORDER), np.uint32), np.zeros((0, len(languages)))
+    for block in counts.to_batches(max_chunksize=WORDS_AT_ONCE):
+        spelling = Spelling.of(pad + pad.join(block.column("word").to_pylist()) + pad)
+        language = pa.compute.index_in(block.column("lang"), pa.array(languages)).to_numpy(zero_copy_only=False)
+        new, first, inverse = np.unique(spelling.grams(ORDER), return_index=True, return_inverse=True)
+        cell = inverse * len(languages) + language[spelling.word]
+        n = np.bincount(cell, block.column("n").to_numpy()[spelling.word], len(new) * len(languages))
+        keys, first_row, inverse = np.unique(np.concatenate((keys, new)), return_index=True, return_inverse=True)
+        chars = np.concatenate((chars, spelling.codes[spelling.at[first][:, None] + np.arange(1 - ORDER, 1)]))[first_row]
+        rows = np.concatenate((held, n.reshape(-1, len(languages))))
+        held = np.stack([np.bincount(inverse, rows[:, k], len(keys)) for k in range(len(languages))], axis=1)
+    return chars, held
+
+
 @dataclass
 class Models:
     """Per order: n-gram hashes with log probabilities, context hashes with log back-off weights."""
@@ -79,12 +102,18 @@ class Models:
     limits: np.ndarray
 
     @classmethod
-    def fit(cls, languages: list[str], spelling: Spelling, language: np.ndarray, weight: np.ndarray) -> Models:
-        """``language`` and ``weight`` (its count) are per word of ``spelling``."""
+    def fit(cls, languages: list[str], words_held: pa.Table) -> Models:
+        """``words_held`` has a row per language and word, with its count: lang, word, n.
+
+        Without any letters in them there are no models.
+        """
         n_langs = len(languages)
-        language, weight = language[spelling.word], weight[spelling.word]
-        keys, first, inverse = np.unique(spelling.grams(ORDER), return_index=True, return_inverse=True)
-        counts = np.bincount(inverse * n_langs + language, weight, len(keys) * n_langs).reshape(-1, n_langs)
+        chars, counts = count_grams(languages, words_held)
+        if not len(chars):
+            return cls([], [], [], np.zeros(0))
+        spelling = Spelling(chars.ravel(), np.arange(ORDER - 1, chars.size, ORDER), np.arange(len(chars)))
+        keys, first = np.unique(spelling.grams(ORDER), return_index=True)
+        counts = counts[first]
         levels = []
         for size in range(ORDER, 0, -1):
             here = Spelling(spelling.codes, spelling.at[first], spelling.word[first])
@@ -148,8 +177,9 @@ class Models:
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Models:
     """Fit a model per language on about ``SAMPLE_TEXTS`` texts each, drawn by a hash of their id.
 
-    Rows with a null text or language are left out; without any others there are no languages. The sample's word counts, which that number
-    bounds, are all that comes to the driver.
+    Rows with a null text or language are left out; without any others, or without letters in them,
+    there are no languages. The sample's word counts, which that number bounds, are all that comes to
+    the driver.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
@@ -162,11 +192,10 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     counts = (sample.where(~F.col("aside"))
               .select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
               .groupBy("lang", "word").agg(F.count("*").alias("n")).toArrow())
-    languages = sorted(sizes)
-    pad = "\n" * (ORDER - 1)
-    code = pa.compute.index_in(counts["lang"], pa.array(languages)).to_numpy()
-    spelling = Spelling.of(pad + pad.join(counts["word"].to_pylist()) + pad)
-    models = Models.fit(languages, spelling, code, counts["n"].to_numpy())
+    models = Models.fit(sorted(sizes), counts)
+    languages = models.languages
+    if not languages:
+        return models
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
