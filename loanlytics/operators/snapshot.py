@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import APPLICANT_VIEW, FeatureView
-from ..session import utc
+from ..session import utc, utc_datetime
 from .features import lookback_filter
 
 ORDER_COLUMNS = ("event_timestamp", "ingested_at")
@@ -50,6 +50,30 @@ def latest_snapshot(prepared: DataFrame, end: str | dt.datetime, days: int = 365
     return latest_per_key(rows, view.keys, (view.timestamp, "ingested_at"), keep=cols)
 
 
+def snapshots_as_of(prepared: DataFrame, dates: Sequence[str | dt.datetime], days: int = 3650,
+                    view: FeatureView = APPLICANT_VIEW) -> DataFrame:
+    """The newest row per entity at each date, as the rows loaded by then gave it.
+
+    A row counts from the first date by which it had both happened and been loaded. So each entity
+    is reduced to one row per date at which something new came in, before any row is repeated for
+    the later dates at which it still was the newest.
+    """
+    keys = list(view.keys)
+    order = sorted({utc_datetime(d) for d in dates})
+    instants = F.array(*[utc(d) for d in order])
+    known = F.greatest(view.timestamp, "ingested_at")
+    rows = prepared.where(F.col(view.timestamp).isNotNull() & F.col("ingested_at").isNotNull()).select(
+        *keys, F.size(F.filter(instants, lambda d: d < known)).alias("_from"),
+        F.struct(view.timestamp, "ingested_at", *view.field_names).alias("_row"))
+    changes = rows.where(F.col("_from") < len(order)).groupBy(*keys, "_from").agg(F.max("_row").alias("_row"))
+    by_date = Window.partitionBy(*keys).orderBy("_from")
+    until = F.coalesce(F.lead("_from").over(by_date), F.lit(len(order)))
+    newest = changes.select(*keys, "_from", until.alias("_until"), F.max("_row").over(by_date).alias("_row"))
+    out = newest.select(F.explode(F.slice(instants, F.col("_from") + 1, F.col("_until") - F.col("_from"))).alias("as_of"),
+                        *keys, *[F.col(f"_row.{c}").alias(c) for c in [view.timestamp, *view.field_names]])
+    return out.where(F.col(view.timestamp) >= F.col("as_of") - F.make_dt_interval(F.lit(days)))
+
+
 def incremental_snapshot(snapshot: DataFrame, prepared: DataFrame, since: str | dt.datetime,
                          end: str | dt.datetime, days: int = 3650,
                          view: FeatureView = APPLICANT_VIEW) -> DataFrame:

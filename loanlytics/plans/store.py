@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.requests import parse_requests
 from ..operators.joins import lookup_features as lookup, missing_entities, point_in_time_join
-from ..operators.snapshot import incremental_snapshot, latest_snapshot, snapshot_columns
+from ..operators.snapshot import incremental_snapshot, latest_snapshot, snapshot_columns, snapshots_as_of
 from ..schema import VIEW_FIELDS
-from ..session import served_folder, utc
+from ..session import run_folder, served_folder, utc
 from ..sources.tables import publish_version, read_current, read_table
 from .applications import prepared_sql
 from .requests import PARSED_REQUESTS_SQL
@@ -88,6 +91,29 @@ WHERE rn = 1 AND event_timestamp >= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTER
 )
 
 
+# The first of every month from February 2024 to July 2026.
+MONTH_STARTS = [f"{m // 12}-{m % 12 + 1:02d}-01 00:00:00" for m in range(2024 * 12 + 1, 2026 * 12 + 7)]
+
+
+def snapshot_backfill(spark: SparkSession, data_dir: str, dates: Sequence[str] = MONTH_STARTS,
+                      work_dir: str | None = None) -> DataFrame:
+    """The online snapshot as it would have been at each date, written as one table by date."""
+    path = posixpath.join(run_folder(spark, "snapshot_backfill", work_dir), "snapshots")
+    found = snapshots_as_of(prepared_rows(spark, data_dir), dates, LOOKBACK_DAYS)
+    found.hint("rebalance", "as_of").write.partitionBy("as_of").parquet(path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
+SNAPSHOT_BACKFILL_SQL = prepared_sql(
+    f""", dates AS (
+    SELECT unnest(generate_series(TIMESTAMP '2024-02-01', TIMESTAMP '2026-07-01', INTERVAL 1 MONTH)) AT TIME ZONE 'UTC' AS as_of)
+SELECT as_of, applicant_id, event_timestamp, {VIEW_SQL} FROM (
+    SELECT *, row_number() OVER (PARTITION BY as_of, applicant_id ORDER BY {NEWEST_FIRST_SQL}) AS rn
+    FROM prepared JOIN dates
+      ON event_timestamp BETWEEN as_of - INTERVAL 3650 DAY AND as_of AND ingested_at <= as_of)
+WHERE rn = 1""")
+
+
 # -- requests against the snapshot ---------------------------------------------------------------
 
 

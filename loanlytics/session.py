@@ -52,12 +52,18 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir.rstrip("/"), f"{name}.parquet")
 
 
-def utc(value: str | dt.datetime) -> Column:
-    """A timestamp literal for a UTC wall-clock time, independent of the session zone."""
+def utc_datetime(value: str | dt.datetime) -> dt.datetime:
+    """A UTC wall-clock time without its zone."""
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is not None:
         value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def utc(value: str | dt.datetime) -> Column:
+    """A timestamp literal for a UTC wall-clock time, independent of the session zone."""
+    value = utc_datetime(value)
     seconds = calendar.timegm(value.timetuple())
     micros = seconds * 1_000_000 + value.microsecond
     return F.timestamp_micros(F.lit(micros))

@@ -16,6 +16,8 @@ TABLES = [
     "training_runs",
     "model_versions",
     "model_aliases",
+    "served_scores",
+    "model_rules",
 ]
 
 

@@ -12,6 +12,7 @@ from loanlytics.plans import drift
 from loanlytics.plans import registry as reg
 from loanlytics.plans import requests as reqs
 from loanlytics.plans import sampling as samp
+from loanlytics.plans import served
 from loanlytics.plans import store
 from loanlytics.streaming import jobs as streams
 
@@ -81,6 +82,9 @@ CASES = [
     (streams.windowed_drift_stream, streams.WEEKLY_DRIFT_SQL),
     (reqs.request_arrival_delay, reqs.REQUEST_ARRIVAL_DELAY_SQL),
     (store.feature_staleness, store.FEATURE_STALENESS_SQL),
+    (store.snapshot_backfill, store.SNAPSHOT_BACKFILL_SQL),
+    (served.served_vs_logged_scores, served.SERVED_VS_LOGGED_SCORES_SQL),
+    (served.serving_feature_skew, served.SERVING_FEATURE_SKEW_SQL),
 ]
 
 # the dirty copy of the tables exercises nulls, repeats and repeated keys; sf0.01 is the scale
