@@ -19,9 +19,12 @@ from loanlytics.llm.components import components
 from loanlytics.llm.tables import read, written
 from loanlytics.llm.texts import mix, range_hashes, slices, window_hashes, words
 
+#: Words of an n-gram, unless told otherwise.
 SIZE = 3
-#: Two sets match when 100 * intersection >= SIMILARITY * union.
+#: Two sets match when 100 * intersection >= similarity * union; this one unless told otherwise.
 SIMILARITY = 90
+#: From this similarity on, parts hold enough n-grams to be keys as they are.
+WHOLE_PARTS = 88
 #: N-grams of the sets that one task joins at a time.
 BLOCK = 1_000_000
 #: Memory for the members of the sets that go down the tree together.
@@ -33,7 +36,7 @@ TEXT_BITS = 12
 MAX_TEXTS = 1 << TEXT_BITS
 
 
-def ngram_sets(texts: pa.Array, size: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
+def ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Different n-gram hashes of at most MAX_TEXTS texts, text by text, and len(texts) + 1 bounds.
 
     A text with fewer words is one n-gram; one without words has none.
@@ -53,54 +56,61 @@ def ngram_sets(texts: pa.Array, size: int = SIZE) -> tuple[np.ndarray, np.ndarra
     return tagged & np.uint64((1 << int(top)) - 1), np.concatenate((bounds, [len(tagged)]))
 
 
-def signatures(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def signatures(grams: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
     """A hash of each set, whatever the order of its n-grams."""
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(SIZE)), dtype=np.uint64)))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams ^ np.uint64(size)), dtype=np.uint64)))
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def part_keys(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def part_keys(grams: np.ndarray, bounds: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which two similar but different sets share at least one, and len(bounds) bounds.
 
     Similar sets differ in few n-grams for their size. Cut by hash into two parts more than that, at least
-    two parts are equal, so the hash of each part's content is a key. Sets are cut as the smaller of
-    a pair and as the larger one, since both must be cut alike. An empty part is a key only for sets
-    with so many of them that no other part might be equal.
+    two parts are equal, so the hash of each part's content is a key. Where similar sets may differ in
+    more, such parts would hold so few n-grams that unlike texts share them. Half as many parts are
+    cut in three then: some part differs in one n-gram at most, so two of its thirds are equal, and each two
+    thirds make a key. Sets are cut as the smaller of a pair and as the larger one, since both must be
+    cut alike. An empty key counts only for sets with so many of them that no other might be equal.
     """
     n = np.diff(bounds)
-    band = np.floor(np.log(np.maximum(n, 1)) / np.log(100 / (SIMILARITY - 1))).astype(np.int64)
+    band = np.floor(np.log(np.maximum(n, 1)) / np.log(100 / (similarity - 1))).astype(np.int64)
     owner = np.repeat(np.arange(len(n)), n)
     spread = mix(grams ^ np.uint64(0x5851F42D4C957F2D))
+    cuts = 1 if similarity >= WHOLE_PARTS else 3
     found, owners = [], []
     for level in (band, band - 1):
-        top = (100 / (SIMILARITY - 1)) ** (level + 1.0)
-        parts = np.floor(top * (1 + 100 / SIMILARITY) * (100 - SIMILARITY) / (100 + SIMILARITY)).astype(np.int64) + 2
-        parts[n * (100 - SIMILARITY) < SIMILARITY] = 0  # too small to be similar to any other set
-        first = np.concatenate(([0], np.cumsum(parts)))
+        top = (100 / (similarity - 1)) ** (level + 1.0)
+        differ = np.floor(top * (1 + 100 / similarity) * (100 - similarity) / (100 + similarity)).astype(np.int64)
+        unlike = differ if cuts == 1 else differ // 2  # parts that may have no equal key
+        parts = unlike + 2 if cuts == 1 else unlike + 3 + unlike // 10
+        parts[n * (100 - similarity) < similarity] = 0  # too small to be similar to any other set
+        first = np.concatenate(([0], np.cumsum(parts * cuts)))
         large = parts[owner] > 0
-        part = (spread[large] % parts[owner[large]].astype(np.uint64)).astype(np.int64) + first[owner[large]]
+        place = (spread[large] % (parts * cuts)[owner[large]].astype(np.uint64)).astype(np.int64) + first[owner[large]]
         content = np.zeros(first[-1], dtype=np.uint64)
-        np.add.at(content, part, mix(grams[large]))
-        empty = np.bincount(part, minlength=first[-1]) == 0
-        whose = np.repeat(np.arange(len(n)), parts)
-        many = np.bincount(whose[empty], minlength=len(n)) >= 2
+        np.add.at(content, place, mix(grams[large]))
+        content, held = content.reshape(-1, cuts), np.bincount(place, minlength=first[-1]).reshape(-1, cuts)
+        if cuts > 1:  # all but one cut of the part
+            content, held = content.sum(axis=1, keepdims=True) - content, held.sum(axis=1, keepdims=True) - held
+        full = np.bincount(np.repeat(np.arange(len(n)), parts), (held > 0).all(axis=1), len(n))
+        whose = np.repeat(np.arange(len(n)), parts * cuts)
         name = (np.arange(first[-1]) - first[whose] + (level[whose] << 40)).astype(np.uint64)
-        keep = ~empty | many[whose]
-        found.append(mix(content + mix(name))[keep])
+        keep = (held.ravel() > 0) | (full <= unlike)[whose]
+        found.append(mix(content.ravel() + mix(name))[keep])
         owners.append(whose[keep])
     whose = np.concatenate(owners)
     order = np.argsort(whose, kind="stable")
     return np.concatenate(found)[order], np.searchsorted(whose[order], np.arange(len(n) + 1))
 
 
-def _signed(texts: DataFrame, id_type: str) -> DataFrame:
+def _signed(texts: DataFrame, id_type: str, size: int, similarity: int) -> DataFrame:
     """Per text: id, n_shingles, a hash of its set, and the keys it shares with similar sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=MAX_TEXTS):
-            grams, bounds = ngram_sets(part.column("text"))
-            keys, ends = part_keys(grams, bounds)
+            grams, bounds = ngram_sets(part.column("text"), size)
+            keys, ends = part_keys(grams, bounds, similarity)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(bounds)), pa.array(signatures(grams, bounds)), lists],
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(bounds)), pa.array(signatures(grams, bounds, size)), lists],
                                              names=["id", "n_shingles", "sign", "keys"])
 
     return written(texts.mapInArrow(run, f"id {id_type}, n_shingles long, sign long, keys array<long>"), "signed")
@@ -147,7 +157,8 @@ def prefix_tree(sets: list[np.ndarray], sizes: np.ndarray) -> Node:
     return root
 
 
-def similar_sets(root: Node, sizes: np.ndarray, holds: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def similar_sets(root: Node, sizes: np.ndarray, holds: np.ndarray, probes: np.ndarray,
+                 similarity: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set in the tree: which probes are similar to it.
 
     ``holds[gram, probe]`` tells a probe's members and ``probes`` its size. All probes go down the tree
@@ -156,16 +167,16 @@ def similar_sets(root: Node, sizes: np.ndarray, holds: np.ndarray, probes: np.nd
     branches = [(root, np.zeros(len(probes), dtype=np.int64))]
     while branches:
         node, overlap = branches.pop()
-        reachable = (100 + SIMILARITY) * (overlap + node.deepest) >= SIMILARITY * (probes + node.least)
-        if not np.any(reachable & (100 * node.most >= SIMILARITY * probes) & (SIMILARITY * node.least <= 100 * probes)):
+        reachable = (100 + similarity) * (overlap + node.deepest) >= similarity * (probes + node.least)
+        if not np.any(reachable & (100 * node.most >= similarity * probes) & (similarity * node.least <= 100 * probes)):
             continue
         overlap = overlap + holds[node.run].sum(axis=0, dtype=np.int32)
         for number in node.ends:
-            yield number, (100 + SIMILARITY) * overlap >= SIMILARITY * (probes + sizes[number])
+            yield number, (100 + similarity) * overlap >= similarity * (probes + sizes[number])
         branches.extend((child, overlap) for child in node.children.values())
 
 
-def join_sets(signs: np.ndarray, grams: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def join_sets(signs: np.ndarray, grams: pa.ListArray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """Every sign that has a similar set among those given, with the smallest sign of its group."""
     bounds = grams.offsets.to_numpy()
     sizes = np.diff(bounds)
@@ -182,7 +193,7 @@ def join_sets(signs: np.ndarray, grams: pa.ListArray) -> tuple[np.ndarray, np.nd
         holds = np.zeros((shared, min(width, len(signs) - first)), dtype=bool)
         for column, run in enumerate(sets[first : first + width]):
             holds[run, column] = True
-        for number, match in similar_sets(root, sizes, holds, sizes[first : first + width]):
+        for number, match in similar_sets(root, sizes, holds, sizes[first : first + width], similarity):
             joined = np.zeros(len(signs), dtype=bool)
             joined[group[first : first + width][match]] = True
             joined[group[number]] = True
@@ -194,7 +205,7 @@ def join_sets(signs: np.ndarray, grams: pa.ListArray) -> tuple[np.ndarray, np.nd
     return signs[linked], least[group[linked]]
 
 
-def _links(texts: DataFrame, signed: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, signed: DataFrame, size: int, similarity: int) -> DataFrame:
     """Pairs of signs (a, b) that connect all similar sets."""
     keys = signed.select("sign", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("sign").alias("least"), F.max("sign").alias("most")).where("least < most")
@@ -218,8 +229,8 @@ def _links(texts: DataFrame, signed: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=MAX_TEXTS):
-            grams, bounds = ngram_sets(part.column("text"))
-            sign = signatures(grams, bounds)
+            grams, bounds = ngram_sets(part.column("text"), size)
+            sign = signatures(grams, bounds, size)
             at = sign % MAP_BITS
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sign), lists], names=["id", "sign", "grams"]).filter(
@@ -233,23 +244,25 @@ def _links(texts: DataFrame, signed: DataFrame) -> DataFrame:
         "sign", "grams", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
 
     def join(table: pa.Table) -> pa.Table:
-        a, b = join_sets(table["sign"].to_numpy(), table["grams"].combine_chunks())
+        a, b = join_sets(table["sign"].to_numpy(), table["grams"].combine_chunks(), similarity)
         return pa.table({"a": a, "b": b})
 
     return placed.groupBy("component", "low", "high").applyInArrow(join, "a long, b long")
 
 
-def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per text: the id, n_shingles (different n-grams) and component_id.
+def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE,
+                similarity: int = SIMILARITY) -> DataFrame:
+    """Per text: the id, n_shingles (different n-grams of ``size`` words) and component_id.
 
+    Sets are similar when they share ``similarity`` percent of their union, from 2 to 99.
     ``component_id`` is the smallest id that links of similar sets reach from the text. A null or empty
     text has no n-grams and is linked to nothing. Every row gives a row; rows that repeat an id with
     other texts are grouped each by their own. A null id is never the smallest unless alone.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = _signed(texts, docs.schema[id_col].dataType.simpleString())
+    signed = _signed(texts, docs.schema[id_col].dataType.simpleString(), size, similarity)
     full = signed.where("n_shingles > 0").select("id", "n_shingles", "sign", "keys")
-    groups = components(_links(texts, full)).withColumnRenamed("node", "sign")
+    groups = components(_links(texts, full, size, similarity)).withColumnRenamed("node", "sign")
     classed = (full.select("id", "n_shingles", "sign").join(groups, "sign", "left")
                .select("id", "n_shingles", F.coalesce("component", "sign").alias("class")))
     classed = written(classed, "classes")
@@ -259,13 +272,14 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             .withColumnRenamed("id", id_col))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE,
+                     similarity: int = SIMILARITY) -> DataFrame:
     """Drop every text but the one with the smallest id of each group; other columns stay."""
-    groups = written(group_texts(docs, id_col, text_col), "groups")
+    groups = written(group_texts(docs, id_col, text_col, size, similarity), "groups")
     gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
     return docs.join(gone, id_col, "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return group_texts(read(spark, data_dir, "documents"))
+    return group_texts(read(spark, data_dir, "documents"), size=3, similarity=90)

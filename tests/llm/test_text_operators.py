@@ -138,6 +138,29 @@ def test_groups_equal_those_of_all_pairs(spark, odd_docs, no_docs):
     assert ngram_join.group_texts(no_docs).count() == ngram_join.keep_one_of_each(no_docs).count() == 0
 
 
+def test_near_copies_are_found_at_any_size_and_similarity(spark):
+    import corpus_pipeline
+
+    base = [[f"t{k}_{i}" for i in range(60 + 35 * k)] for k in range(6)]
+    texts = {}
+    for i in range(90):
+        text = list(base[i % 6])
+        for j in range(i // 6 % 5):
+            text[(i * 11 + j * 17) % len(text)] = f"x{i}_{j}"
+        texts[i] = text[: len(text) - i % 4]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 1) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    for size, similarity in ((5, 80), (2, 70)):
+        sets = {i: {tuple(t[j : j + size]) for j in range(len(t) - size + 1)} for i, t in texts.items()}
+        root = {i: i for i in sets}
+        pairs = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])]
+        for _ in sets:
+            for a, b in pairs:
+                root[a] = root[b] = min(root[a], root[b])
+        assert {r.doc_id: r.component_id for r in ngram_join.group_texts(docs, size=size, similarity=similarity).collect()} == root
+        if size == 5:
+            assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(root.values())
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     page = "<p>" + "é" * 600
     pages = spark.createDataFrame([(1, "http://a/ü", page), (2, None, page), (9, "u", page), (3, "u", "small"), (4, "u", "small"), (5, "u", None),
