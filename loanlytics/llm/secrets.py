@@ -2,7 +2,7 @@
 
 Assigned secrets, access key ids and long hex strings count by themselves. User names, mail
 addresses, opaque tokens and service addresses are weak: they are reported only when a part that
-completes them (an identifier or address for a secret, a secret for the others) lies within
+completes them (an identifier or address for a secret, a secret for the others) lies beside them, within
 ``SCOPE`` characters in the same text. Parts are joined by position ranges, not in pairs.
 """
 
@@ -68,24 +68,28 @@ def _parts(scanned: DataFrame) -> DataFrame:
 def _linked(parts: DataFrame) -> DataFrame:
     """Weak parts outside strong ones that have a complement within the scope.
 
-    Each part is reduced to its cell of ``SCOPE`` characters; the first and last start per cell and
-    role decide exactly whether some part lies in a range that is longer than a cell.
+    A complement ends within the scope before the part or starts within the scope after it. Ends and
+    starts are reduced to cells of ``SCOPE`` characters; the first and last per cell and role decide
+    exactly whether some lie in a range that is longer than a cell.
     """
     order = Window.partitionBy("_row").orderBy("start", "end")
     strong = F.col("kind").isin(*STRONG)
     before = F.max(F.when(strong, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(strong, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
-    low, high = F.greatest(F.col("start") - SCOPE, F.lit(0)), F.col("end") + SCOPE
-    weak = (parts.withColumn("free", free).where(~strong & F.col("free"))
-            .withColumn("low", low).withColumn("high", high)
+    parts = parts.withColumn("free", free)
+    sides = F.array(
+        F.struct(F.lit("end").alias("edge"), F.greatest(F.col("start") - SCOPE, F.lit(0)).alias("low"), F.col("start").alias("high")),
+        F.struct(F.lit("start").alias("edge"), F.col("end").alias("low"), (F.col("end") + SCOPE).alias("high")))
+    weak = (parts.where(~strong & F.col("free")).select("*", F.inline(sides))
             .withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") / SCOPE), F.floor(F.col("high") / SCOPE)))))
-    cells = (parts.where("role is not null")
-             .groupBy("_row", F.floor(F.col("start") / SCOPE).alias("cell"), F.col("role").alias("other"))
-             .agg(F.min("start").alias("first"), F.max("start").alias("last")))
+    edges = F.array(*[F.struct(F.lit(edge).alias("edge"), F.col(edge).alias("at")) for edge in ("end", "start")])
+    cells = (parts.where("role is not null").select("_row", F.col("role").alias("other"), F.inline(edges))
+             .groupBy("_row", "edge", F.floor(F.col("at") / SCOPE).alias("cell"), "other")
+             .agg(F.min("at").alias("first"), F.max("at").alias("last")))
     completes = (F.col("role") == "secret") != (F.col("other") == "secret")
     near = (F.col("last") >= F.col("low")) & (F.col("first") <= F.col("high"))
-    return (weak.join(cells, ["_row", "cell"]).where(completes & near)
+    return (weak.join(cells, ["_row", "edge", "cell"]).where(completes & near)
             .select("_row", "kind", "start", "end").distinct())
 
 

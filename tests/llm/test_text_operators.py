@@ -54,6 +54,13 @@ def test_secrets_need_their_complement(spark, no_docs):
     assert secrets.scan(no_docs).count() == secrets.mask(no_docs).count() == 0
 
 
+def test_secrets_are_near_a_long_part_that_ends_beside_them(spark):
+    key, link = "Ab3" * 12, "https://example.org/?" + "q=1&" * 100  # made up for the test
+    texts = [f"{link} {key}", f"{key} {link}", f"{link}{' ' * 200}{key}", f"{link}{' ' * 201}{key}", f"{key}{' ' * 200}{link}", f"{key}{' ' * 201}{link}"]
+    found = secrets.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: len(r.spans) for r in found} == {0: 2, 1: 2, 2: 2, 3: 0, 4: 2, 5: 0}
+
+
 def test_scores_beat_word_frequencies(spark, odd_docs, no_docs):
     rows = language_model.score_texts(odd_docs, F.coalesce(F.col("doc_id") % 5 != 0, F.lit(True))).collect()
     texts = [(r.doc_id, r.text) for r in odd_docs.collect()]
