@@ -3,7 +3,9 @@
 Assigned secrets, access key ids and long hex strings count by themselves. User names, mail
 addresses, opaque tokens and service addresses are weak: they are reported only when a part that
 completes them (an identifier or address for a secret, a secret for the others) lies beside them, within
-``SCOPE`` characters in the same text. Parts are joined by position ranges, not in pairs.
+``SCOPE`` characters in the same text. What overlaps a part never completes it, and a token in the path
+of an address completes identifiers only: links alone are no credentials. Parts are joined by position
+ranges, not in pairs.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ WEAK = {
 }
 KINDS = {**STRONG, **WEAK}
 RANK = {kind: i for i, kind in enumerate(KINDS)}
+#: Roles that complete a part of each role; ``path`` is a token inside an address.
+COMPLEMENTS = {"identifier": ["secret", "path"], "endpoint": ["secret"], "secret": ["identifier", "endpoint"], "path": ["identifier"]}
 
 
 def _hits(text: Column, kind: str) -> Column:
@@ -77,7 +81,9 @@ def _linked(parts: DataFrame) -> DataFrame:
     before = F.max(F.when(strong, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.min(F.when(strong, F.col("start"))).over(order.rowsBetween(1, Window.unboundedFollowing))
     free = (F.coalesce(before, F.lit(0)) <= F.col("start")) & (F.coalesce(after, F.col("end")) >= F.col("end"))
-    parts = parts.withColumn("free", free)
+    address = F.max(F.when(F.col("kind") == "endpoint", F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    in_path = (F.col("kind") == "token") & (F.coalesce(address, F.lit(0)) > F.col("start"))
+    parts = parts.withColumn("free", free).withColumn("role", F.when(in_path, "path").otherwise(F.col("role")))
     sides = F.array(
         F.struct(F.lit("end").alias("edge"), F.greatest(F.col("start") - SCOPE, F.lit(0)).alias("low"), F.col("start").alias("high")),
         F.struct(F.lit("start").alias("edge"), F.col("end").alias("low"), (F.col("end") + SCOPE).alias("high")))
@@ -87,7 +93,7 @@ def _linked(parts: DataFrame) -> DataFrame:
     cells = (parts.where("role is not null").select("_row", F.col("role").alias("other"), F.inline(edges))
              .groupBy("_row", "edge", F.floor(F.col("at") / SCOPE).alias("cell"), "other")
              .agg(F.min("at").alias("first"), F.max("at").alias("last")))
-    completes = (F.col("role") == "secret") != (F.col("other") == "secret")
+    completes = F.concat_ws(" ", "role", "other").isin(*[f"{role} {other}" for role, others in COMPLEMENTS.items() for other in others])
     near = (F.col("last") >= F.col("low")) & (F.col("first") <= F.col("high"))
     return (weak.join(cells, ["_row", "edge", "cell"]).where(completes & near)
             .select("_row", "kind", "start", "end").distinct())

@@ -54,6 +54,14 @@ def test_secrets_need_their_complement(spark, no_docs):
     assert secrets.scan(no_docs).count() == secrets.mask(no_docs).count() == 0
 
 
+def test_links_alone_are_no_secrets(spark):
+    links = ["https://www.example.com/Some-Product-Name-For-Tests/dp/B07XJ8C8F5", "https://en.example.org/wiki/List_of_2010_FIFA_World_Cup_matches"]
+    key = "Ab3" * 12  # made up for the test, like all links and names here
+    texts = [*links, " ".join(links), f"{links[0]} {key}", f"{links[0]} jo@example.org"]
+    found = secrets.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [s.kind for s in r.spans] for r in found} == {0: [], 1: [], 2: [], 3: ["endpoint", "token"], 4: ["token", "mail"]}
+
+
 def test_secrets_are_near_a_long_part_that_ends_beside_them(spark):
     key, link = "Ab3" * 12, "https://example.org/?" + "q=1&" * 100  # made up for the test
     texts = [f"{link} {key}", f"{key} {link}", f"{link}{' ' * 200}{key}", f"{link}{' ' * 201}{key}", f"{key}{' ' * 200}{link}", f"{key}{' ' * 201}{link}"]
