@@ -25,6 +25,8 @@ ORDER = 5
 SAMPLE_TEXTS = 1500
 #: Of these, one in so many is kept aside to calibrate the rejection.
 CALIBRATION = 5
+#: Languages with fewer texts to calibrate on take their limit from the others.
+CALIBRATED = 20
 #: Cross-entropy (nats per character) allowed above the highest of a language's own texts.
 MARGIN = 1.0
 #: Texts shorter than this many characters are too noisy to reject by their cross-entropy.
@@ -100,6 +102,7 @@ class Models:
     grams: list[tuple[np.ndarray, np.ndarray]]
     contexts: list[tuple[np.ndarray, np.ndarray]]
     limits: np.ndarray
+    few: np.ndarray  # languages with too few texts for a limit of their own
 
     @classmethod
     def fit(cls, languages: list[str], words_held: pa.Table) -> Models:
@@ -110,7 +113,7 @@ class Models:
         n_langs = len(languages)
         chars, counts = count_grams(languages, words_held)
         if not len(chars):
-            return cls([], [], [], np.zeros(0))
+            return cls([], [], [], np.zeros(0), np.zeros(0, bool))
         spelling = Spelling(chars.ravel(), np.arange(ORDER - 1, chars.size, ORDER), np.arange(len(chars)))
         keys, first = np.unique(spelling.grams(ORDER), return_index=True)
         counts = counts[first]
@@ -134,7 +137,7 @@ class Models:
             lower = np.maximum(counts - discount, 0) / np.maximum(1, total)[within] + back[within] * lower[tail]
             grams.append((keys, np.log(lower).astype(np.float32)))
             contexts.append((context, np.log(back).astype(np.float32)))
-        return cls(languages, grams, contexts, np.full(n_langs, np.inf))
+        return cls(languages, grams, contexts, np.full(n_langs, np.inf), np.zeros(n_langs, bool))
 
     def word_scores(self, spelling: Spelling, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of each word in every language, and its scored characters."""
@@ -179,16 +182,18 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Rows with a null text or language are left out; without any others, or without letters in them,
     there are no languages. The sample's word counts, which that number bounds, are all that comes to
-    the driver.
+    the driver. A model of few texts gives any text a low cross-entropy, so languages with few have the
+    lowest limit of the others; those with under ``CALIBRATION`` texts learn from all of them.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not sizes:
-        return Models([], [], [], np.zeros(0))
+        return Models([], [], [], np.zeros(0), np.zeros(0, bool))
     draw = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 40)) / float(1 << 40)
     share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, SAMPLE_TEXTS / n)]), F.col("lang"))
-    sample = written(rows.where(draw < share).withColumn("aside", F.pmod(F.xxhash64(F.lit("aside"), "id"), F.lit(CALIBRATION)) == 0), "sample")
+    aside = (F.pmod(F.xxhash64(F.lit("aside"), "id"), F.lit(CALIBRATION)) == 0) & (share <= SAMPLE_TEXTS / CALIBRATION)
+    sample = written(rows.where(draw < share).withColumn("aside", F.coalesce(aside, F.lit(False))), "sample")
     counts = (sample.where(~F.col("aside"))
               .select("lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
               .groupBy("lang", "word").agg(F.count("*").alias("n")).toArrow())
@@ -204,9 +209,17 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(entropy[np.arange(len(code)), code]), pa.array(chars)],
                                              names=["lang", "entropy", "chars"])
 
-    aside = sample.where("aside").select("lang", "text").mapInArrow(own, "lang string, entropy double, chars long")
-    highest = {r.lang: r.top for r in aside.where(F.col("chars") >= MIN_REJECTED).groupBy("lang").agg(F.max("entropy").alias("top")).collect()}
-    models.limits = np.array([highest.get(lang, np.inf) + MARGIN for lang in languages])
+    def highest(texts: DataFrame) -> dict[str, tuple[float, int]]:
+        scored = texts.select("lang", "text").mapInArrow(own, "lang string, entropy double, chars long")
+        tops = scored.where(F.col("chars") >= MIN_REJECTED).groupBy("lang").agg(F.max("entropy").alias("top"), F.count("*").alias("n"))
+        return {r.lang: (r.top, r.n) for r in tops.collect()}
+
+    # without any text kept aside, those learned from are the only measure
+    tops = highest(sample.where("aside")) or highest(sample)
+    if tops:
+        top, n = np.array([tops.get(lang, (np.inf, 0)) for lang in languages]).T
+        models.few = n < min(CALIBRATED, n.max())
+        models.limits = np.where(models.few, top[~models.few].min(), top) + MARGIN
     return models
 
 
@@ -216,7 +229,8 @@ def identify(docs: DataFrame, models: Models, id_col: str | None = "doc_id", tex
     ``score`` is the share of the language's likelihood of 20 average characters. A text that is null or
     has no letter gets ``und``, score 0 and is rejected. Of languages that tie, the first by name wins.
     Rows that repeat, or have a null id, are judged like others. Columns of those names are replaced.
-    Without languages every text is rejected. ``id_col`` leaves only that column; None keeps all.
+    A language with few texts to learn from gets only texts within its limit. Without languages every text
+    is rejected. ``id_col`` leaves only that column; None keeps all.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
     keep = [id_col] if id_col else docs.columns
@@ -229,6 +243,7 @@ def identify(docs: DataFrame, models: Models, id_col: str | None = "doc_id", tex
         names = np.array([*models.languages, UNKNOWN])
         for part in slices(batches, text_col):
             entropy, chars = models.entropies(part.column(text_col))
+            entropy[models.few & (entropy > models.limits)] = np.inf
             best = np.argmin(entropy, axis=1)
             low = entropy[np.arange(len(best)), best]
             score = 1 / np.exp(20 * (low[:, None] - entropy)).sum(axis=1)

@@ -195,6 +195,20 @@ def test_languages_are_told_apart(odd_docs, no_docs):
     assert language_id.identify(no_docs, language_id.fit_languages(no_docs)).count() == 0
 
 
+def test_a_rare_label_does_not_switch_rejection_off(spark):
+    rng = random.Random(5)
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(400)]
+    finnish = "tämä on suomenkielinen teksti jossa kerrotaan vanhasta talosta järven rannalla ja sen asukkaista".split()
+    dutch = "de oude man liep langzaam door het dorp en keek naar de huizen waar zijn vrienden vroeger woonden " * 2
+    rows = [(i, prose(EN if i % 2 else DE, 60, i), "en" if i % 2 else "de") for i in range(400)] + [(1000, dutch, "nl")]
+    models = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert np.isfinite(models.limits).all()
+    texts = [(0, prose(noise, 40, 1)), (1, prose(finnish, 40, 2)), (2, dutch), (3, prose(EN, 40, 3)), (4, prose(DE, 40, 4))]
+    found = {r.doc_id: r for r in language_id.identify(spark.createDataFrame(texts, "doc_id long, text string"), models).collect()}
+    assert [found[i].rejected for i in range(5)] == [True, True, False, False, False]
+    assert [found[i].lang_pred for i in (2, 3, 4)] == ["nl", "en", "de"] and all(0 <= r.score <= 1 for r in found.values())
+
+
 def test_repetition_counts_equal_plain_ones(spark, odd_docs, no_docs):
     extra = spark.createDataFrame([(300, "a b c d e f g h i\na b c d e f g h i\n#$ a\n\n", "x"), (301, "r " * 50, "x")], "doc_id long, text string, lang string")
     docs = odd_docs.select("doc_id", "text", "lang").unionByName(extra)
