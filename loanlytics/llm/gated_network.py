@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 
 HIDDEN = 16
-CLASS_WORDS = 32
+CLASS_WORDS = 128
 WINDOW = 20
 
 Params = dict[str, np.ndarray]
@@ -129,8 +129,11 @@ def _write(p: Params, states: np.ndarray, words: np.ndarray, grads: Params | Non
     return score, back
 
 
-def _back(p: Params, before: np.ndarray, fresh: np.ndarray, kept: list, back: np.ndarray, grads: Params) -> None:
-    """Gradients through the steps of one window; the state it began with counts as given."""
+def _back(p: Params, before: np.ndarray, fresh: np.ndarray, kept: list, back: np.ndarray, grads: Params) -> np.ndarray:
+    """Gradients through the steps of one window; the state it began with counts as given.
+
+    Returns the words read; ``grads["inputs"]`` has a row for each of these only.
+    """
     into = np.empty((*before.shape, 3 * HIDDEN), np.float32)
     grads["state"] = np.zeros_like(p["state"])
     later = np.zeros_like(back[0])
@@ -147,8 +150,8 @@ def _back(p: Params, before: np.ndarray, fresh: np.ndarray, kept: list, back: np
     flat, rows = before.ravel(), into.reshape(-1, 3 * HIDDEN)
     order = np.argsort(flat.astype(np.int16), kind="stable")
     seen, first = np.unique(flat[order], return_index=True)
-    grads["inputs"] = np.zeros_like(p["inputs"])
-    grads["inputs"][seen] = np.add.reduceat(rows[order], first, axis=0)
+    grads["inputs"] = np.add.reduceat(rows[order], first, axis=0)
+    return seen
 
 
 def log_likelihoods(p: Params, lanes: Lanes, n_texts: int) -> np.ndarray:
@@ -174,7 +177,10 @@ def _fresh(lanes: Lanes, window: tuple[slice, slice]) -> np.ndarray:
 
 
 def train(p: Params, lanes: Lanes, rate: float, moments: dict[str, list] | None = None) -> dict[str, list]:
-    """One pass over the texts by truncated backpropagation, updating ``p`` in place (Adam)."""
+    """One pass over the texts by truncated backpropagation, updating ``p`` in place (Adam).
+
+    Inputs of words that a window doesn't read stay as they are.
+    """
     moments = moments if moments is not None else {k: [np.zeros_like(v), np.zeros_like(v), 0] for k, v in p.items()}
     state = np.zeros((lanes.words.shape[1], HIDDEN), np.float32)
     for window in lanes.windows():
@@ -186,14 +192,17 @@ def train(p: Params, lanes: Lanes, rate: float, moments: dict[str, list] | None
         grads: Params = {}
         back = np.zeros((there.size, HIDDEN), np.float32)
         _, back[there] = _write(p, states.reshape(-1, HIDDEN)[there], words.ravel()[there], grads)
-        _back(p, before, fresh, kept, back.reshape(states.shape), grads)
+        seen = _back(p, before, fresh, kept, back.reshape(states.shape), grads)
         scale = np.float32(1 / np.count_nonzero(there))
         for name, grad in grads.items():
-            first, second, n = moments[name]
+            at = seen if name == "inputs" else np.s_[:]
+            first, second, n = moments[name][0][at], moments[name][1][at], moments[name][2]
             grad *= scale
             first += np.float32(0.1) * (grad - first)
             second += np.float32(0.01) * (grad * grad - second)
             moments[name][2] = n = n + 1
             step = rate * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
-            p[name] -= np.float32(step) * first / (np.sqrt(second) + np.float32(1e-8))
+            p[name][at] -= np.float32(step) * first / (np.sqrt(second) + np.float32(1e-8))
+            if name == "inputs":
+                moments[name][0][at], moments[name][1][at] = first, second
     return moments

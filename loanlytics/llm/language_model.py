@@ -20,7 +20,7 @@ from loanlytics.llm.tables import read, written
 from loanlytics.llm.texts import slices, words
 
 #: Words with an output of their own; bounds the network, which every task holds.
-OUTPUTS = 1024
+OUTPUTS = 8192
 #: Most frequent words whose counts every task holds; counts of the others are joined.
 KNOWN_WORDS = 200_000
 WARM_UP_TEXTS = 1000

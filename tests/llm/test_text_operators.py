@@ -83,6 +83,12 @@ def test_scores_beat_word_frequencies(spark, odd_docs, no_docs):
     assert language_model.score_texts(no_docs, F.lit(True)).count() == 0
 
 
+def test_thousands_of_words_have_outputs_of_their_own(spark):
+    texts = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i, i + 40))) for i in range(0, 5000, 20)], "doc_id long, text string")
+    vocabulary = language_model.Vocabulary(language_model.count_tokens(texts))
+    assert vocabulary.outputs == vocabulary.distinct > 5000 and vocabulary.rest == 0
+
+
 def test_search_is_exact_with_ties(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in rng.integers(-2, 3, 6) / 4]) for i in range(90)]
