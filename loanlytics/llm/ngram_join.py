@@ -274,10 +274,17 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE,
                      similarity: int = SIMILARITY) -> DataFrame:
-    """Drop every text but the one with the smallest id of each group; other columns stay."""
-    groups = written(group_texts(docs, id_col, text_col, size, similarity), "groups")
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    """Keep one row of each group, with the smallest id there is in it; other columns stay.
+
+    Rows are told apart by a number of their own, so ids may repeat or be null.
+    """
+    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = group_texts(numbered, "_row", text_col, size, similarity).select("_row", "component_id")
+    members = written(groups.join(numbered.select("_row", F.col(id_col).alias("_id")), "_row"), "groups")
+    first = F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_row"))
+    several = members.groupBy("component_id").agg(F.count("*").alias("n"), first.alias("kept")).where("n > 1")
+    gone = members.join(several.select("component_id", F.col("kept._row").alias("_kept")), "component_id").where("_row != _kept")
+    return numbered.join(gone.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

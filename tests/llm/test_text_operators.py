@@ -182,6 +182,13 @@ def test_near_copies_are_found_at_any_size_and_similarity(spark):
             assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(root.values())
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    a, b, c = (" ".join(f"{k}{i}" for i in range(50)) for k in "abc")
+    rows = [(7, a), (1, a), (1, a), (1, b), (7, c), (None, c), (None, a), (None, "x y z"), (None, "x y z")]
+    kept = ngram_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(1, a), (1, b), (7, c), (None, "x y z")])
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     page = "<p>" + "é" * 600
     pages = spark.createDataFrame([(1, "http://a/ü", page), (2, None, page), (9, "u", page), (3, "u", "small"), (4, "u", "small"), (5, "u", None),
