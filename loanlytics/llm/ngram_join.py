@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlytics.llm.components import components
@@ -103,17 +103,27 @@ def part_keys(grams: np.ndarray, bounds: np.ndarray, similarity: int) -> tuple[n
     return np.concatenate(found)[order], np.searchsorted(whose[order], np.arange(len(n) + 1))
 
 
-def _signed(texts: DataFrame, id_type: str, size: int, similarity: int) -> DataFrame:
-    """Per text: id, n_shingles, a hash of its set, and the keys it shares with similar sets."""
+def _signed(texts: DataFrame, id_type: str, size: int) -> DataFrame:
+    """Per text: id, n_shingles and a hash of its set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", max_rows=MAX_TEXTS):
+            grams, bounds = ngram_sets(part.column("text"), size)
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(bounds)), pa.array(signatures(grams, bounds, size))],
+                                             names=["id", "n_shingles", "sign"])
+
+    return written(texts.mapInArrow(run, f"id {id_type}, n_shingles long, sign long"), "signed")
+
+
+def _keys(texts: DataFrame, size: int, similarity: int) -> DataFrame:
+    """``sign`` and ``key`` for each key that a set shares with similar ones; too many to be written."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
             keys, ends = part_keys(grams, bounds, similarity)
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(bounds)), pa.array(signatures(grams, bounds, size)), lists],
-                                             names=["id", "n_shingles", "sign", "keys"])
+            sign = np.repeat(signatures(grams, bounds, size), np.diff(ends))
+            yield pa.RecordBatch.from_arrays([pa.array(sign), pa.array(keys.view(np.int64))], names=["sign", "key"])
 
-    return written(texts.mapInArrow(run, f"id {id_type}, n_shingles long, sign long, keys array<long>"), "signed")
+    return texts.select("text").mapInArrow(run, "sign long, key long")
 
 
 class Node:
@@ -207,9 +217,9 @@ def join_sets(signs: np.ndarray, grams: pa.ListArray, similarity: int) -> tuple[
 
 def _links(texts: DataFrame, signed: DataFrame, size: int, similarity: int) -> DataFrame:
     """Pairs of signs (a, b) that connect all similar sets."""
-    keys = signed.select("sign", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("sign").alias("least"), F.max("sign").alias("most")).where("least < most")
-    stars = keys.join(shared, "key").where("sign > least").select(F.col("sign").alias("a"), F.col("least").alias("b"))
+    least = F.min("sign").over(Window.partitionBy("key"))
+    stars = (_keys(texts, size, similarity).withColumn("least", least).where("sign > least")
+             .select(F.col("sign").alias("a"), F.col("least").alias("b")).distinct())
     candidates = components(stars).withColumnRenamed("node", "sign")
 
     one = signed.groupBy("sign").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"))
@@ -260,8 +270,8 @@ def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     other texts are grouped each by their own. A null id is never the smallest unless alone.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    signed = _signed(texts, docs.schema[id_col].dataType.simpleString(), size, similarity)
-    full = signed.where("n_shingles > 0").select("id", "n_shingles", "sign", "keys")
+    signed = _signed(texts, docs.schema[id_col].dataType.simpleString(), size)
+    full = signed.where("n_shingles > 0").select("id", "n_shingles", "sign")
     groups = components(_links(texts, full, size, similarity)).withColumnRenamed("node", "sign")
     classed = (full.select("id", "n_shingles", "sign").join(groups, "sign", "left")
                .select("id", "n_shingles", F.coalesce("component", "sign").alias("class")))
