@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlytics.llm.tables import read, written
+from loanlytics.llm.tables import brought_back, read, set_aside, written
 
 #: Draws are counted in so many ranges per leaf before any are sorted.
 DRAW_RANGES = 4096
@@ -65,6 +65,7 @@ def mix(docs: DataFrame, weights: dict[str, str], budget_ratio: float = 1.0, max
     ``copies`` is the number of epochs that hold the text; texts in none are left out. A null
     category is one of its own. Texts without words, null ones too, cost nothing and go with every whole
     epoch of their leaf. Rows that repeat an id are drawn together. A leaf never exceeds its budget.
+    Other columns stay, but those named ``tokens`` and ``copies`` are replaced.
     """
     levels = list(weights)
     tokens = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
@@ -95,10 +96,11 @@ def mix(docs: DataFrame, weights: dict[str, str], budget_ratio: float = 1.0, max
     names = [f"_{i}" for i in range(len(levels))]
     plan = plan.select(*[F.col(c).alias(n) for c, n in zip(levels, names)], "epochs", "end")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(levels, names)])
-    taken = docs.withColumn("tokens", tokens).join(plan, same)
+    used = [id_col, text_col, *levels]
+    taken = set_aside(docs, used).withColumn("tokens", tokens).join(plan, same)
     partly = F.coalesce(F.xxhash64(F.lit(seed), F.col("epochs"), F.col(id_col)) < F.col("end"), F.lit(False))
-    return (taken.withColumn("copies", F.col("epochs") + partly.cast("long")).where("copies > 0")
-            .drop(*names, "epochs", "end"))
+    taken = taken.withColumn("copies", F.col("epochs") + partly.cast("long")).where("copies > 0")
+    return brought_back(taken, docs.columns, used, added=["tokens", "copies"])
 
 
 def with_domain(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlytics.llm.components import components
-from loanlytics.llm.tables import read, written
+from loanlytics.llm.tables import brought_back, read, set_aside, written
 from loanlytics.llm.texts import mix, range_hashes, slices, window_hashes, words
 
 #: Words of an n-gram, unless told otherwise.
@@ -31,6 +31,10 @@ BLOCK = 1_000_000
 PROBE_BYTES = 64 << 20
 #: Size of the bitmap of texts that may have a similar one.
 MAP_BITS = 1 << 24
+#: Texts of which this share of the n-grams, or more, occurs nowhere else are told apart early.
+OWN_SHARE = 0.6
+#: Stands for several sets where a sign is expected.
+SHARED = 0
 #: Bits of an n-gram's hash that give way to the text's number when sets are sorted, and texts sorted at once.
 TEXT_BITS = 12
 MAX_TEXTS = 1 << TEXT_BITS
@@ -114,13 +118,57 @@ def _signed(texts: DataFrame, id_type: str, size: int) -> DataFrame:
     return written(texts.mapInArrow(run, f"id {id_type}, n_shingles long, sign long"), "signed")
 
 
-def _keys(texts: DataFrame, size: int, similarity: int) -> DataFrame:
-    """``sign`` and ``key`` for each key that a set shares with similar ones; too many to be written."""
+def _bitmap(signs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the places of all given signs; others may share them."""
+    bits = (signs.groupBy(F.floor(F.pmod("sign", F.lit(MAP_BITS)) / 32).alias("at"))
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(sign, {MAP_BITS}) % 32))")).alias("bits")).toArrow())
+    wanted = np.zeros(MAP_BITS // 32, dtype=np.int64)
+    wanted[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return wanted
+
+
+def _in_bitmap(wanted: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    at = signs % MAP_BITS
+    return (wanted[at // 32] >> (at % 32)) & 1 == 1
+
+
+def _not_alone(texts: DataFrame, signed: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Signs of the sets that may have a similar one; most texts don't, and need no keys.
+
+    A set with more n-grams of its own than a similar one may lack has none. That shows in a share of
+    all n-grams, drawn by hash, unless few of the set's n-grams are its own.
+    """
+    drawn = np.uint64(min(1.0, (100 - similarity) / (100 * OWN_SHARE)) * (2**64 - 2**12))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", max_rows=MAX_TEXTS):
+            grams, bounds = ngram_sets(part.column("text"), size)
+            sign = np.repeat(signatures(grams, bounds, size), np.diff(bounds))
+            keep = np.flatnonzero(mix(grams) <= drawn)
+            keep = keep[np.argsort(grams[keep])]
+            first = np.flatnonzero(np.diff(grams[keep], prepend=~grams[keep[:1]]))
+            sign = sign[keep]
+            if len(first):  # what several sets of this slice share goes out once
+                low, high = np.minimum.reduceat(sign, first), np.maximum.reduceat(sign, first)
+                sign = np.where(low == high, low, SHARED)
+            yield pa.RecordBatch.from_arrays([pa.array(grams[keep][first].view(np.int64)), pa.array(sign)], names=["gram", "sign"])
+
+    found = texts.select("text").mapInArrow(run, "gram long, sign long").repartition("gram")
+    found = found.groupBy("gram").agg(F.min("sign").alias("sign"), F.max("sign").alias("last"))
+    own = found.where((F.col("sign") == F.col("last")) & (F.col("sign") != SHARED)).groupBy("sign").agg(F.count("*").alias("own"))
+    sets = signed.groupBy("sign").agg(F.max("n_shingles").alias("n"))
+    return sets.join(own, "sign", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - similarity) * F.col("n")).select("sign")
+
+
+def _keys(texts: DataFrame, wanted: np.ndarray, size: int, similarity: int) -> DataFrame:
+    """``sign`` and ``key`` for each key that a wanted set shares with similar ones; too many to be written."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
-            keys, ends = part_keys(grams, bounds, similarity)
-            sign = np.repeat(signatures(grams, bounds, size), np.diff(ends))
+            signs, n = signatures(grams, bounds, size), np.diff(bounds)
+            ours = _in_bitmap(wanted, signs)
+            keys, ends = part_keys(grams[np.repeat(ours, n)], np.concatenate(([0], np.cumsum(n[ours]))), similarity)
+            sign = np.repeat(signs[ours], np.diff(ends))
             yield pa.RecordBatch.from_arrays([pa.array(sign), pa.array(keys.view(np.int64))], names=["sign", "key"])
 
     return texts.select("text").mapInArrow(run, "sign long, key long")
@@ -218,46 +266,49 @@ def join_sets(signs: np.ndarray, grams: pa.ListArray, similarity: int) -> tuple[
 def _links(texts: DataFrame, signed: DataFrame, size: int, similarity: int) -> DataFrame:
     """Pairs of signs (a, b) that connect all similar sets."""
     least = F.min("sign").over(Window.partitionBy("key"))
-    stars = (_keys(texts, size, similarity).withColumn("least", least).where("sign > least")
+    wanted = _bitmap(_not_alone(texts, signed, size, similarity))
+    stars = (_keys(texts, wanted, size, similarity).withColumn("least", least).where("sign > least")
              .select(F.col("sign").alias("a"), F.col("least").alias("b")).distinct())
     candidates = components(stars).withColumnRenamed("node", "sign")
 
     one = signed.groupBy("sign").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"))
     chosen = written(candidates.join(one, "sign"), "candidates")
-    # a group too large for one task is cut into blocks, and each pair of blocks is joined
-    blocks = (chosen.groupBy("component").agg(F.sum("n").alias("held"))
-              .select("component", F.when(F.col("held") <= BLOCK, 1).otherwise(F.ceil(2 * F.col("held") / BLOCK)).cast("int").alias("blocks")))
+
+    def large(sets: DataFrame, *keys: str) -> DataFrame:
+        return sets.groupBy(*keys).agg(F.sum("n").alias("held")).where(F.col("held") > BLOCK)
+
+    # a group too large for one task is cut by size first: similar sets lie in the same band or the next
+    band = F.floor(F.log("n") / F.log(F.lit(100 / (similarity - 1)))).cast("int")
+    bands = F.when(F.col("held").isNull(), F.array(F.lit(-2))).otherwise(F.array(band, band - 1))
+    chosen = chosen.join(large(chosen, "component"), "component", "left").withColumn("band", F.explode(bands)).drop("held")
+    # what is still too large is cut into blocks, and each pair of blocks is joined
+    chosen = chosen.join(large(chosen, "component", "band"), ["component", "band"], "left").withColumn(
+        "blocks", F.coalesce(F.ceil(2 * F.col("held") / BLOCK), F.lit(1)).cast("int"))
     mine = F.pmod(F.xxhash64("sign"), F.col("blocks")).cast("int")
-    chosen = chosen.join(blocks, "component").select(F.col("id").alias("_id"), "sign", "component", "blocks", mine.alias("mine"))
+    chosen = written(chosen.select(F.col("id").alias("_id"), "sign", "component", "band", "blocks", mine.alias("mine")), "placed")
 
-    # a bitmap of fixed size spares most other texts the way to the join
-    place = F.pmod("sign", F.lit(MAP_BITS))
-    bits = (chosen.groupBy(F.floor(place / 32).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(sign, {MAP_BITS}) % 32))")).alias("bits"))
-            .toArrow())
-    wanted = np.zeros(MAP_BITS // 32, dtype=np.int64)
-    wanted[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    wanted = _bitmap(chosen)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", max_rows=MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
             sign = signatures(grams, bounds, size)
-            at = sign % MAP_BITS
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sign), lists], names=["id", "sign", "grams"]).filter(
-                pa.array((wanted[at // 32] >> (at % 32)) & 1 == 1))
+                pa.array(_in_bitmap(wanted, sign)))
 
     kind = texts.schema["id"].dataType.simpleString()
     found = texts.mapInArrow(sets, f"id {kind}, sign long, grams array<long>")
     found = found.join(chosen, "sign").where(F.col("id").eqNullSafe(F.col("_id")))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = found.withColumn("other", other).select(
-        "sign", "grams", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+        "sign", "grams", "component", "band", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
 
     def join(table: pa.Table) -> pa.Table:
         a, b = join_sets(table["sign"].to_numpy(), table["grams"].combine_chunks(), similarity)
         return pa.table({"a": a, "b": b})
 
-    return placed.groupBy("component", "low", "high").applyInArrow(join, "a long, b long")
+    return placed.groupBy("component", "band", "low", "high").applyInArrow(join, "a long, b long")
 
 
 def group_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SIZE,
@@ -288,13 +339,14 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Rows are told apart by a number of their own, so ids may repeat or be null.
     """
-    numbered = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    used = [id_col, text_col]
+    numbered = written(set_aside(docs, used).withColumn("_row", F.monotonically_increasing_id()), "numbered")
     groups = group_texts(numbered, "_row", text_col, size, similarity).select("_row", "component_id")
     members = written(groups.join(numbered.select("_row", F.col(id_col).alias("_id")), "_row"), "groups")
     first = F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_row"))
     several = members.groupBy("component_id").agg(F.count("*").alias("n"), first.alias("kept")).where("n > 1")
     gone = members.join(several.select("component_id", F.col("kept._row").alias("_kept")), "component_id").where("_row != _kept")
-    return numbered.join(gone.select("_row"), "_row", "left_anti").select(docs.columns)
+    return brought_back(numbered.join(gone.select("_row"), "_row", "left_anti"), docs.columns, used)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlytics.llm.tables import read, written
+from loanlytics.llm.tables import brought_back, read, set_aside, written
 
 SCOPE = 200
 MIN_ASSIGNED = 12
@@ -29,7 +29,7 @@ STRONG = {
 }
 WEAK = {
     "user": r"""(?i:username|user|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
-    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "token": r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}",
     "endpoint": r"""(?<![A-Za-z0-9+.-])[A-Za-z][A-Za-z0-9+.-]{1,15}://[^\x20\x09-\x0D"'<>]+""",
 }
@@ -125,6 +125,8 @@ def mask(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
     Texts without any part pass by; only the others meet their spans in a join.
     """
+    columns, used = docs.columns, [id_col, text_col]
+    docs = set_aside(docs, used)
     suspect = F.coalesce(F.col(text_col).rlike("|".join(KINDS.values())), F.lit(False))
     spans = (scan(docs, id_col, text_col).where(F.size("spans") > 0)
              .groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
@@ -142,7 +144,7 @@ def mask(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     found = docs.where(suspect).withColumn("_hash_of_text", F.xxhash64(text))
     same = F.col("_hash_of_text").eqNullSafe(F.col("_hash")) & F.col(id_col).eqNullSafe(F.col("_id"))
     found = found.join(spans, same, "left").withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(masked))
-    return docs.where(~suspect).unionByName(found.select(docs.columns))
+    return brought_back(docs.where(~suspect).unionByName(found.select(docs.columns)), columns, used)
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

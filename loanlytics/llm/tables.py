@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlytics.session import run_folder, table_path
 
@@ -22,3 +24,18 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
+
+
+OTHERS = "_others"
+
+
+def set_aside(docs: DataFrame, used: Sequence[str]) -> DataFrame:
+    """Leave only the ``used`` columns and put all others into one, where their names can't clash."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(c for c in docs.columns if c not in used)]
+    return docs.select(*used, F.struct(F.lit(True).alias("c"), *others).alias(OTHERS))
+
+
+def brought_back(found: DataFrame, columns: Sequence[str], used: Sequence[str], added: Sequence[str] = ()) -> DataFrame:
+    """The ``columns`` that were there before ``set_aside``, in their order, then those ``added``."""
+    others = {c: F.col(OTHERS).getField(f"c{i}") for i, c in enumerate(c for c in columns if c not in used)}
+    return found.select(*[others.get(c, F.col(f"`{c}`")).alias(c) for c in columns if c not in added], *added)
