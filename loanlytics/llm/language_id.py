@@ -34,6 +34,8 @@ MIN_REJECTED = 50
 ALPHABET = 2000
 #: Words whose n-grams are counted at once when models are fitted.
 WORDS_AT_ONCE = 20_000
+#: Text scored at once; its n-grams take about a hundred times as much memory.
+SCORED_BYTES = 1 << 20
 UNKNOWN = "und"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -241,7 +243,7 @@ def identify(docs: DataFrame, models: Models, id_col: str | None = "doc_id", tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*models.languages, UNKNOWN])
-        for part in slices(batches, text_col):
+        for part in slices(batches, text_col, SCORED_BYTES):
             entropy, chars = models.entropies(part.column(text_col))
             entropy[models.few & (entropy > models.limits)] = np.inf
             best = np.argmin(entropy, axis=1)
