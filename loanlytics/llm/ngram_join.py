@@ -33,6 +33,8 @@ PROBE_BYTES = 64 << 20
 MAP_BITS = 1 << 24
 #: Texts of which this share of the n-grams, or more, occurs nowhere else are told apart early.
 OWN_SHARE = 0.6
+#: Text whose n-grams are in memory at once.
+SLICE_BYTES = 1 << 20
 #: Stands for several sets where a sign is expected.
 SHARED = 0
 #: Bits of an n-gram's hash that give way to the text's number when sets are sorted, and texts sorted at once.
@@ -110,7 +112,7 @@ def part_keys(grams: np.ndarray, bounds: np.ndarray, similarity: int) -> tuple[n
 def _signed(texts: DataFrame, id_type: str, size: int) -> DataFrame:
     """Per text: id, n_shingles and a hash of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", max_rows=MAX_TEXTS):
+        for part in slices(batches, "text", SLICE_BYTES, MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(bounds)), pa.array(signatures(grams, bounds, size))],
                                              names=["id", "n_shingles", "sign"])
@@ -141,7 +143,7 @@ def _not_alone(texts: DataFrame, signed: DataFrame, size: int, similarity: int)
     drawn = np.uint64(min(1.0, (100 - similarity) / (100 * OWN_SHARE)) * (2**64 - 2**12))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", max_rows=MAX_TEXTS):
+        for part in slices(batches, "text", SLICE_BYTES, MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
             sign = np.repeat(signatures(grams, bounds, size), np.diff(bounds))
             keep = np.flatnonzero(mix(grams) <= drawn)
@@ -163,7 +165,7 @@ def _not_alone(texts: DataFrame, signed: DataFrame, size: int, similarity: int)
 def _keys(texts: DataFrame, wanted: np.ndarray, size: int, similarity: int) -> DataFrame:
     """``sign`` and ``key`` for each key that a wanted set shares with similar ones; too many to be written."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", max_rows=MAX_TEXTS):
+        for part in slices(batches, "text", SLICE_BYTES, MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
             signs, n = signatures(grams, bounds, size), np.diff(bounds)
             ours = _in_bitmap(wanted, signs)
@@ -290,7 +292,7 @@ def _links(texts: DataFrame, signed: DataFrame, size: int, similarity: int) -> D
     wanted = _bitmap(chosen)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", max_rows=MAX_TEXTS):
+        for part in slices(batches, "text", SLICE_BYTES, MAX_TEXTS):
             grams, bounds = ngram_sets(part.column("text"), size)
             sign = signatures(grams, bounds, size)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(grams.view(np.int64)))
