@@ -3,7 +3,7 @@
 A body is valid when, after trimming surrounding white space, it is one JSON object with a member
 named exactly ``applicant_id`` whose value is an integer, a number with zero fraction, or an
 optionally signed string of decimal digits, within the signed 64-bit range. Parsing uses Spark's
-strict variant parser, so truncated text, trailing garbage and duplicate keys are rejected.
+strict variant parser, so truncated text and trailing garbage are rejected.
 
 The parse runs in stages (document, member, member type and text, id), each a projection of the
 previous one. Catalyst does not inline a costly expression into several uses, so every body is
@@ -12,14 +12,21 @@ parsed once per row even though the id, the status and the rejection reason all
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Reasons a body is rejected, in the order they are tested.
 REJECT_REASONS = ("null_body", "not_json", "not_object", "missing_id", "bad_id")
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_STAGE = ["_doc", "_member", "_doc_kind", "_kind", "_text"]
+_STAGE = ["_parsed", "_doc", "_member", "_doc_kind", "_kind", "_text"]
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Members other than the id are ignored, repeated ones too; of a repeated id the last counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def _col(c: str | Column) -> Column:
@@ -28,30 +35,34 @@ def _col(c: str | Column) -> Column:
 
 def _integral_id(kind: Column, text: Column) -> Column:
     """The id as bigint from the member's type and text; NULL unless it is an exact integer."""
-    number = text.try_cast("decimal(38,9)")
+    real = text.try_cast("double")
     integral = (
         F.when(kind.isin(*_INTEGER_TYPES), text)
-        .when((kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")) & (number == F.floor(number)),
-              F.floor(number).cast("string"))
+        .when(kind.startswith("DECIMAL") & text.rlike(r"^-?[0-9]+(\.0*)?\z"), F.substring_index(text, ".", 1))
+        .when(kind.isin("DOUBLE", "FLOAT") & (real == F.floor(real)), real.try_cast("decimal(38,0)").cast("string"))
         .when((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+\z"), text)
     )
     return integral.try_cast("bigint")
 
 
-def _document(body: Column) -> Column:
-    """The body as one JSON value, NULL if it isn't exactly one.
+def _parsed(body: Column, mark: str) -> Column:
+    """An array of the body's value and ``mark``, if the body is exactly one JSON value.
 
-    The parser stops after the first value, so the body is parsed inside an array, which shows a
-    second value, and inside an object, which shows text after the value.
+    The parser stops after the first value, so a second value or text after the first one shows in
+    the place where the mark should be.
     """
-    in_list = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
-    single = F.try_variant_get(in_list, "$[1]", "variant").isNull() & F.try_variant_get(in_list, "$[0]", "variant").isNotNull()
-    return F.when(single, F.try_variant_get(in_object, "$.d", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{mark}"]')))
+
+
+def _document(parsed: Column, mark: str) -> Column:
+    single = F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(F.lit(mark)) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(single, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def _with_parse(df: DataFrame, body: str) -> DataFrame:
-    staged = df.withColumn("_doc", _document(F.col(body)))
+    allow_repeated_members(df.sparkSession)
+    mark = uuid.uuid4().hex
+    staged = df.withColumn("_parsed", _parsed(F.col(body), mark)).withColumn("_doc", _document(F.col("_parsed"), mark))
     staged = staged.withColumns({
         "_member": F.try_variant_get("_doc", "$.applicant_id", "variant"),
         "_doc_kind": F.schema_of_variant("_doc"),
@@ -89,9 +100,11 @@ def parse_requests(requests: DataFrame, body: str = "body", reason: bool = False
 def applicant_id_from_body(body: str | Column) -> Column:
     """The requested applicant id as one column expression, NULL for an invalid body.
 
-    Prefer ``parse_requests`` on a DataFrame: it parses each body once for id and status.
+    Prefer ``parse_requests`` on a DataFrame: it parses each body once for id and status, and accepts
+    bodies with repeated members (see ``allow_repeated_members``).
     """
-    doc = _document(_col(body))
+    mark = uuid.uuid4().hex
+    doc = _document(_parsed(_col(body), mark), mark)
     member = F.try_variant_get(doc, "$.applicant_id", "variant")
     return _integral_id(F.schema_of_variant(member), F.try_variant_get(member, "$", "string"))
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -266,31 +267,34 @@ def column_drift(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
     Reference above 1000 values: Wasserstein (more than 5 distinct) or Jensen-Shannon. Otherwise
     KS (more than 5 distinct), chi-square (3 to 5) or the z-test (at most 2), scored by p-value.
-    Every test is computed for every column from ``counts`` and the chosen one is kept; pass a
-    materialized count table (see ``materialize``), since it is read once per test.
+    Each test runs on the columns that chose it, and its verdict stands. Pass a materialized count
+    table (see ``materialize``), since it is read once per test.
     """
     keys = [*groups, "column"]
-    totals = side_totals(counts, groups).select(*keys, "tot_ref", "distinct_values")
-    gaps = _cdf_gaps(counts, groups)
-    w = wasserstein(counts, groups, gaps).select(*keys, F.col("score").alias("_w"))
-    js = jensen_shannon(counts, groups).select(*keys, F.col("js").alias("_js"))
-    ks = kolmogorov_smirnov(counts, groups, gaps).select(*keys, F.col("p_value").alias("_ks"))
-    chi = chi_square(counts, groups).select(*keys, F.col("p_value").alias("_chi"))
-    z = proportion_z(counts, groups).select(*keys, F.col("p_value").alias("_z"))
-    t = totals.join(w, keys).join(js, keys).join(ks, keys).join(chi, keys).join(z, keys)
     big = F.col("tot_ref") > SMALL_REFERENCE
     many = F.col("distinct_values") > FEW_VALUES
-    method = (F.when(big & many, F.lit("wasserstein")).when(big, F.lit("jensen_shannon"))
+    chosen = (F.when(big & many, F.lit("wasserstein")).when(big, F.lit("jensen_shannon"))
               .when(many, F.lit("ks")).when(F.col("distinct_values") >= 3, F.lit("chi_square"))
               .otherwise(F.lit("z")))
-    score = (F.when(method == "wasserstein", F.col("_w")).when(method == "jensen_shannon", F.col("_js"))
-             .when(method == "ks", F.col("_ks")).when(method == "chi_square", F.col("_chi"))
-             .otherwise(F.col("_z")))
-    threshold = F.when(method.isin("wasserstein", "jensen_shannon"), F.lit(0.1)).otherwise(F.lit(P_THRESHOLD))
-    drifted = (F.when(method.isin("wasserstein", "jensen_shannon"), score >= threshold)
-               .when(method == "ks", score <= threshold).otherwise(score < threshold))
-    return t.select(*keys, method.alias("method"), score.alias("score"), threshold.alias("threshold"),
-                    F.coalesce(drifted, F.lit(False)).alias("drifted"))
+    # one row per (groups, column)
+    methods = side_totals(counts, groups).select(*keys, chosen.alias("method"))
+    parts = []
+    for method, (test, score, threshold) in COLUMN_TESTS.items():
+        own = counts.join(F.broadcast(methods.where(F.col("method") == method)), keys).drop("method")
+        parts.append(test(own, groups).select(
+            *keys, F.lit(method).alias("method"), F.col(score).alias("score"), F.lit(threshold).alias("threshold"),
+            F.coalesce("drifted", F.lit(False)).alias("drifted")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Each method's test, what it is judged by and the limit of that.
+COLUMN_TESTS = {
+    "wasserstein": (wasserstein, "score", WASSERSTEIN_THRESHOLD),
+    "jensen_shannon": (jensen_shannon, "js", JS_THRESHOLD),
+    "ks": (kolmogorov_smirnov, "p_value", P_THRESHOLD),
+    "chi_square": (chi_square, "p_value", P_THRESHOLD),
+    "z": (proportion_z, "p_value", P_THRESHOLD),
+}
 
 
 def dataset_drift(report: DataFrame, groups: Sequence[str] = (), columns: int | None = None,

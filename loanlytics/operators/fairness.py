@@ -5,9 +5,10 @@ same selection rate and the size-weighted accuracy is as high as possible (the p
 Hardt, Price and Srebro, with demographic parity as the constraint).
 
 Each group's (selection rate, accuracy) curve has one point per distinct score. Points come from a
-distributed running count over the group's scores. The upper convex hull is taken in two levels:
-first per (group, score bucket), then over the surviving vertices of the group, so no task holds a
-whole group's curve. Only the final grid search, with 1001 rows per group, runs on small data.
+distributed running count over the group's scores. The upper convex hull is taken in rounds: first
+over ranges of a fixed number of selected rows, then over a fixed number of neighbouring hulls at a
+time, until each group has one. What a task holds doesn't grow with the table; a hull over n rows has
+far fewer than n points.
 """
 
 from __future__ import annotations
@@ -64,14 +65,20 @@ def bias_flag_expr(dp: str = "demographic_parity_difference", eo: str = "equaliz
 
 # -- parity thresholds ---------------------------------------------------------------------------
 
+HULL_SCHEMA = T.StructType([
+    T.StructField("grp", T.StringType()),
+    T.StructField("chunk", T.LongType()),
+    T.StructField("x", T.LongType()),
+    T.StructField("y", T.LongType()),
+    T.StructField("t", T.DoubleType()),
+    T.StructField("n", T.LongType()),
+])
+
+
 def _upper_hull(pdf: pd.DataFrame) -> pd.DataFrame:
     """Vertices of the upper convex hull of integer points (x, y), x ascending; ties keep max y."""
-    if pdf.empty:
-        return pdf[["grp", "x", "y", "t"]]
     pdf = pdf.sort_values(["x", "y"], ascending=[True, False]).drop_duplicates("x", keep="first")
-    xs = [int(v) for v in pdf["x"]]
-    ys = [int(v) for v in pdf["y"]]
-    ts = [float(v) for v in pdf["t"]]
+    xs, ys = pdf["x"].tolist(), pdf["y"].tolist()
     keep: list[int] = []
     for i in range(len(xs)):
         while len(keep) >= 2:
@@ -82,8 +89,7 @@ def _upper_hull(pdf: pd.DataFrame) -> pd.DataFrame:
             else:
                 break
         keep.append(i)
-    out = pdf.iloc[keep][["grp", "x", "y", "t"]]
-    return out.reset_index(drop=True)
+    return pdf.iloc[keep][HULL_SCHEMA.names]
 
 
 GRID_SCHEMA = T.StructType([
@@ -97,33 +103,26 @@ GRID_SCHEMA = T.StructType([
     T.StructField("p1", T.DoubleType()),
 ])
 
+# A selection rate this near to a vertex of the hull lies on it.
+ON_VERTEX = 1e-9
+
 
 def _grid_values(grid: int):
-    def evaluate(pdf: pd.DataFrame) -> pd.DataFrame:
-        hull = _upper_hull(pdf)
-        n = int(pdf["n"].iloc[0])
-        xs = hull["x"].to_numpy(dtype=np.float64) / n
-        ys = hull["y"].to_numpy(dtype=np.float64) / n
+    def evaluate(hull: pd.DataFrame) -> pd.DataFrame:
+        hull = hull.sort_values("x")
+        n = int(hull["n"].iloc[0])
+        xs, ys = (hull[c].to_numpy(dtype=np.float64) / n for c in ("x", "y"))
         ts = hull["t"].to_numpy(dtype=np.float64)
         ks = np.arange(grid + 1)
-        grid_x = ks / grid
-        hi = np.clip(np.searchsorted(xs, grid_x, side="left"), 0, len(xs) - 1)
-        on_vertex = np.isclose(xs[hi], grid_x, rtol=0, atol=1e-12)
+        rate = ks / grid
+        hi = np.clip(np.searchsorted(xs, rate - ON_VERTEX), 0, len(xs) - 1)
+        on_vertex = np.abs(xs[hi] - rate) <= ON_VERTEX
         lo = np.where(on_vertex, hi, np.maximum(hi - 1, 0))
-        span = xs[hi] - xs[lo]
-        p0 = np.where(on_vertex | (span <= 0), 1.0, (xs[hi] - grid_x) / np.where(span > 0, span, 1.0))
-        p1 = 1.0 - p0
-        value = p0 * ys[lo] + p1 * ys[hi]
+        span = np.where(on_vertex, 1.0, xs[hi] - xs[lo])
+        p0 = np.where(on_vertex, 1.0, (xs[hi] - rate) / span)
         return pd.DataFrame({
-            "grp": pdf["grp"].iloc[0],
-            "k": ks.astype(np.int64),
-            "n": np.int64(n),
-            "value": value,
-            "threshold_0": ts[lo],
-            "p0": p0,
-            "threshold_1": np.where(on_vertex, ts[lo], ts[hi]),
-            "p1": np.where(on_vertex, 0.0, p1),
-        })
+            "grp": hull["grp"].iloc[0], "k": ks, "n": n, "value": p0 * ys[lo] + (1 - p0) * ys[hi],
+            "threshold_0": ts[lo], "p0": p0, "threshold_1": ts[hi], "p1": 1 - p0})
     return evaluate
 
 
@@ -147,55 +146,48 @@ def curve_points(df: DataFrame, group: str, label: str, score: str) -> DataFrame
     return points.unionByName(origin)
 
 
+def convex_hulls(points: DataFrame, chunk_rows: int, fan_in: int) -> DataFrame:
+    """The upper convex hull of each group's curve, merged in rounds.
+
+    The first round takes ranges of ``chunk_rows`` selected rows, each later one ``fan_in`` hulls.
+    """
+    largest = points.agg(F.max("n")).first()[0] or 0
+    hulls = points.withColumn("chunk", F.floor(F.col("x") / F.lit(chunk_rows)))
+    chunks = largest // chunk_rows + 1
+    while True:
+        hulls = hulls.groupBy("grp", "chunk").applyInPandas(_upper_hull, HULL_SCHEMA)
+        if chunks == 1:
+            return hulls
+        hulls = hulls.withColumn("chunk", F.floor(F.col("chunk") / F.lit(fan_in)))
+        chunks = -(-chunks // fan_in)
+
+
 def fit_parity_thresholds(df: DataFrame, group: str, label: str, score: str, grid: int = 1000,
-                          hull_buckets: int = 256, min_chunk_rows: int = 100_000) -> DataFrame:
+                          chunk_rows: int = 200_000, fan_in: int = 32) -> DataFrame:
     """Per group: selection_rate, threshold_0, p0, threshold_1, p1 (see module docstring).
 
-    Fails when a group has only one label value.
+    Fails when a group has only one label value. The curves are read twice, so ``df`` should be cheap
+    to read.
     """
     points = curve_points(df, group, label, score)
     guard = F.when((F.col("pos") == 0) | (F.col("pos") == F.col("n")),
                    F.raise_error(F.concat(F.lit("group has a single label value: "), F.col("grp"))))
     points = points.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_guard")
-
-    # level 1: hull of each x-range chunk of a group's curve; level 2: hull of the survivors
-    # a chunk spans at least min_chunk_rows selected rows, and a group has at most hull_buckets
-    width = F.greatest(F.lit(float(min_chunk_rows)), F.col("n") / F.lit(float(hull_buckets)))
-    chunk = F.floor(F.col("x") / width)
-    local = (points.withColumn("b", chunk)
-             .groupBy("grp", "b").applyInPandas(_upper_hull_with_n, LOCAL_SCHEMA))
-    curves = local.groupBy("grp").applyInPandas(_grid_values(grid), GRID_SCHEMA)
-
-    objective = curves.groupBy("k").agg(
-        F.round(F.sum(F.col("value") * F.col("n")) / F.sum("n"), 9).alias("objective"))
-    best = objective.orderBy(F.col("objective").desc(), F.col("k").asc()).limit(1).select("k")
-    rules = curves.join(F.broadcast(best), "k")
-    return rules.select(
-        F.col("grp").alias(group),
-        (F.col("k") / F.lit(float(grid))).alias("selection_rate"),
-        "threshold_0", "p0", "threshold_1", "p1",
-    )
-
-
-LOCAL_SCHEMA = T.StructType([
-    T.StructField("grp", T.StringType()),
-    T.StructField("x", T.LongType()),
-    T.StructField("y", T.LongType()),
-    T.StructField("t", T.DoubleType()),
-    T.StructField("n", T.LongType()),
-])
-
-
-def _upper_hull_with_n(pdf: pd.DataFrame) -> pd.DataFrame:
-    hull = _upper_hull(pdf)
-    hull["n"] = np.int64(pdf["n"].iloc[0]) if len(pdf) else pd.Series(dtype="int64")
-    return hull[["grp", "x", "y", "t", "n"]]
+    curves = convex_hulls(points, chunk_rows, fan_in).groupBy("grp").applyInPandas(_grid_values(grid), GRID_SCHEMA)
+    # a rate's rules of all groups travel with its objective: one row per group
+    rates = curves.groupBy("k").agg(
+        F.round(F.sum(F.col("value") * F.col("n")) / F.sum("n"), 9).alias("objective"),
+        F.collect_list(F.struct("grp", "threshold_0", "p0", "threshold_1", "p1")).alias("rules"))
+    best = rates.orderBy(F.desc("objective"), "k").limit(1)
+    return best.select((F.col("k") / F.lit(float(grid))).alias("selection_rate"), F.inline("rules")).select(
+        F.col("grp").alias(group), "selection_rate", "threshold_0", "p0", "threshold_1", "p1")
 
 
 def apply_parity_thresholds(df: DataFrame, rules: DataFrame, group: str, score: str, key: str,
-                            seed: str = "parity:42", out: str = "mitigated") -> DataFrame:
+                            seed: str = "parity:42", out: str = "mitigated", margin: float = 0.0) -> DataFrame:
     """Randomized decision: ``u(seed, key) < p0*[score > t0] + p1*[score > t1]``.
 
+    A score exceeds a threshold when it is more than ``margin`` above it.
     Rules hold one row per group and are broadcast; a row whose group has no rule fails the job.
     """
     r = rules.select(group, F.col("threshold_0").alias("_t0"), F.col("p0").alias("_p0"),
@@ -203,8 +195,8 @@ def apply_parity_thresholds(df: DataFrame, rules: DataFrame, group: str, score:
                      F.lit(True).alias("_has_rule"))
     joined = df.join(F.broadcast(r), group, "left")
     s = F.col(score)
-    chance = (F.col("_p0") * F.when(s > F.col("_t0"), 1.0).otherwise(0.0)
-              + F.col("_p1") * F.when(s > F.col("_t1"), 1.0).otherwise(0.0))
+    chance = (F.col("_p0") * F.when(s > F.col("_t0") + margin, 1.0).otherwise(0.0)
+              + F.col("_p1") * F.when(s > F.col("_t1") + margin, 1.0).otherwise(0.0))
     decision = F.when(F.col("_has_rule").isNull(),
                       F.raise_error(F.concat(F.lit("no parity rule for group: "),
                                              F.coalesce(F.col(group).cast("string"), F.lit("NULL"))))

@@ -27,8 +27,7 @@ REGISTRY_TABLES = {
     "model_aliases": ALIAS_SCHEMA,
 }
 
-# Most periods a decision can be matched against in one broadcast range join.
-MAX_BROADCAST_PERIODS = 100_000
+_PERIOD = ("valid_from", "version", "valid_to")
 
 
 def copy_registry(spark: SparkSession, data_dir: str, root: str) -> str:
@@ -151,25 +150,47 @@ def resolve_aliases(aliases: DataFrame, versions: DataFrame) -> DataFrame:
         "model_name", "alias", "version", "set_at", "run_id")
 
 
-def resolve_version(spark: SparkSession, root: str, alias: str = CHAMPION,
-                    model_name: str = MODEL_NAME) -> int | None:
+def latest_version(aliases: DataFrame, alias: str = CHAMPION, model_name: str = MODEL_NAME) -> int | None:
     """The version an alias points to now (one small aggregation over the alias log)."""
-    aliases = read_registry(spark, root, "model_aliases").where(
-        (F.col("model_name") == model_name) & (F.col("alias") == alias))
-    row = aliases.agg(F.max_by("version", F.struct("set_at", "version")).alias("v")).first()
+    moves = aliases.where((F.col("model_name") == model_name) & (F.col("alias") == alias))
+    row = moves.agg(F.max_by("version", F.struct("set_at", "version")).alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 
 
+def resolve_version(spark: SparkSession, root: str, alias: str = CHAMPION,
+                    model_name: str = MODEL_NAME) -> int | None:
+    return latest_version(read_registry(spark, root, "model_aliases"), alias, model_name)
+
+
 def model_path(root: str, model_name: str, version: int) -> str:
     return posixpath.join(root, "models", model_name, str(int(version)))
 
 
-def has_models(spark: SparkSession, root: str) -> bool:
-    """Whether a pipeline has been saved in the registry; storage errors are raised, not taken for no."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "models"))
+def run_model_path(root: str, run_id: str) -> str:
+    """Where a run's own model is saved, whether or not it becomes a version."""
+    return posixpath.join(root, "runs", run_id, "model")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a folder; storage errors are raised, not taken for no."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+def start_registry(spark: SparkSession, data_dir: str, root: str) -> str:
+    """The registry at ``root``, started from the registry tables in ``data_dir`` if there is none."""
+    *_, last = REGISTRY_TABLES
+    if not exists(spark, posixpath.join(root, last, "_SUCCESS")):
+        copy_registry(spark, data_dir, root)
+    return root
+
+
+def has_champion(spark: SparkSession, root: str, model_name: str = MODEL_NAME) -> bool:
+    """Whether the champion alias names a version whose pipeline has been saved whole."""
+    version = resolve_version(spark, root, CHAMPION, model_name)
+    return version is not None and exists(spark, posixpath.join(model_path(root, model_name, version), "metadata"))
+
+
 def champion_timeline(aliases: DataFrame, model_name: str = MODEL_NAME,
                       alias: str = CHAMPION) -> DataFrame:
     """Periods ``[valid_from, valid_to)`` during which each version held the alias."""
@@ -179,18 +200,25 @@ def champion_timeline(aliases: DataFrame, model_name: str = MODEL_NAME,
                         F.lead("set_at").over(w).alias("valid_to"), "version")
 
 
-def assign_periods(events: DataFrame, time_col: str, periods: DataFrame) -> DataFrame:
+def assign_periods(events: DataFrame, time_col: str, periods: DataFrame, how: str = "inner") -> DataFrame:
     """Attach to each event the period with ``valid_from <= time < valid_to`` (open last end).
 
-    Periods come from an alias log, so there are few of them; their count is checked before they
-    are broadcast into a range join.
+    The periods of an alias follow each other without gaps, so an event's period is the last one that
+    starts by then. They travel as one sorted array, which each event searches by halves; events may
+    be a stream. With ``how`` "left", events before the first period stay, with NULLs.
     """
-    n = periods.count()
-    if n > MAX_BROADCAST_PERIODS:
-        raise ValueError(f"{n} periods exceed the broadcast bound of {MAX_BROADCAST_PERIODS}")
-    t = F.col(time_col)
-    cond = (t >= F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
-    return events.join(F.broadcast(periods), cond, "inner")
+    ordered = periods.agg(F.array_sort(F.collect_list(F.struct(*_PERIOD))).alias("_periods"))
+    steps = F.lit([1 << power for power in range(30, -1, -1)])
+
+    def descend(at: Column, step: Column) -> Column:
+        ahead = at + step
+        return F.when((ahead <= F.size("_periods")) & (F.get("_periods", ahead - 1)["valid_from"] <= F.col(time_col)), ahead).otherwise(at)
+
+    found = events.join(F.broadcast(ordered), how="cross").withColumn("_at", F.aggregate(steps, F.lit(0), descend))
+    if how == "inner":
+        found = found.where("_at > 0")
+    period = F.when(F.col("_at") > 0, F.get("_periods", F.col("_at") - 1))
+    return found.withColumn("_period", period).select(*events.columns, *[F.col(f"_period.{c}").alias(c) for c in _PERIOD])
 
 
 def version_lineage(versions: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """Score rows by models exported as rules, one per leaf of their trees.
 
 A rule fires when all its conditions hold and then adds its value to the log-odds of approval. The
-rules of a model go to every task, as a saved model does: their number follows the models' trees,
-not the rows. Rows are scored in Arrow batches, one vector operation per condition.
+bounds of a feature cut its range into intervals, and a bit mask per interval tells which rules are
+still possible there. A row's rules are those left by the masks of all its features, so its cost
+follows the number of features, not that of conditions. The rules of a model go to every task, as a
+saved model does: their number follows the models' trees, not the rows.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,14 @@ from ..schema import BUCKET_LABELS, MODEL_FEATURES, MODEL_NAME
 Rule = tuple[float, list[tuple[str, float | None, float | None]]]
 
 
-def rules_by_version(rules: DataFrame, model_name: str = MODEL_NAME) -> dict[int, list[Rule]]:
+def rules_by_version(rules: DataFrame, model_name: str = MODEL_NAME,
+                     versions: Sequence[int] | None = None) -> dict[int, list[Rule]]:
+    """The rules of the given versions, by default of all."""
+    rows = rules.where(F.col("model_name") == model_name)
+    if versions is not None:
+        rows = rows.where(F.col("version").isin([int(v) for v in versions]))
     found: dict[int, list[Rule]] = defaultdict(list)
-    for row in rules.where(F.col("model_name") == model_name).select("version", "conditions", "value").collect():
+    for row in rows.select("version", "conditions", "value").collect():
         found[row.version].append((row.value, [(c.feature, c.above, c.at_most) for c in row.conditions]))
     return dict(found)
 
@@ -38,40 +45,88 @@ def _numbers(column: pa.Array) -> np.ndarray:
     return np.where(np.isnan(x), np.inf, x)
 
 
-def _log_odds(features: dict[str, np.ndarray], rules: list[Rule], n_rows: int) -> np.ndarray:
-    total = np.zeros(n_rows)
-    for value, conditions in rules:
-        fired = np.ones(n_rows, dtype=bool)
-        for feature, above, at_most in conditions:
-            if above is not None:
-                fired &= features[feature] > above
-            if at_most is not None:
-                fired &= features[feature] <= at_most
-        total[fired] += value
-    return total
+class RuleMasks:
+    """One model's rules, eight to a byte: the possible ones per interval of each feature, and their sums."""
+
+    def __init__(self, rules: list[Rule]):
+        n = len(rules)
+        bounds = defaultdict(set)
+        for _, conditions in rules:
+            for feature, *ends in conditions:
+                bounds[feature].update(e for e in ends if e is not None)
+        self.edges = {feature: np.array(sorted(ends)) for feature, ends in bounds.items()}
+        first = {f: np.zeros(n, dtype=np.int64) for f in self.edges}
+        last = {f: np.full(n, len(edges)) for f, edges in self.edges.items()}
+        for r, (_, conditions) in enumerate(rules):
+            for feature, above, at_most in conditions:
+                if above is not None:
+                    first[feature][r] = max(first[feature][r], np.searchsorted(self.edges[feature], above) + 1)
+                if at_most is not None:
+                    last[feature][r] = min(last[feature][r], np.searchsorted(self.edges[feature], at_most))
+        self.possible = {}
+        for f, edges in self.edges.items():
+            interval = np.arange(len(edges) + 1)[:, None]
+            self.possible[f] = np.packbits((first[f] <= interval) & (interval <= last[f]), axis=1)
+        values = np.zeros(-(-n // 8) * 8)
+        values[:n] = [value for value, _ in rules]
+        self.all = np.packbits(np.ones(n, dtype=bool))
+        self.sums = values.reshape(-1, 8) @ np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).T
+
+    def log_odds(self, features: dict[str, np.ndarray], n_rows: int) -> np.ndarray:
+        left = np.tile(self.all, (n_rows, 1))
+        for f, edges in self.edges.items():
+            left &= self.possible[f][np.searchsorted(edges, features[f])]
+        return self.sums[np.arange(len(self.all)), left].sum(axis=1)
+
+    def probability(self, features: dict[str, np.ndarray], n_rows: int) -> np.ndarray:
+        return 1 / (1 + np.exp(-self.log_odds(features, n_rows)))
 
 
 def rule_scores(rows: DataFrame, rules: DataFrame, model_name: str = MODEL_NAME, version: str = "version",
-                out: str = "score") -> DataFrame:
+                out: str = "score", versions: Sequence[int] | None = None) -> DataFrame:
     """Add ``out``, the approval probability under the rules of the version each row names.
 
     It is NULL where that version has no rules. The credit bucket counts by credit quality, from
-    poor 0 to excellent 3; any other text there is a missing value.
+    poor 0 to excellent 3; any other text there is a missing value. Name the ``versions`` that
+    occur, where they are known, so that only their rules are read.
     """
     rows = rows.drop(out)
-    models = rules_by_version(rules, model_name)
+    models = {v: RuleMasks(r) for v, r in rules_by_version(rules, model_name, versions).items()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            versions = batch.column(version)
+            named = batch.column(version)
             score = np.full(batch.num_rows, np.nan)
             features = {f: _numbers(batch.column(f)) for f in MODEL_FEATURES}
-            for v in versions.unique().to_pylist():
+            for v in named.unique().to_pylist():
                 if v in models:
-                    at = np.flatnonzero(pc.fill_null(pc.equal(versions, v), False))
-                    own = {f: x[at] for f, x in features.items()}
-                    score[at] = 1 / (1 + np.exp(-_log_odds(own, models[v], len(at))))
+                    at = np.flatnonzero(pc.fill_null(pc.equal(named, v), False))
+                    score[at] = models[v].probability({f: x[at] for f, x in features.items()}, len(at))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, from_pandas=True)],
                                              names=[*batch.schema.names, out])
 
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(out, T.DoubleType())]))
+
+
+def scores_by_version(rows: DataFrame, rules: DataFrame, versions: Sequence[int], keep: Sequence[str],
+                      model_name: str = MODEL_NAME, out: str = "scores") -> DataFrame:
+    """The ``keep`` columns and ``out``, each row's probability under every one of ``versions``.
+
+    The rows are read once whatever the number of versions. A version without rules scores NULL.
+    """
+    found = rules_by_version(rules, model_name, versions)
+    models = [RuleMasks(found[v]) if v in found else None for v in versions]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = {f: _numbers(batch.column(f)) for f in MODEL_FEATURES}
+            scores = np.full((batch.num_rows, len(models)), np.nan)
+            for i, model in enumerate(models):
+                if model is not None:
+                    scores[:, i] = model.probability(features, batch.num_rows)
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * len(models)
+            lists = pa.ListArray.from_arrays(ends, pa.array(scores.ravel(), from_pandas=True))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), lists], names=[*keep, out])
+
+    fields = [*(rows.schema[c] for c in keep), T.StructField(out, T.ArrayType(T.DoubleType()))]
+    return rows.select(*dict.fromkeys([*keep, *MODEL_FEATURES])).mapInArrow(run, T.StructType(fields))

@@ -19,6 +19,7 @@ from ..functions.columns import normalize_group, round_half_even
 from ..functions.requests import parse_requests
 from ..operators import lineage
 from ..operators.joins import lookup_features
+from ..operators.sampling import stratified_split
 from ..operators.snapshot import latest_snapshot
 from ..operators.training import (
     CANDIDATES,
@@ -35,7 +36,8 @@ from ..sources.tables import parquet_sink, read_table
 from .applications import write_feature_table
 from .common import LOOKBACK_DAYS, SNAPSHOT_END, online_snapshot, prepared_rows
 from .decisions import mitigation_report, write_audit_outputs
-from .sampling import split_rows_from
+from .sampling import SPLIT_SEED, TEST_SHARE, split_rows_from
+from .store import point_in_time_training_set
 
 
 def training_table(prepared: DataFrame, folder: str) -> DataFrame:
@@ -47,6 +49,48 @@ def training_table(prepared: DataFrame, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@dataclass
+class FittedCandidate:
+    """A fitted candidate with its test metrics and the run it is logged as."""
+
+    model_type: str
+    model: PipelineModel
+    metrics: dict
+    run_id: str
+
+
+def fit_and_log(spark: SparkSession, table: DataFrame, registry: str,
+                candidates: tuple[CandidateSpec, ...] = CANDIDATES) -> tuple[list[FittedCandidate], int]:
+    """Fit each candidate on the train rows and log a run with its test metrics; also the train rows' number."""
+    train = table.where(F.col("split") == "train").persist()
+    test = table.where(F.col("split") == "test")
+    n_train = train.count()
+    fitted = []
+    for spec in candidates:
+        model = fit(spec, train)
+        # metrics and AUC both read the scored test rows: score them once
+        scored = score(model, test, [LABEL]).persist()
+        metrics = evaluate(scored).first().asDict()
+        scored.unpersist()
+        run_id = lineage.log_training_run(spark, registry, spec.model_type, metrics, spec.params, MODEL_FEATURES, n_train)
+        fitted.append(FittedCandidate(spec.model_type, model, metrics, run_id))
+    train.unpersist()
+    return fitted, n_train
+
+
+def best_of(fitted: list[FittedCandidate]) -> FittedCandidate:
+    """The highest AUC; the first candidate wins a tie."""
+    return max(fitted, key=lambda c: c.metrics["roc_auc"] or 0.0)
+
+
+def candidate_report(spark: SparkSession, fitted: list[FittedCandidate], n_train: int) -> DataFrame:
+    best = best_of(fitted)
+    return spark.createDataFrame(
+        [(c.model_type, n_train, *(c.metrics[m] for m in ("accuracy", "f1_score", "roc_auc")), c is best) for c in fitted],
+        "model_type string, training_rows bigint, accuracy double, f1_score double, roc_auc double, "
+        "selected boolean")
+
+
 @dataclass
 class TrainingOutcome:
     candidates: DataFrame
@@ -54,7 +98,6 @@ class TrainingOutcome:
     selected: str
     roc_auc: float
     training_rows: int
-    run_ids: dict
     table: DataFrame
 
 
@@ -63,39 +106,17 @@ def train_candidates(spark: SparkSession, prepared: DataFrame, folder: str, regi
                      model_name: str = MODEL_NAME) -> TrainingOutcome:
     """Fit each candidate on the train split, log a run each, register the best by test AUC.
 
-    The first candidate wins an AUC tie. With ``promote``, the champion alias moves to the new
-    version.
+    With ``promote``, the champion alias moves to the new version.
     """
     table = training_table(prepared, folder)
-    train = table.where(F.col("split") == "train").persist()
-    test = table.where(F.col("split") == "test")
-    n_train = train.count()
-    rows, models, run_ids = [], {}, {}
-    for spec in candidates:
-        model = fit(spec, train)
-        # metrics and AUC both read the scored test rows: score them once
-        scored = score(model, test, ["applicant_id", LABEL]).persist()
-        metrics = evaluate(scored).first().asDict()
-        scored.unpersist()
-        run_ids[spec.model_type] = lineage.log_training_run(
-            spark, registry, spec.model_type, metrics, spec.params, MODEL_FEATURES, n_train)
-        models[spec.model_type] = model
-        rows.append((spec.model_type, n_train, metrics["accuracy"], metrics["f1_score"], metrics["roc_auc"]))
-    train.unpersist()
-    best = rows[0]
-    for row in rows[1:]:
-        if (row[4] or 0.0) > (best[4] or 0.0):
-            best = row
-    registered = lineage.register_version(spark, registry, run_ids[best[0]], "train.py", model_name,
-                                          model=models[best[0]])
+    fitted, n_train = fit_and_log(spark, table, registry, candidates)
+    best = best_of(fitted)
+    registered = lineage.register_version(spark, registry, best.run_id, "train.py", model_name, model=best.model)
     version = int(registered.first()["version"])
     if promote:
         lineage.set_alias(spark, registry, version, CHAMPION, model_name)
-    out = spark.createDataFrame(
-        [(m, n, a, f, r, m == best[0]) for (m, n, a, f, r) in rows],
-        "model_type string, training_rows bigint, accuracy double, f1_score double, roc_auc double, "
-        "selected boolean")
-    return TrainingOutcome(out, version, best[0], best[4], n_train, run_ids, table)
+    return TrainingOutcome(candidate_report(spark, fitted, n_train), version, best.model_type,
+                           best.metrics["roc_auc"], n_train, table)
 
 
 # jobs of one application that share a session start the registry once, not in a race
@@ -112,11 +133,44 @@ def train_and_register(spark: SparkSession, data_dir: str, work_dir: str | None
     folder = run_folder(spark, "train_and_register", work_dir)
     registry = registry or served_folder(spark, "registry", data_dir, work_dir)
     with _BOOTSTRAP:
-        if not lineage.has_models(spark, registry):
-            lineage.copy_registry(spark, data_dir, registry)
+        lineage.start_registry(spark, data_dir, registry)
         return train_candidates(spark, prepared_rows(spark, data_dir), folder, registry).candidates
 
 
+def point_in_time_table(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Split outcomes with the features known at decision time, written once.
+
+    Repeats of an outcome count once, so its applicant, time and label identify it and the draws are
+    the same on every run.
+    """
+    rows = point_in_time_training_set(spark, data_dir).dropDuplicates(["applicant_id", "decided_at", LABEL])
+    rows = rows.dropna(subset=MODEL_FEATURES).withColumn(
+        "outcome_key", F.concat_ws(":", "applicant_id", F.unix_micros("decided_at"), LABEL))
+    path = posixpath.join(folder, "training_set")
+    split = stratified_split(rows, "outcome_key", LABEL, TEST_SHARE, SPLIT_SEED)
+    split.repartition("outcome_key").sortWithinPartitions("outcome_key").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def train_on_point_in_time_set(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                               registry: str | None = None,
+                               candidates: tuple[CandidateSpec, ...] = CANDIDATES) -> DataFrame:
+    """Fit the candidates on labelled outcomes with the features known when each was decided.
+
+    Unlike the newest row of each applicant, these features can't have been changed by the outcome.
+    Each candidate is logged as a run of ``registry`` and its model saved with the run; nothing is
+    promoted. ``registry`` defaults to the one that scoring jobs read.
+    """
+    use_utc(spark)
+    folder = run_folder(spark, "train_on_point_in_time_set", work_dir)
+    with _BOOTSTRAP:
+        registry = registry or lineage.start_registry(spark, data_dir, served_folder(spark, "registry", data_dir, work_dir))
+    fitted, n_train = fit_and_log(spark, point_in_time_table(spark, data_dir, folder), registry, candidates)
+    for candidate in fitted:
+        candidate.model.save(lineage.run_model_path(registry, candidate.run_id))
+    return candidate_report(spark, fitted, n_train)
+
+
 def fit_candidate(spark: SparkSession, data_dir: str, spec: CandidateSpec, work_dir: str | None = None) -> DataFrame:
     use_utc(spark)
     folder = run_folder(spark, f"fit_{spec.model_type}", work_dir)
@@ -147,11 +201,12 @@ def load_champion(spark: SparkSession, registry: str, model_name: str = MODEL_NA
 def serving_registry(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> str:
     """The registry that serves models for the tables in ``data_dir``.
 
-    Where no model has been saved yet, it starts from the registry tables given with the data and
+    It starts from the registry tables given with the data. Where the champion has no saved model yet,
     the training job runs once. An existing registry is never replaced.
     """
     root = served_folder(spark, "registry", data_dir, work_dir)
-    if not lineage.has_models(spark, root):
+    lineage.start_registry(spark, data_dir, root)
+    if not lineage.has_champion(spark, root):
         train_and_register(spark, data_dir, work_dir, root)
     return root
 

@@ -111,11 +111,12 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPLIT_SEED = "split:42"
+TEST_SHARE = 0.2
 
 
 def split_rows_from(prepared: DataFrame) -> DataFrame:
     """Training rows with their ``split`` column ('train' or 'test')."""
-    return stratified_split(training_rows_from(prepared), "applicant_id", "approved", 0.2, SPLIT_SEED)
+    return stratified_split(training_rows_from(prepared), "applicant_id", "approved", TEST_SHARE, SPLIT_SEED)
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +161,12 @@ QUANTILE_LABEL_SQL = snapshot_query_sql(
     "SELECT applicant_id, score, cut, CAST(score > cut AS BIGINT) AS label FROM scored, cut"
 )
 
-STRATIFIED_SPLIT_SQL = prepared_sql(
-    f""", train AS (
-    SELECT applicant_id, approved FROM (
+
+def split_sql(body: str) -> str:
+    """A statement over ``split_rows``: the training rows, each with its ``split``."""
+    return prepared_sql(
+        f""", train AS (
+    SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY applicant_id ORDER BY event_timestamp DESC, ingested_at DESC,
             {", ".join(c + " DESC NULLS LAST" for c in VIEW_SQL.split(", "))}, approved DESC) AS rn
         FROM prepared WHERE event_timestamp BETWEEN TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 3650 DAY
@@ -175,12 +179,15 @@ quotas AS (
     SELECT approved, fl + CASE WHEN row_number() OVER (ORDER BY rem DESC, approved DESC)
                                     <= t - sum(fl) OVER () THEN 1 ELSE 0 END AS quota FROM base),
 ranked AS (
-    SELECT applicant_id, approved,
-           row_number() OVER (PARTITION BY approved ORDER BY {u_sql('split:42')}, applicant_id) AS rk
-    FROM train)
-SELECT r.applicant_id, r.approved, CASE WHEN r.rk <= q.quota THEN 'test' ELSE 'train' END AS split
-FROM ranked r JOIN quotas q USING (approved)"""
-)
+    SELECT *, row_number() OVER (PARTITION BY approved ORDER BY {u_sql('split:42')}, applicant_id) AS rk
+    FROM train),
+split_rows AS (
+    SELECT r.* EXCLUDE (rk), CASE WHEN r.rk <= q.quota THEN 'test' ELSE 'train' END AS split
+    FROM ranked r JOIN quotas q USING (approved))
+{body}""")
+
+
+STRATIFIED_SPLIT_SQL = split_sql("SELECT applicant_id, approved, split FROM split_rows")
 
 SAMPLE_EXACT_SQL = snapshot_query_sql(
     f"SELECT applicant_id, {VIEW_SQL} FROM snap ORDER BY {u_sql('sample:7')}, applicant_id LIMIT 1500")

@@ -9,26 +9,31 @@ the outputs, so rerunning a job on the same folders resumes where it stopped.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import normalize_group
+from ..functions.columns import normalize_group, round_half_even
 from ..functions.requests import parse_requests
 from ..operators import lineage
 from ..operators.drift import side_counts
 from ..operators.features import prepare_features
+from ..operators.joins import lookup_features
+from ..operators.rules import rule_scores
 from ..operators.snapshot import latest_per_key, snapshot_columns
 from ..plans.applications import GENDER_SQL, prepared_sql
-from ..plans.common import prepared_rows, snapshot_with_ingestion
+from ..plans.common import SNAPSHOT_END, prepared_rows, snapshot_with_ingestion
 from ..plans.models import score_requests, serving_registry
+from ..plans.registry import CHAMPION_PERIODS_SQL
 from ..plans.requests import PARSED_REQUESTS_SQL
+from ..plans.served import rule_scores_sql
 from ..plans.store import NEWEST_FIRST_SQL, VALID_REQUESTS_SQL, VIEW_SQL, snapshot_body
-from ..schema import MODEL_NAME, MONITORED_COLUMNS, VIEW_FIELDS
+from ..schema import MODEL_FEATURES, MODEL_NAME, MONITORED_COLUMNS, VIEW_FIELDS
 from ..session import run_folder, served_folder, use_utc, utc
-from ..sources.tables import publish_version, read_current
+from ..sources.tables import publish_version, read_current, read_table
 from .sinks import (
     day_number,
     first_deliveries,
@@ -142,6 +147,64 @@ def stream_score(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return read_batches(spark, _paths(root)[0], RESPONSE_SCHEMA)
 
 
+def start_scoring_by_arrival(requests: DataFrame, snapshot_root: str, aliases: Callable[[], DataFrame],
+                             rules: DataFrame, root: str, model_name: str = MODEL_NAME):
+    """Score each request with the version that was champion when it arrived.
+
+    ``aliases`` gives the alias log as it is now; it is read for every micro-batch, so moves are followed
+    without a restart. A request's version depends on its arrival time alone, not on its micro-batch.
+    """
+    out, ckpt = _paths(root)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        periods = lineage.champion_timeline(aliases(), model_name).persist()
+        # one version per alias move at most
+        versions = [r[0] for r in periods.select("version").distinct().collect()]
+        snapshot = read_current(spark, snapshot_root).select("applicant_id", *MODEL_FEATURES)
+        parsed = parse_requests(_new_requests(batch, root, batch_id)).select("request_id", "received_at", "applicant_id", "status")
+        named = lineage.assign_periods(parsed, "received_at", periods, how="left").drop("valid_from", "valid_to", "received_at")
+        looked = lookup_features(named, snapshot, ["applicant_id"], MODEL_FEATURES)
+        scored = rule_scores(looked, rules, model_name, versions=versions)
+        status = (F.when(F.col("status") == "invalid", F.lit("invalid"))
+                  .when(~F.col("found"), F.lit("not_found")).otherwise(F.lit("ok")))
+        score = F.when(status == "ok", F.col("score"))
+        write_batch(scored.select(
+            "request_id", "applicant_id", status.alias("status"), (score > 0.5).alias("approved"),
+            round_half_even(score, 4).alias("approval_probability"), F.col("version").cast("string").alias("model_version")),
+            out, batch_id)
+        periods.unpersist()
+        batch.unpersist()
+
+    return requests.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
+
+
+def stream_score_alias_move(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                            root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """The request stream scored while the champion alias moves, by the registered models' rules."""
+    use_utc(spark)
+    root = root or run_folder(spark, "stream_score_alias_move", work_dir)
+    run_available(start_scoring_by_arrival(
+        table_stream(spark, data_dir, "score_requests", max_files), served_snapshot(spark, data_dir, work_dir),
+        lambda: read_table(spark, data_dir, "model_aliases"), read_table(spark, data_dir, "model_rules"), root))
+    return read_batches(spark, _paths(root)[0], RESPONSE_SCHEMA)
+
+
+_ARRIVALS_SQL = f"""
+first AS (SELECT request_id, any_value(received_at) AS received_at, any_value(applicant_id) AS applicant_id
+          FROM parsed JOIN score_requests USING (request_id) GROUP BY request_id),
+named AS (SELECT f.*, p.version, s.applicant_id IS NOT NULL AS found, s.* EXCLUDE (applicant_id)
+          FROM first f ASOF LEFT JOIN periods p ON f.received_at >= p.valid_from LEFT JOIN snap s USING (applicant_id)),
+scores AS ({rule_scores_sql("SELECT * FROM named WHERE found", "request_id")})"""
+
+SCORE_BY_ARRIVAL_SQL = prepared_sql(f""", snap AS ({snapshot_body(SNAPSHOT_END)}), {PARSED_REQUESTS_SQL},
+{CHAMPION_PERIODS_SQL}, {_ARRIVALS_SQL}
+SELECT n.request_id, n.applicant_id,
+       CASE WHEN n.applicant_id IS NULL THEN 'invalid' WHEN NOT found THEN 'not_found' ELSE 'ok' END AS status,
+       score > 5e-1 AS approved, round_even(score, 4) AS approval_probability, CAST(n.version AS VARCHAR) AS model_version
+FROM named n LEFT JOIN scores s USING (request_id)""")
+
+
 # -- snapshot upkeep ----------------------------------------------------------------------------
 
 SNAPSHOT_BUCKETS = 64

@@ -23,6 +23,8 @@ DAY = dt.datetime(2026, 3, 20, 12, tzinfo=dt.timezone.utc)
     ('{"applicant_id": 5}', 5), (' {"applicant_id": "12"}\n', 12), ('{"applicant_id": 1e7}', 10_000_000),
     ('{"applicant_id": 123.0}', 123), ('{"applicant_id": 5} x', None), ('{"applicant_id": 5}{"applicant_id": 6}', None),
     ('{"applicant_id": 5}, 6', None), ('{"applicant_id": 5}]', None), ('{"applicant_id": 5}}', None),
+    ('{"applicant_id": 123.0000000001}', None), ('{"applicant_id": 123.5e1}', 1235), ('{"applicant_id": -0.0}', 0),
+    ('{"applicant_id": 9223372036854775808.0}', None), ('{"x": 1, "applicant_id": 5, "x": 2}', 5), ("null", None), ('{"applicant_id": 5}, "x"', None),
     ('{"applicant_id": "12\\n"}', None), ('{"applicant_id": 1.5}', None), ('[{"applicant_id": 5}]', None), ("", None),
 ])
 def test_a_body_is_exactly_one_object(spark, body, expected):
@@ -30,6 +32,14 @@ def test_a_body_is_exactly_one_object(spark, body, expected):
     assert (row.applicant_id, row.status) == (expected, "ok" if expected is not None else "invalid")
 
 
+def test_a_new_category_is_drift_however_small(spark):
+    counts = spark.createDataFrame([("a", float(v), 300, 300) for v in range(3)] + [("a", 3.0, 0, 1), ("b", 0.0, 9, 9), ("b", 1.0, 9, 9)],
+                                   "column string, value double, n_ref long, n_cur long")
+    report = {r.column: r for r in drift.column_drift(counts).collect()}
+    assert report["a"].method == "chi_square" and report["a"].score > 0.05 and report["a"].drifted
+    assert report["b"].method == "z" and not report["b"].drifted
+
+
 def test_first_deliveries_count_however_late(spark, tmp_path):
     schema = TABLE_SCHEMAS["score_requests"]
     for file, days in enumerate([0, -9, 1]):

@@ -119,7 +119,7 @@ def test_mitigated_rate_close_to_fitted_on_larger_input(spark):
         label = 1 if (score + (0.2 if grp == "A" else 0.0) + ((i * 31) % 100) / 250.0) > 0.8 else 0
         rows.append((i, grp, score, label))
     df = spark.createDataFrame(rows, "id long, grp string, score double, label long")
-    rules = fit_parity_thresholds(df, "grp", "label", "score", hull_buckets=8, min_chunk_rows=50)
+    rules = fit_parity_thresholds(df, "grp", "label", "score", chunk_rows=50, fan_in=3)
     out = apply_parity_thresholds(df, rules, "grp", "score", "id")
     rates = {r["grp"]: r["rate"] for r in out.groupBy("grp").agg(
         F.avg(F.col("mitigated").cast("double")).alias("rate")).collect()}
@@ -129,12 +129,11 @@ def test_mitigated_rate_close_to_fitted_on_larger_input(spark):
     assert not math.isnan(target)
 
 
-def test_two_level_hull_equals_single_level(spark):
+def test_hulls_merged_in_rounds_equal_one_hull(spark):
     rows = [(i, "A" if i % 3 else "B", ((i * 7919) % 997) / 997.0, (i * 13) % 5 // 2) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, grp string, score double, label long")
     one = {r["grp"]: r for r in fit_parity_thresholds(df, "grp", "label", "score").collect()}
-    many = {r["grp"]: r for r in fit_parity_thresholds(df, "grp", "label", "score", hull_buckets=16,
-                                                       min_chunk_rows=10).collect()}
+    many = {r["grp"]: r for r in fit_parity_thresholds(df, "grp", "label", "score", chunk_rows=10, fan_in=2).collect()}
     assert one.keys() == many.keys()
     for g in one:
         assert tuple(one[g]) == pytest.approx(tuple(many[g]))

@@ -13,6 +13,7 @@ from loanlytics.plans import registry as reg
 from loanlytics.plans import requests as reqs
 from loanlytics.plans import sampling as samp
 from loanlytics.plans import served
+from loanlytics.plans import serving
 from loanlytics.plans import store
 from loanlytics.streaming import jobs as streams
 
@@ -85,6 +86,8 @@ CASES = [
     (store.snapshot_backfill, store.SNAPSHOT_BACKFILL_SQL),
     (served.served_vs_logged_scores, served.SERVED_VS_LOGGED_SCORES_SQL),
     (served.serving_feature_skew, served.SERVING_FEATURE_SKEW_SQL),
+    (serving.promotion_backtest, serving.PROMOTION_BACKTEST_SQL),
+    (streams.stream_score_alias_move, streams.SCORE_BY_ARRIVAL_SQL),
 ]
 
 # the dirty copy of the tables exercises nulls, repeats and repeated keys; sf0.01 is the scale
