@@ -281,8 +281,8 @@ def champion_bias_audit(spark: SparkSession, data_dir: str, work_dir: str | None
     return audit_model(spark, model, table, folder, registry)
 
 
-def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                  registry: str | None = None) -> DataFrame:
+def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = None, registry: str | None = None,
+                  candidates: tuple[CandidateSpec, ...] = CANDIDATES) -> DataFrame:
     """Prepare, snapshot, train and register, audit, then promote; the first failure stops it.
 
     ``registry`` defaults to a copy of the given registry tables; name a lasting one to raise its
@@ -297,7 +297,7 @@ def retrain_cycle(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     snapshot_path = posixpath.join(folder, "online_snapshot")
     parquet_sink(latest_snapshot(prepared, SNAPSHOT_END, LOOKBACK_DAYS), snapshot_path)
     registry = registry or lineage.copy_registry(spark, data_dir, posixpath.join(folder, "registry"))
-    outcome = train_candidates(spark, prepared, folder, registry, promote=False)
+    outcome = train_candidates(spark, prepared, folder, registry, candidates, promote=False)
     model = PipelineModel.load(lineage.model_path(registry, MODEL_NAME, outcome.version))
     report = audit_model(spark, model, outcome.table, folder, registry)
     flagged = bool(report.agg(F.max(F.col("bias_flagged").cast("int"))).first()[0])

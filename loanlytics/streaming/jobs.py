@@ -192,7 +192,7 @@ def stream_score_alias_move(spark: SparkSession, data_dir: str, work_dir: str |
 
 _ARRIVALS_SQL = f"""
 first AS (SELECT request_id, any_value(received_at) AS received_at, any_value(applicant_id) AS applicant_id
-          FROM parsed JOIN score_requests USING (request_id) GROUP BY request_id),
+          FROM parsed GROUP BY request_id),
 named AS (SELECT f.*, p.version, s.applicant_id IS NOT NULL AS found, s.* EXCLUDE (applicant_id)
           FROM first f ASOF LEFT JOIN periods p ON f.received_at >= p.valid_from LEFT JOIN snap s USING (applicant_id)),
 scores AS ({rule_scores_sql("SELECT * FROM named WHERE found", "request_id")})"""
