@@ -39,7 +39,7 @@ from .sinks import (
     first_deliveries,
     keep_rows,
     read_batches,
-    read_table_or_empty,
+    read_partitions,
     replace_keys,
     run_available,
     table_stream,
@@ -208,6 +208,7 @@ FROM named n LEFT JOIN scores s USING (request_id)""")
 # -- snapshot upkeep ----------------------------------------------------------------------------
 
 SNAPSHOT_BUCKETS = 64
+SNAPSHOT_FIELDS = ["applicant_id", "event_timestamp", "ingested_at", *VIEW_FIELDS]
 
 
 def start_snapshot_upsert(applications: DataFrame, root: str, buckets: int = SNAPSHOT_BUCKETS):
@@ -218,17 +219,15 @@ def start_snapshot_upsert(applications: DataFrame, root: str, buckets: int = SNA
     displaces a newer one and a replayed batch changes nothing.
     """
     out, ckpt = _paths(root)
-    cols = ["applicant_id", "event_timestamp", "ingested_at", *VIEW_FIELDS]
-
     def newest(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
         both = batch if existing is None else existing.unionByName(batch)
         merged = latest_per_key(both, ["applicant_id"], ("event_timestamp", "ingested_at"))
         return merged.select(*batch.columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch.select(*cols), ["applicant_id"], ("event_timestamp", "ingested_at"))
+        latest = latest_per_key(batch.select(*SNAPSHOT_FIELDS), ["applicant_id"], ("event_timestamp", "ingested_at"))
         latest = latest.withColumn("bucket", F.pmod(F.xxhash64("applicant_id"), F.lit(buckets)).cast("int"))
-        upsert_partitions(latest, out, "bucket", newest)
+        upsert_partitions(latest, out, "bucket", newest, batch_id)
 
     prepared = prepare_features(applications)
     return prepared.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
@@ -239,7 +238,8 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str, work_dir: str | N
     use_utc(spark)
     root = root or run_folder(spark, "stream_snapshot_upsert", work_dir)
     run_available(start_snapshot_upsert(table_stream(spark, data_dir, "loan_applications", max_files), root))
-    return spark.read.parquet(_paths(root)[0]).select(*snapshot_columns())
+    empty = prepared_rows(spark, data_dir).select(*SNAPSHOT_FIELDS).schema
+    return read_partitions(spark, _paths(root)[0], empty).select(*snapshot_columns())
 
 
 # -- daily decision monitors ------------------------------------------------------------------------
@@ -281,12 +281,12 @@ def start_decision_monitor(decisions: DataFrame, root: str):
             F.count(F.lit(1)).alias("decisions"), F.count_if("approved").alias("approvals"))
         rates = rates.withColumn("approval_rate", F.col("approvals") / F.col("decisions")).withColumn(
             "day_key", F.date_format("day", "yyyy-MM-dd")).persist()
-        upsert_partitions(rates, posixpath.join(out, "rates"), "day_key", _whole_day)
+        upsert_partitions(rates, posixpath.join(out, "rates"), "day_key", _whole_day, batch_id)
         gaps = rates.groupBy("day", "day_key").agg(
             F.count(F.lit(1)).alias("groups"), (F.max("approval_rate") - F.min("approval_rate")).alias("parity_gap"))
         gaps = gaps.withColumn("flagged", F.round("parity_gap", 12) > PARITY_LIMIT).select(
             "day", "groups", "parity_gap", "flagged", "day_key")
-        upsert_partitions(gaps, posixpath.join(out, "gaps"), "day_key", _whole_day)
+        upsert_partitions(gaps, posixpath.join(out, "gaps"), "day_key", _whole_day, batch_id)
         rates.unpersist()
         usable.unpersist()
 
@@ -304,14 +304,14 @@ def _decision_monitor(spark: SparkSession, data_dir: str, work_dir: str | None,
 def stream_approval_rate_by_gender(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                    root: str | None = None, max_files: int | None = None) -> DataFrame:
     out = _decision_monitor(spark, data_dir, work_dir, root, max_files, "stream_approval_rate_by_gender")
-    return read_table_or_empty(spark, posixpath.join(out, "rates"), DAY_RATES_SCHEMA).select(
+    return read_partitions(spark, posixpath.join(out, "rates"), DAY_RATES_SCHEMA).select(
         "day", "gender", "decisions", "approvals", "approval_rate")
 
 
 def stream_decision_parity_monitor(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                    root: str | None = None, max_files: int | None = None) -> DataFrame:
     out = _decision_monitor(spark, data_dir, work_dir, root, max_files, "stream_decision_parity_monitor")
-    return read_table_or_empty(spark, posixpath.join(out, "gaps"), DAY_GAPS_SCHEMA).select(
+    return read_partitions(spark, posixpath.join(out, "gaps"), DAY_GAPS_SCHEMA).select(
         "day", "groups", "parity_gap", "flagged")
 
 
@@ -340,7 +340,7 @@ def start_missing_applicants(requests: DataFrame, snapshot: DataFrame, root: str
         kept = keep_rows(valid, posixpath.join(root, "delivered"), batch_id).dropDuplicates(["request_id"])
         rows = kept.groupBy("day", "client_id").agg(
             F.count(F.lit(1)).alias("valid_requests"), F.count_if("missing").alias("not_found"))
-        upsert_partitions(rows.withColumn("day_key", F.date_format("day", "yyyy-MM-dd")), out, "day_key", _whole_day)
+        upsert_partitions(rows.withColumn("day_key", F.date_format("day", "yyyy-MM-dd")), out, "day_key", _whole_day, batch_id)
         valid.unpersist()
 
     return requests.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
@@ -353,7 +353,7 @@ def stream_missing_applicants(spark: SparkSession, data_dir: str, work_dir: str
     root = root or run_folder(spark, "stream_missing_applicants", work_dir)
     run_available(start_missing_applicants(table_stream(spark, data_dir, "score_requests", max_files),
                                            snapshot, root))
-    return read_table_or_empty(spark, _paths(root)[0], MISSING_SCHEMA).select(
+    return read_partitions(spark, _paths(root)[0], MISSING_SCHEMA).select(
         "day", "client_id", "valid_requests", "not_found")
 
 
@@ -413,13 +413,11 @@ def start_windowed_drift(applications: DataFrame, bounds: DataFrame, ref_shares:
         spark = batch.sparkSession
         rows = batch.select(F.col("w.start").alias("window_start"), "column", "bin", "n",
                             F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("window_key"))
-        upsert_partitions(rows, counts_root, "window_key", replace_keys(["window_start", "column", "bin"]))
+        upsert_partitions(rows, counts_root, "window_key", replace_keys(["window_start", "column", "bin"]), batch_id)
         keys = [r[0] for r in rows.select("window_key").distinct().collect()]
-        if not keys:
-            return
-        stored = spark.read.parquet(counts_root).where(F.col("window_key").isin(keys))
+        stored = read_partitions(spark, counts_root, rows.schema, keys)
         verdicts = window_verdicts(stored, ref_shares, n_cols)
-        upsert_partitions(verdicts, verdict_root, "window_key", replace_keys(["window_start", "column"]))
+        upsert_partitions(verdicts, verdict_root, "window_key", replace_keys(["window_start", "column"]), batch_id)
 
     mode = "update"
     return counts.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", ckpt)
@@ -470,7 +468,7 @@ def windowed_drift_stream(spark: SparkSession, data_dir: str, work_dir: str | No
     shares = spark.read.parquet(posixpath.join(ref_path, "shares"))
     run_available(start_windowed_drift(table_stream(spark, data_dir, "loan_applications", max_files),
                                        bounds, shares, root))
-    return read_table_or_empty(spark, posixpath.join(_paths(root)[0], "verdicts"), VERDICT_SCHEMA).select(
+    return read_partitions(spark, posixpath.join(_paths(root)[0], "verdicts"), VERDICT_SCHEMA).select(
         "window_start", "column", "rows", "js_distance", "drifted", "drifted_share", "retrain_needed")
 
 

@@ -5,21 +5,24 @@ Two sink shapes cover the streaming jobs:
 * ``write_batch`` writes each micro-batch to its own folder named by batch id, replacing it if
   the batch is replayed after a failure, so output rows are never repeated.
 * ``upsert_partitions`` merges a micro-batch into a table partitioned by a coarse key (a day, a
-  window, a hash bucket). Only touched partitions are rewritten, through a staging folder and a
-  dynamic partition overwrite. Merges are functions of the old rows and the batch that give the
-  same result when a batch is applied twice, so replays are harmless.
+  window, a hash bucket). The merged partitions go to a folder of the batch's own, then a list of
+  where each partition's newest rows are. Nothing is replaced in place: a stop at any point leaves
+  the state of the batch before, from which the replay starts again.
+
+What a batch reads follows from the partitions it touches, not from how many batches came before.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.lineage import exists
 from ..schema import TABLE_SCHEMAS
 from ..session import table_path
 
@@ -61,23 +64,20 @@ def day_number(time_col: str) -> Column:
     return F.date_format(time_col, "yyyyMMdd").cast("int")
 
 
-def _kept(spark: SparkSession, root: str, days: list[int], schema: T.StructType) -> DataFrame:
-    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(schema).parquet(root).where(F.col("kept_day").isin(days))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def keep_rows(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Keep a batch's rows by ``kept_day``; return what all batches have kept for the days it touches.
 
     However late a row comes, its day is read again, so nothing is dropped. A replayed batch
     replaces its own rows. ``batch_id`` tells which batch a row came with.
     """
-    days = [r[0] for r in rows.select("kept_day").distinct().collect()]
-    rows.write.mode("overwrite").partitionBy("kept_day").parquet(posixpath.join(root, f"batch_id={int(batch_id)}"))
-    return _kept(rows.sparkSession, root, days, rows.schema)
+    spark = rows.sparkSession
+    marked = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+    (marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("kept_day", "batch_id").parquet(root))
+    days = [posixpath.join(root, f"kept_day={r[0]}") for r in rows.select("kept_day").distinct().collect()]
+    if not days:
+        return spark.createDataFrame([], marked.schema)
+    return spark.read.schema(marked.schema).option("basePath", root).parquet(*days)
 
 
 def first_deliveries(batch: DataFrame, root: str, batch_id: int, key: str, time_col: str) -> DataFrame:
@@ -101,32 +101,54 @@ def replace_keys(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], Dat
     return merge
 
 
+PLACES_SCHEMA = "key string, path string"
+
+
+def _places_folder(root: str, batch_id: int) -> str:
+    return posixpath.join(root, "places", f"batch_id={int(batch_id)}")
+
+
+def _places(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where each partition's newest rows are: one entry per partition."""
+    return {r.key: r.path for r in spark.read.schema(PLACES_SCHEMA).parquet(folder).collect()}
+
+
 def upsert_partitions(batch: DataFrame, root: str, partition_col: str,
-                      merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Merge ``batch`` into the partitioned table at ``root``, rewriting touched partitions only."""
+                      merge: Callable[[DataFrame | None, DataFrame], DataFrame], batch_id: int) -> None:
+    """Merge ``batch`` into the partitioned table at ``root``, writing touched partitions only.
+
+    Call it once for every micro-batch, empty ones too: each starts from what the one before left.
+    """
     spark = batch.sparkSession
+    places = _places(spark, _places_folder(root, batch_id - 1)) if batch_id else {}
     # the touched partition values are coarse keys (days, windows, buckets): a short list
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    try:
-        existing = spark.read.parquet(root).where(F.col(partition_col).isin(touched))
-        existing = existing.select(*batch.columns)
-    except AnalysisException:
-        existing = None
-    merged = merge(existing, batch)
-    staging = root.rstrip("/") + "_staging"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.parquet(staging).select(*batch.columns)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(root))
-
-
-def read_table_or_empty(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    touched = [str(r[0]) for r in batch.select(partition_col).distinct().collect()]
+    if touched:
+        old = [places[key] for key in touched if key in places]
+        existing = spark.read.schema(batch.schema).parquet(*old) if old else None
+        folder = posixpath.join(root, "rows", f"batch_id={int(batch_id)}")
+        merged = merge(existing, batch).select(*batch.columns).withColumn("rows_of", F.col(partition_col))
+        merged.write.mode("overwrite").partitionBy("rows_of").parquet(folder)
+        places.update({key: posixpath.join(folder, f"rows_of={key}") for key in touched})
+    listed = spark.createDataFrame(list(places.items()), PLACES_SCHEMA)
+    listed.coalesce(1).write.mode("overwrite").parquet(_places_folder(root, batch_id))
+
+
+def read_partitions(spark: SparkSession, root: str, schema: T.StructType | None = None, keys: Sequence[str] | None = None) -> DataFrame:
+    """The table that ``upsert_partitions`` keeps at ``root``, as of its last complete batch.
+
+    ``keys`` limits it to some partitions.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(root, "places"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    batches = sorted((int(s.getPath().getName().split("=")[1]) for s in files.listStatus(path)), reverse=True) if files.exists(path) else []
+    complete = (_places_folder(root, b) for b in batches)
+    last = next((f for f in complete if exists(spark, posixpath.join(f, "_SUCCESS"))), None)
+    places = _places(spark, last) if last else {}
+    paths = [p for key, p in places.items() if keys is None or key in keys]
+    if not paths:
+        return spark.createDataFrame([], schema or T.StructType())
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
 
 
 def run_available(writer) -> None:

@@ -16,7 +16,7 @@ from loanlytics.operators.training import CandidateSpec, fit
 from loanlytics.schema import APPLICATION_SCHEMA, DECISION_SCHEMA, REQUEST_SCHEMA
 from loanlytics.sources.tables import publish_version
 from loanlytics.streaming import jobs
-from loanlytics.streaming.sinks import folder_stream, read_batches, run_available
+from loanlytics.streaming.sinks import folder_stream, read_batches, read_partitions, run_available
 
 T0 = dt.datetime(2026, 1, 1)
 
@@ -73,7 +73,7 @@ def test_snapshot_upsert_equals_batch_and_ignores_late_rows(spark, tmp_path):
         _land(spark, _applications(b), APPLICATION_SCHEMA, landing, f"part={i}")
         stream = folder_stream(spark, landing + "/*", APPLICATION_SCHEMA, max_files=1)
         run_available(jobs.start_snapshot_upsert(stream, root, buckets=4))
-    got = {r.applicant_id: r.annual_income for r in spark.read.parquet(os.path.join(root, "output")).collect()}
+    got = {r.applicant_id: r.annual_income for r in read_partitions(spark, os.path.join(root, "output")).collect()}
     assert got == {1: 11.0, 2: 22.0, 3: 30.0}
     every = [row for b in batches for row in b]
     full = latest_per_key(prepare_features(spark.createDataFrame(_applications(every), APPLICATION_SCHEMA)),
@@ -91,10 +91,10 @@ def test_daily_monitor_counts_each_decision_once(spark, tmp_path):
     _land(spark, rows[20:] + rows[18:20], DECISION_SCHEMA, landing, "part=1")
     stream = folder_stream(spark, landing + "/*", DECISION_SCHEMA, max_files=1)
     run_available(jobs.start_decision_monitor(stream, root))
-    rates = spark.read.parquet(os.path.join(root, "output", "rates"))
+    rates = read_partitions(spark, os.path.join(root, "output", "rates"))
     assert rates.agg(F.sum("decisions")).first()[0] == 40
     assert {r.gender for r in rates.collect()} == {"female", "male"}
-    gaps = spark.read.parquet(os.path.join(root, "output", "gaps")).collect()
+    gaps = read_partitions(spark, os.path.join(root, "output", "gaps")).collect()
     assert len(gaps) == 5 and all(0 <= g.parity_gap <= 1 for g in gaps)
 
 
@@ -143,7 +143,7 @@ def test_windowed_drift_over_batches_equals_batch(spark, tmp_path):
         _land(spark, chunk, APPLICATION_SCHEMA, landing, f"part={part}")
         stream = folder_stream(spark, landing + "/*", APPLICATION_SCHEMA, max_files=1)
         run_available(jobs.start_windowed_drift(stream, bounds, shares, root))
-    got = spark.read.parquet(os.path.join(root, "output", "verdicts")).drop("window_key")
+    got = read_partitions(spark, os.path.join(root, "output", "verdicts")).drop("window_key")
 
     prepared = prepare_features(spark.createDataFrame(apps, APPLICATION_SCHEMA))
     values = prepared.select("submitted_at", *[F.col(c).cast("double").alias(c) for c in jobs.MONITORED_COLUMNS])
@@ -181,5 +181,5 @@ def test_snapshot_upsert_independent_of_batch_split(spark, tmp_path):
         stream = folder_stream(spark, landing + "/*", APPLICATION_SCHEMA, max_files=1)
         run_available(jobs.start_snapshot_upsert(stream, root, buckets=3))
         got = {r.applicant_id: (r.event_timestamp, r.annual_income)
-               for r in spark.read.parquet(os.path.join(root, "output")).collect()}
+               for r in read_partitions(spark, os.path.join(root, "output")).collect()}
         assert got == want
