@@ -31,8 +31,8 @@ from ..operators.features import (
     with_event_month,
 )
 from ..schema import APPLICATION_SCHEMA, BUCKET_LABELS, VIEW_FIELDS
-from ..session import run_folder, utc
-from ..sources.tables import csv_scan, csv_sink, parquet_sink
+from ..session import run_folder, served_folder, utc
+from ..sources.tables import csv_scan, csv_sink, parquet_sink, publish_version
 from .common import prepared_rows, raw_applications
 
 ID_TIMES = ["applicant_id", "submitted_at", "ingested_at"]
@@ -81,12 +81,15 @@ def approval_summary(raw: DataFrame) -> DataFrame:
     return overall.unionByName(by_gender)
 
 
+def publish_raw_csv(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write raw applications as the current CSV copy, in place of any earlier one; read it back."""
+    root = served_folder(spark, "raw_applications_csv", data_dir, work_dir)
+    return csv_scan(spark, publish_version(raw_applications(spark, data_dir), root, csv_sink), APPLICATION_SCHEMA)
+
+
 def ingest_applications(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Read raw applications with their declared schema, keep them as CSV, summarize them."""
-    raw = raw_applications(spark, data_dir)
-    out = run_folder(spark, "ingest_applications", work_dir)
-    csv_sink(raw, posixpath.join(out, "raw_csv"))
-    return approval_summary(csv_scan(spark, posixpath.join(out, "raw_csv"), APPLICATION_SCHEMA))
+    return approval_summary(publish_raw_csv(spark, data_dir, work_dir))
 
 
 INGEST_APPLICATIONS_SQL = """
@@ -101,10 +104,7 @@ FROM loan_applications GROUP BY gender
 
 def csv_round_trip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Write raw applications as a headered CSV folder and read them back with the schema."""
-    raw = raw_applications(spark, data_dir)
-    path = posixpath.join(run_folder(spark, "csv_round_trip", work_dir), "raw_csv")
-    csv_sink(raw, path)
-    return csv_scan(spark, path, APPLICATION_SCHEMA)
+    return publish_raw_csv(spark, data_dir, work_dir)
 
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM loan_applications"
@@ -116,9 +116,9 @@ def write_feature_table(prepared: DataFrame, path: str) -> None:
 
 
 def prepare_features_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Clean, derive, write the feature table as Parquet, and return it as written."""
-    path = posixpath.join(run_folder(spark, "prepare_features", work_dir), "features")
-    write_feature_table(prepared_rows(spark, data_dir), path)
+    """Clean, derive, publish the feature table in place of the previous one, and return it as written."""
+    root = served_folder(spark, "features", data_dir, work_dir)
+    path = publish_version(prepared_rows(spark, data_dir), root, write_feature_table)
     return spark.read.parquet(path).drop(EVENT_MONTH)
 
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,8 +58,8 @@ def parquet_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-# CSV cannot tell NULL from empty text on its own; a sentinel that real text does not contain
-# keeps them apart, and quoting everything keeps surrounding white space.
+# CSV cannot tell NULL from empty text on its own; a sentinel keeps them apart, and quoting everything
+# keeps surrounding white space. Text that begins with the sentinel's backslash gets one more.
 CSV_NULL = "\\N"
 
 
@@ -77,17 +78,26 @@ def csv_options() -> dict[str, str]:
     }
 
 
+def _texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """Change the text columns that begin with a backslash."""
+    texts = [f.name for f in df.schema.fields if f.dataType == T.StringType()]
+    return df.withColumns({c: F.when(F.col(c).startswith("\\"), change(F.col(c))).otherwise(F.col(c)) for c in texts})
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a headered CSV folder. Doubles are written in their shortest exact form."""
-    df.write.mode("overwrite").options(**csv_options()).csv(path)
+    escaped = _texts(df, lambda c: F.concat(F.lit("\\"), c))
+    escaped.write.mode("overwrite").options(**csv_options()).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headered CSV folder with a declared schema, or infer types when none is given."""
+    """Read a CSV folder of ``csv_sink`` with a declared schema, or infer types when none is given."""
     reader = spark.read.options(**csv_options())
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.option("enforceSchema", "false").schema(schema).csv(path)
+        found = reader.option("inferSchema", "true").csv(path)
+    else:
+        found = reader.option("enforceSchema", "false").schema(schema).csv(path)
+    return _texts(found, lambda c: F.substring(c, 2, 2**31 - 1))
 
 
 # -- versioned tables -------------------------------------------------------------------------
@@ -95,12 +105,12 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 POINTER = "_published"
 
 
-def publish_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new immutable version under ``root`` and then publish it."""
+def publish_version(df: DataFrame, root: str, write: Callable[[DataFrame, str], None] = parquet_sink) -> str:
+    """Write ``df`` as a new immutable version under ``root`` and then publish it in place of the last."""
     spark = df.sparkSession
     version = uuid.uuid4().hex
     path = posixpath.join(root, "versions", version)
-    df.write.mode("errorifexists").parquet(path)
+    write(df, path)
     pointer = spark.createDataFrame(
         [(version, path)], "version string, path string"
     ).withColumn("published_at", F.current_timestamp())
