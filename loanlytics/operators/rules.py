@@ -9,18 +9,23 @@ saved model does: their number follows the models' trees, not the rows.
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schema import BUCKET_LABELS, MODEL_FEATURES, MODEL_NAME
 
+# The functions below run on executors; ship them by value, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A rule's value and its conditions: feature, exclusive lower and inclusive upper bound, None if open.
 Rule = tuple[float, list[tuple[str, float | None, float | None]]]
 
