@@ -92,41 +92,47 @@ def _read(p: Params, before: np.ndarray, fresh: np.ndarray, state: np.ndarray) -
     return states, kept
 
 
-def _choose(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of the chosen outputs, and the probabilities of all."""
-    logits = states @ weights + bias
-    logits -= logits.max(axis=1, keepdims=True)
-    odds = np.exp(logits)
-    total = odds.sum(axis=1, keepdims=True)
-    return logits[np.arange(len(chosen)), chosen] - np.log(total[:, 0]), odds / total
+def _choose(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of the chosen outputs and, to learn from, the gradient of all outputs."""
+    out = states @ weights
+    out += bias
+    out -= out.max(axis=1, keepdims=True)
+    at = np.arange(len(chosen)), chosen
+    score = out[at]
+    np.exp(out, out=out)
+    total = out.sum(axis=1, keepdims=True)
+    score -= np.log(total[:, 0])
+    if learn:
+        out /= total
+        out[at] -= 1
+    return score, out
 
 
 def _write(p: Params, states: np.ndarray, words: np.ndarray, grads: Params | None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each word after its state; with ``grads``, also the gradient of the states."""
-    n_classes = len(p["words"])
+    n_classes, learn = len(p["words"]), grads is not None
     own = np.minimum(words // CLASS_WORDS, n_classes)
     own = np.where(words == len(p["inputs"]) - 1, n_classes, own)
-    score, odds = _choose(states, p["classes"], p["class_bias"], own)
+    # in order of class, the words of each are a slice
+    order = np.argsort(own.astype(np.int16), kind="stable")
+    own, states, within = own[order], states[order], words[order] % CLASS_WORDS
+    cuts = np.searchsorted(own, np.arange(n_classes + 1)).tolist()
+    score, errors = _choose(states, p["classes"], p["class_bias"], own, learn)
     back = None
     if grads is not None:
-        odds[np.arange(len(own)), own] -= 1
-        grads["classes"], grads["class_bias"] = states.T @ odds, odds.sum(axis=0)
-        back = odds @ p["classes"].T
+        grads["classes"], grads["class_bias"] = states.T @ errors, errors.sum(axis=0)
+        back = errors @ p["classes"].T
         grads["words"], grads["word_bias"] = np.zeros_like(p["words"]), np.zeros_like(p["word_bias"])
-    order = np.argsort(own.astype(np.int16), kind="stable")
-    cuts = np.searchsorted(own[order], np.arange(n_classes + 1))
-    for k in range(n_classes):
-        rows = order[cuts[k] : cuts[k + 1]]
-        if not len(rows):
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        if start == end:
             continue
-        within = words[rows] - k * CLASS_WORDS
-        part, odds = _choose(states[rows], p["words"][k], p["word_bias"][k], within)
-        score[rows] += part
+        part, errors = _choose(states[start:end], p["words"][k], p["word_bias"][k], within[start:end], learn)
+        score[start:end] += part
         if grads is not None:
-            odds[np.arange(len(rows)), within] -= 1
-            grads["words"][k], grads["word_bias"][k] = states[rows].T @ odds, odds.sum(axis=0)
-            back[rows] += odds @ p["words"][k].T
-    return score, back
+            grads["words"][k], grads["word_bias"][k] = states[start:end].T @ errors, errors.sum(axis=0)
+            back[start:end] += errors @ p["words"][k].T
+    there = np.argsort(order)
+    return score[there], None if back is None else back[there]
 
 
 def _back(p: Params, before: np.ndarray, fresh: np.ndarray, kept: list, back: np.ndarray, grads: Params) -> np.ndarray:
@@ -135,18 +141,19 @@ def _back(p: Params, before: np.ndarray, fresh: np.ndarray, kept: list, back: np
     Returns the words read; ``grads["inputs"]`` has a row for each of these only.
     """
     into = np.empty((*before.shape, 3 * HIDDEN), np.float32)
-    grads["state"] = np.zeros_like(p["state"])
+    moving = np.empty_like(into)
     later = np.zeros_like(back[0])
     for step in range(len(before) - 1, -1, -1):
         state, moved, reset, keep, new = kept[step]
         out = back[step] + later
         d_new = out * (1 - keep) * (1 - new * new)
-        d_keep = out * (state - new) * keep * (1 - keep)
-        d_reset = d_new * moved * reset * (1 - reset)
-        into[step] = np.concatenate((d_reset, d_keep, d_new), axis=1)
-        d_moved = np.concatenate((d_reset, d_keep, d_new * reset), axis=1)
-        grads["state"] += state.T @ d_moved
-        later = np.where(fresh[step, :, None], np.float32(0), out * keep + d_moved @ p["state"].T)
+        into[step, :, :HIDDEN] = d_new * moved * reset * (1 - reset)
+        into[step, :, HIDDEN : 2 * HIDDEN] = out * (state - new) * keep * (1 - keep)
+        into[step, :, 2 * HIDDEN :] = d_new
+        moving[step] = into[step]
+        moving[step, :, 2 * HIDDEN :] *= reset
+        later = np.where(fresh[step, :, None], np.float32(0), out * keep + moving[step] @ p["state"].T)
+    grads["state"] = np.concatenate([state for state, *_ in kept]).T @ moving.reshape(-1, 3 * HIDDEN)
     flat, rows = before.ravel(), into.reshape(-1, 3 * HIDDEN)
     order = np.argsort(flat.astype(np.int16), kind="stable")
     seen, first = np.unique(flat[order], return_index=True)
@@ -198,11 +205,17 @@ def train(p: Params, lanes: Lanes, rate: float, moments: dict[str, list] | None
             at = seen if name == "inputs" else np.s_[:]
             first, second, n = moments[name][0][at], moments[name][1][at], moments[name][2]
             grad *= scale
-            first += np.float32(0.1) * (grad - first)
-            second += np.float32(0.01) * (grad * grad - second)
+            first *= np.float32(0.9)
+            first += np.float32(0.1) * grad
+            np.square(grad, out=grad)
+            second *= np.float32(0.99)
+            second += np.float32(0.01) * grad
             moments[name][2] = n = n + 1
             step = rate * np.sqrt(1 - 0.99**n) / (1 - 0.9**n)
-            p[name][at] -= np.float32(step) * first / (np.sqrt(second) + np.float32(1e-8))
+            np.sqrt(second, out=grad)
+            grad += np.float32(1e-8)
+            np.divide(first, grad, out=grad)
+            p[name][at] -= np.float32(step) * grad
             if name == "inputs":
                 moments[name][0][at], moments[name][1][at] = first, second
     return moments

@@ -3,7 +3,7 @@
 Word counts over all training texts give the frequent words their own outputs in a gated recurrent
 network, and every other word its share of the network's class for the rest. The network starts from a
 bounded warm-up, then each shard of the corpus trains a copy on all of its texts, and the copies
-are averaged.
+are averaged: one vector a task, merged in groups of a fixed size.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ WARM_UP_TEXTS = 1000
 WARM_UP_RATE, RATE = 0.005, 0.002
 WARM_UP_LANES, LANES, SCORED_LANES = 32, 256, 512
 SHARD_BYTES = 24 << 20
+#: Vectors of parameters that one task merges at a time.
+MERGED = 16
+VECTORS = "part long, vector binary, weight double"
 #: The token that ends each text; words hash to other values.
 END = np.uint64(1)
 
@@ -89,6 +92,27 @@ def _lanes(part: pa.RecordBatch, vocabulary: Vocabulary, lanes: int) -> net.Lane
     return net.Lanes.of(vocabulary.look_up(token)[1], bounds, lanes, end=0)
 
 
+def average(vectors: DataFrame) -> np.ndarray | None:
+    """The weighted mean of the vectors, None without any.
+
+    Each row has a ``part``, its number, a ``vector`` of 32-bit floats and a ``weight``. Groups of
+    ``MERGED`` vectors become one until one is left, so that no task holds more than a group.
+    """
+    def merge(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by("part")  # sums of floats depend on their order
+        weights = group["weight"].to_numpy()
+        total = sum(np.frombuffer(v.as_buffer(), np.float32) * w for v, w in zip(group["vector"], weights))
+        return pa.table({"part": [key[0].as_py()], "vector": [(total / weights.sum()).astype(np.float32).tobytes()], "weight": [weights.sum()]})
+
+    last = vectors.agg(F.max("part")).first()[0]
+    while last:
+        group = F.floor(F.col("part") / MERGED)
+        vectors = vectors.groupBy(group.alias("group")).applyInArrow(merge, VECTORS)
+        last //= MERGED
+    found = vectors.first()
+    return None if found is None else np.frombuffer(found.vector, np.float32)
+
+
 def train_network(texts: DataFrame, vocabulary: Vocabulary) -> net.Params:
     """Train on every text: a warm-up in one task, then all shards at once, averaged by their tokens."""
     start = net.initial(vocabulary.output_counts, vocabulary.rest)
@@ -112,20 +136,20 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary) -> net.Params:
     warm = texts.where(share).select("text").repartition(1).mapInArrow(warm_up, "params binary").first()
     base = flat(start) if warm is None else np.frombuffer(warm.params, np.float32)
 
-    def shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moved, weight = np.zeros(len(base)), 0.0
         for part in slices(batches, "text", SHARD_BYTES):
             params, lanes = shaped(base), _lanes(part, vocabulary, LANES)
             net.train(params, lanes, RATE)
-            weight = float(np.count_nonzero(lanes.text >= 0))
-            moved = (flat(params) - base).astype(np.float64) * weight
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(base), dtype=np.int32)), pa.array(moved), pa.array(np.full(len(base), weight))],
-                                             names=["at", "moved", "weight"])
-
-    moved = (texts.select("text").mapInArrow(shard, "at int, moved double, weight double")
-             .groupBy("at").agg((F.sum("moved") / F.sum("weight")).alias("moved")).toArrow())
-    final = base.astype(np.float64)
-    final[moved["at"].to_numpy()] += moved["moved"].to_numpy()
-    return shaped(final)
+            read = float(np.count_nonzero(lanes.text >= 0))
+            moved += (flat(params) - base) * read
+            weight += read
+        if weight:
+            yield pa.RecordBatch.from_arrays([pa.array([(moved / weight).astype(np.float32).tobytes()]), pa.array([weight])], names=["vector", "weight"])
+
+    moved = average(written(texts.select("text").mapInArrow(shards, "vector binary, weight double")
+                            .select(F.spark_partition_id().alias("part"), "vector", "weight"), "moved"))
+    return shaped(base if moved is None else base + moved)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
