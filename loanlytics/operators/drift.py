@@ -41,16 +41,21 @@ FEW_VALUES = 5
 # -- counts --------------------------------------------------------------------------------------
 
 
-def side_counts(df: DataFrame, cols: Sequence[str], groups: Sequence[str] = (),
-                categorical: bool = False) -> DataFrame:
-    """Count finite values per (groups, column, value); NULL, NaN and infinities are dropped."""
+def column_values(df: DataFrame, cols: Sequence[str], groups: Sequence[str] = (), categorical: bool = False) -> DataFrame:
+    """One row per finite value: (groups, column, value); NULL, NaN and infinities are dropped."""
     typed = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     values = []
     for c in cols:
         v = finite(c) if typed[c] in ("double", "float") else F.col(c)
         values.append((v.cast("string") if categorical else v.cast("double")).alias(c))
     narrow = df.select(*groups, *values)
-    long = narrow.unpivot(list(groups), list(cols), "column", "value").where(F.col("value").isNotNull())
+    return narrow.unpivot(list(groups), list(cols), "column", "value").where(F.col("value").isNotNull())
+
+
+def side_counts(df: DataFrame, cols: Sequence[str], groups: Sequence[str] = (),
+                categorical: bool = False) -> DataFrame:
+    """Count finite values per (groups, column, value)."""
+    long = column_values(df, cols, groups, categorical)
     return long.groupBy(*groups, "column", "value").agg(F.count(F.lit(1)).alias("n"))
 
 

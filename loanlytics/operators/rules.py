@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -135,3 +135,24 @@ def scores_by_version(rows: DataFrame, rules: DataFrame, versions: Sequence[int]
 
     fields = [*(rows.schema[c] for c in keep), T.StructField(out, T.ArrayType(T.DoubleType()))]
     return rows.select(*dict.fromkeys([*keep, *MODEL_FEATURES])).mapInArrow(run, T.StructType(fields))
+
+
+def log_odds_if(rows: DataFrame, rules: DataFrame, version: int, cases: Sequence[Mapping[str, str]], keep: Sequence[str],
+                model_name: str = MODEL_NAME, out: str = "log_odds") -> DataFrame:
+    """The ``keep`` columns and ``out``, each row's log-odds of approval in every one of ``cases``.
+
+    A case names, for some features, the columns that stand in for them; an empty one is the row as it is.
+    """
+    model = RuleMasks(rules_by_version(rules, model_name, [version]).get(version, []))
+    columns = sorted({*MODEL_FEATURES, *(c for case in cases for c in case.values())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = {c: _numbers(batch.column(c)) for c in columns}
+            odds = np.stack([model.log_odds({f: values[case.get(f, f)] for f in MODEL_FEATURES}, batch.num_rows) for case in cases], axis=1)
+            ends = np.arange(batch.num_rows + 1, dtype=np.int32) * len(cases)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.ListArray.from_arrays(ends, pa.array(odds.ravel()))],
+                                             names=[*keep, out])
+
+    fields = [*(rows.schema[c] for c in keep), T.StructField(out, T.ArrayType(T.DoubleType()))]
+    return rows.select(*dict.fromkeys([*keep, *columns])).mapInArrow(run, T.StructType(fields))

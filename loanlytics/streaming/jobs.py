@@ -24,6 +24,7 @@ from ..operators.features import prepare_features
 from ..operators.joins import lookup_features
 from ..operators.rules import rule_scores
 from ..operators.snapshot import latest_per_key, snapshot_columns
+from ..operators.summaries import compare_summaries, merge_summaries, summarize
 from ..plans.applications import GENDER_SQL, prepared_sql
 from ..plans.common import SNAPSHOT_END, prepared_rows, snapshot_with_ingestion
 from ..plans.models import score_requests, serving_registry
@@ -472,6 +473,110 @@ def windowed_drift_stream(spark: SparkSession, data_dir: str, work_dir: str | No
         "window_start", "column", "rows", "js_distance", "drifted", "drifted_share", "retrain_needed")
 
 
+# -- daily summaries for drift -----------------------------------------------------------------------
+
+
+def start_daily_summaries(applications: DataFrame, root: str, cols: list[str] = MONITORED_COLUMNS):
+    """Keep one summary per day and column; new rows are added to those of their days.
+
+    A load rewrites the months it touches. A day's summary has the same size whatever its rows.
+    """
+    out, ckpt = _paths(root)
+
+    def add(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if existing is None else merge_summaries(existing.unionByName(batch), ["day", "month_key"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        days = batch.select(F.date_trunc("day", "submitted_at").alias("day"), *cols)
+        found = summarize(days, cols, ["day"]).withColumn("month_key", F.date_format("day", "yyyy-MM")).persist()
+        upsert_partitions(found, out, "month_key", add, batch_id)
+        found.unpersist()
+
+    return prepare_features(applications).writeStream.foreachBatch(handle).option("checkpointLocation", ckpt)
+
+
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("day", T.TimestampType()), T.StructField("column", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("mean", T.DoubleType()), T.StructField("deviations", T.DoubleType()), T.StructField("sketch", T.BinaryType()),
+    T.StructField("month_key", T.StringType()),
+])
+
+
+def drift_of_periods(spark: SparkSession, root: str, reference: tuple[str, str], current: tuple[str, str]) -> DataFrame:
+    """Compare two periods of whole days, each from its first day up to its end, by the summaries at ``root`` alone."""
+    days = read_partitions(spark, _paths(root)[0], SUMMARY_SCHEMA)
+    ref, cur = (merge_summaries(days.where((F.col("day") >= utc(start)) & (F.col("day") < utc(end))), [])
+                for start, end in (reference, current))
+    return compare_summaries(ref, cur)
+
+
+def drift_between_periods(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Every month against every earlier one. With an earlier run's ``root``, only new files are read."""
+    use_utc(spark)
+    root = root or run_folder(spark, "drift_between_periods", work_dir)
+    run_available(start_daily_summaries(table_stream(spark, data_dir, "loan_applications", max_files), root))
+    days = read_partitions(spark, _paths(root)[0], SUMMARY_SCHEMA).withColumn("month", F.date_trunc("month", "day"))
+    path = posixpath.join(run_folder(spark, "drift_between_periods", work_dir), "months")
+    merge_summaries(days, ["month"]).write.parquet(path)
+    months = spark.read.parquet(path)
+    return compare_summaries(months, months, F.col("r.month") < F.col("c.month"),
+                             [F.col("r.month").alias("reference_month"), F.col("c.month").alias("month")])
+
+
+# -- labels for served scores ------------------------------------------------------------------------
+
+LABEL_DAYS = 365
+
+
+def start_score_labels(scores: DataFrame, outcomes: DataFrame, root: str, delay: str | None = None):
+    """Join served scores with the applicants' outcomes of the year after, whichever arrives first.
+
+    Both sides wait in the join's state. Without ``delay`` they wait for good, so that nothing is too
+    late; with it, state older than the delay and the year is dropped. A batch writes its earliest outcome
+    per score, and ``labelled_scores`` takes the earliest of all batches, so repeats change nothing.
+    """
+    out, ckpt = _paths(root)
+    scores = scores.select("score_id", "applicant_id", "version", "served_at", "approval_probability")
+    outcomes = outcomes.select(F.col("applicant_id").alias("labelled"), "decided_at", "approved")
+    if delay:
+        scores, outcomes = scores.withWatermark("served_at", delay), outcomes.withWatermark("decided_at", delay)
+    year = F.col("decided_at").between(F.col("served_at"), F.col("served_at") + F.expr(f"INTERVAL {LABEL_DAYS} DAYS"))
+    pairs = scores.join(outcomes, (F.col("applicant_id") == F.col("labelled")) & year).drop("labelled")
+    return pairs.writeStream.foreachBatch(lambda batch, batch_id: write_batch(earliest_outcomes(batch), out, batch_id)).option(
+        "checkpointLocation", ckpt)
+
+
+def earliest_outcomes(pairs: DataFrame) -> DataFrame:
+    """One row per score with its earliest outcome; of several at that time, an approval wins."""
+    first = F.min(F.struct("decided_at", (-F.col("approved")).alias("rejected")))
+    rows = pairs.groupBy("score_id").agg(
+        F.first(F.struct("applicant_id", "version", "served_at", "approval_probability")).alias("s"), first.alias("o"))
+    return rows.select("score_id", "s.*", "o.decided_at", (-F.col("o.rejected")).alias("approved"))
+
+
+LABELLED_SCHEMA = T.StructType([
+    T.StructField("score_id", T.LongType()), T.StructField("applicant_id", T.LongType()), T.StructField("version", T.LongType()),
+    T.StructField("served_at", T.TimestampType()), T.StructField("approval_probability", T.DoubleType()),
+    T.StructField("decided_at", T.TimestampType()), T.StructField("approved", T.LongType()),
+])
+
+
+def labelled_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The scores at ``root`` that have an outcome so far."""
+    return earliest_outcomes(read_batches(spark, _paths(root)[0], LABELLED_SCHEMA))
+
+
+def stream_label_scores(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                        root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each served score with the applicant's next outcome within a year, both read as streams."""
+    use_utc(spark)
+    root = root or run_folder(spark, "stream_label_scores", work_dir)
+    run_available(start_score_labels(table_stream(spark, data_dir, "served_scores", max_files),
+                                     table_stream(spark, data_dir, "loan_outcomes", max_files), root))
+    return labelled_scores(spark, root)
+
+
 # -- reference SQL: the batch results the streams must end with ------------------------------------
 
 VALID_REQUEST_STREAM_SQL = (
@@ -532,3 +637,12 @@ SELECT window_start, col AS "column", rows, js_distance, js_distance >= 1e-1 AS
        count(*) FILTER (WHERE js_distance >= 1e-1) OVER (PARTITION BY window_start) / 8.0 AS drifted_share,
        count(*) FILTER (WHERE js_distance >= 1e-1) OVER (PARTITION BY window_start) / 8.0 >= 5e-1 AS retrain_needed
 FROM js""")
+
+LABELLED_SCORES_SQL = """
+SELECT score_id, applicant_id, version, served_at, approval_probability, decided_at, approved FROM (
+    SELECT s.*, o.decided_at, o.approved,
+           row_number() OVER (PARTITION BY score_id ORDER BY o.decided_at, o.approved DESC) AS place
+    FROM (SELECT DISTINCT score_id, applicant_id, version, served_at, approval_probability FROM served_scores) s
+    JOIN loan_outcomes o ON o.applicant_id = s.applicant_id
+     AND o.decided_at BETWEEN s.served_at AND s.served_at + INTERVAL 365 DAY)
+WHERE place = 1"""

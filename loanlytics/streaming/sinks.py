@@ -28,11 +28,12 @@ from ..session import table_path
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stream over a lifecycle table: its Parquet files, in file order, with the declared schema."""
+    """A stream over a lifecycle table: its Parquet files, in file order, with the declared schema, if any."""
     path = table_path(data_dir, name)
     # a one-character class turns the table's path into a glob the file source can watch
     watched = path[:-1] + f"[{path[-1]}]"
-    return folder_stream(spark, watched, TABLE_SCHEMAS[name], max_files)
+    schema = TABLE_SCHEMAS[name] if name in TABLE_SCHEMAS else spark.read.parquet(path).schema
+    return folder_stream(spark, watched, schema, max_files)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from loanlytics.plans import decisions as dec
 from loanlytics.plans import drift
 from loanlytics.plans import registry as reg
 from loanlytics.plans import requests as reqs
+from loanlytics.plans import review
 from loanlytics.plans import sampling as samp
 from loanlytics.plans import served
 from loanlytics.plans import serving
@@ -88,6 +89,9 @@ CASES = [
     (served.serving_feature_skew, served.SERVING_FEATURE_SKEW_SQL),
     (serving.promotion_backtest, serving.PROMOTION_BACKTEST_SQL),
     (streams.stream_score_alias_move, streams.SCORE_BY_ARRIVAL_SQL),
+    (streams.stream_label_scores, streams.LABELLED_SCORES_SQL),
+    (review.rejection_reasons, review.REJECTION_REASONS_SQL),
+    (review.version_aging, review.VERSION_AGING_SQL),
 ]
 
 # the dirty copy of the tables exercises nulls, repeats and repeated keys; sf0.01 is the scale
