@@ -33,19 +33,22 @@ def assert_near(found, ref: np.ndarray, cur: np.ndarray) -> None:
     assert found.score == pytest.approx(score, abs=ERROR * span / max(ref.std(), 0.001))
 
 
-def test_merged_days_compare_like_all_rows(spark):
+def test_merged_days_compare_like_all_rows(spark, tmp_path):
     rows = spark.range(120_000, numPartitions=6).select(
         (F.col("id") % 4).alias("day"), (F.randn(3) * (1 + F.col("id") % 4) + 1e6).alias("wide"),
         F.floor(F.rand(4) * (3 + F.col("id") % 4)).alias("few"), F.when(F.col("id") == 1, 5.0).otherwise(float("nan")).alias("once"))
     values = rows.toPandas()
-    days = summarize(rows, ["wide", "few", "once"], ["day"])
+    # sketches draw at random, so compare stored ones
+    summarize(rows, ["wide", "few", "once"], ["day"]).write.parquet(str(tmp_path / "days"))
+    days = spark.read.parquet(str(tmp_path / "days"))
     assert days.count() == 2 * 4 + 1 and days.agg(F.max(F.length("sketch"))).first()[0] < 100_000
     sides = [merge_summaries(days.where(F.col("day").isin(d)), []) for d in ([0, 1], [2, 3])]
     found = {r.column: r for r in compare_summaries(*sides).collect()}
     assert set(found) == {"wide", "few"}  # the third has no values on one side
     for column, row in found.items():
         assert_near(row, *(values[column][values.day.isin(d)].to_numpy(float) for d in ([0, 1], [2, 3])))
-    assert all(r.statistic == r.score == 0 for r in compare_summaries(sides[0], sides[0]).collect())
+    day = days.where("day = 3")
+    assert all(r.statistic == r.score == 0 for r in compare_summaries(day, day).collect())
 
 
 def test_loads_add_to_the_summaries_of_their_days(spark, sf001, work_dir, tmp_path):
