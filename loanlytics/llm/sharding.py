@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlytics.llm.tables import read, written
+from loanlytics.llm.tables import brought_back, read, set_aside, written
 from loanlytics.llm.texts import mix
 
 ROUNDS = 4
@@ -73,20 +73,20 @@ def shard_rows(df: DataFrame, order: list[str], shards: int, seed: int = 0) -> D
 
     Shards differ by at most one row and their slots run from 0 without gaps. The result depends on
     the rows' order by ``order``, their number and the seed, not on partitions. Null keys sort
-    first; repeated rows get a place each; an empty table stays empty. Columns named shard or slot
-    are replaced.
+    first; repeated rows get a place each; an empty table stays empty. Other columns stay, but those
+    named shard or slot are replaced.
     """
-    numbered = written(number_rows(df.drop("shard", "slot"), order, "_row"), "numbered")
+    numbered = written(number_rows(set_aside(df, order), order, "_row"), "numbered")
     n = numbered.count()
 
     @F.pandas_udf("long")
     def position(row: pd.Series) -> pd.Series:
         return pd.Series(permute(row.to_numpy(), n, seed))
 
-    return (numbered.withColumn("_position", position("_row"))
-            .withColumn("shard", (F.col("_position") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_position") / shards).cast("long"))
-            .drop("_row", "_position"))
+    placed = (numbered.withColumn("_position", position("_row"))
+              .withColumn("shard", (F.col("_position") % shards).cast("int"))
+              .withColumn("slot", F.floor(F.col("_position") / shards).cast("long")))
+    return brought_back(placed, df.columns, order, added=["shard", "slot"])
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40, seed: int = 17) -> DataFrame:

@@ -33,7 +33,9 @@ def test_shards_are_an_invertible_shuffle(odd_docs, no_docs):
         moved = sharding.permute(np.arange(n), n, seed=3)
         assert sorted(moved) == list(range(n))
         assert list(sharding.row_at(moved % 7, moved // 7, n, 7, seed=3)) == list(range(n))
-    rows = sharding.shard_rows(odd_docs.withColumn("shard", F.lit("clash")), ["doc_id", "text"], 5).collect()
+    own = {c: F.lit("own") for c in ("_row", "_from", "_range", "_before", "_position", "_rows")}
+    rows = sharding.shard_rows(odd_docs.withColumns({"shard": F.lit("clash"), **own}), ["doc_id", "text"], 5).collect()
+    assert all(r[c] == "own" for r in rows for c in own)
     slots = Counter(r.shard for r in rows)
     assert max(slots.values()) - min(slots.values()) <= 1 and len(rows) == odd_docs.count()
     assert {(r.shard, r.slot) for r in rows} == {(s, i) for s, n in slots.items() for i in range(n)}
