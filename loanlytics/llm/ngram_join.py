@@ -123,7 +123,8 @@ def _signed(texts: DataFrame, id_type: str, size: int) -> DataFrame:
 def _bitmap(signs: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with the places of all given signs; others may share them."""
     bits = (signs.groupBy(F.floor(F.pmod("sign", F.lit(MAP_BITS)) / 32).alias("at"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(sign, {MAP_BITS}) % 32))")).alias("bits")).toArrow())
+            .agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(sign, {MAP_BITS}) % 32))")).alias("bits")))
+    bits = written(bits, "bitmap").toArrow()
     wanted = np.zeros(MAP_BITS // 32, dtype=np.int64)
     wanted[bits["at"].to_numpy()] = bits["bits"].to_numpy()
     return wanted
@@ -348,7 +349,9 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     first = F.min(F.struct(F.col("_id").isNull().alias("none"), "_id", "_row"))
     several = members.groupBy("component_id").agg(F.count("*").alias("n"), first.alias("kept")).where("n > 1")
     gone = members.join(several.select("component_id", F.col("kept._row").alias("_kept")), "component_id").where("_row != _kept")
-    return brought_back(numbered.join(gone.select("_row"), "_row", "left_anti"), docs.columns, used)
+    # written, their size is known: as long as they are few, no text is moved to join them
+    gone = written(gone.select("_row"), "gone")
+    return brought_back(numbered.join(gone, "_row", "left_anti"), docs.columns, used)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,34 @@ from pyspark.sql import functions as F
 from loanlytics.session import run_folder, table_path
 
 
+#: Has Spark remove the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of the queries inside when each ends, not when memory runs short."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 
-    Later steps then read the same rows however often they run and whichever executors are lost.
+    Later steps then read the same rows however often they run and whichever executors are lost, and
+    the disk holds the shuffle files of one step at a time.
     """
     spark = df.sparkSession
     path = posixpath.join(run_folder(spark, "llm"), job)
-    df.write.parquet(path)
+    with shuffles_removed(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
