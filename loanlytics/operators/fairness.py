@@ -130,7 +130,7 @@ def curve_points(df: DataFrame, group: str, label: str, score: str) -> DataFrame
     """Per group, one point per candidate threshold: (selected rows, correct rows, threshold)."""
     y = F.col(label).cast("int")
     by_score = df.groupBy(F.col(group).alias("grp"), F.col(score).alias("s")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(y == 1).alias("_pos"))
+        F.count(F.lit(1)).alias("_n"), F.count_if(y == 1).alias("_pos")).checkpoint()
     totals = by_score.groupBy("grp").agg(F.sum("_n").alias("n"), F.sum("_pos").alias("pos"))
     cum = running_sums(by_score, ["grp"], ["s"], ["_n", "_pos"], descending=True, next_value=True,
                        prefix="_c")
@@ -166,13 +166,13 @@ def fit_parity_thresholds(df: DataFrame, group: str, label: str, score: str, gri
                           chunk_rows: int = 200_000, fan_in: int = 32) -> DataFrame:
     """Per group: selection_rate, threshold_0, p0, threshold_1, p1 (see module docstring).
 
-    Fails when a group has only one label value. The curves are read twice, so ``df`` should be cheap
-    to read.
+    Fails when a group has only one label value. Scores and curves are checkpointed, since several steps
+    read them; ``df`` is read once.
     """
     points = curve_points(df, group, label, score)
     guard = F.when((F.col("pos") == 0) | (F.col("pos") == F.col("n")),
                    F.raise_error(F.concat(F.lit("group has a single label value: "), F.col("grp"))))
-    points = points.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_guard")
+    points = points.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_guard").checkpoint()
     curves = convex_hulls(points, chunk_rows, fan_in).groupBy("grp").applyInPandas(_grid_values(grid), GRID_SCHEMA)
     # a rate's rules of all groups travel with its objective: one row per group
     rates = curves.groupBy("k").agg(

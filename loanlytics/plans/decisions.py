@@ -239,7 +239,8 @@ def mitigation_report(fit_rows: DataFrame, test_rows: DataFrame, key: str) -> Da
     after = mitigated.select("gender", "label", F.col("mitigated").cast("int").alias("p"),
                              F.lit("after").alias("phase"))
     both = before.unionByName(after)
-    m = per_group(both, "gender", "label", "p", extra=["phase"])
+    # a few rows that the gaps, the flag and the report all read
+    m = per_group(both, "gender", "label", "p", extra=["phase"]).checkpoint()
     gaps = parity_gaps(m, ["phase"])
     flag = gaps.where(F.col("phase") == "before").select(bias_flag_expr().alias("bias_flagged"))
     report = m.join(gaps.select("phase", "demographic_parity_difference", "equalized_odds_difference"), "phase")

@@ -93,6 +93,17 @@ def test_parity_thresholds_golden(scored):
     assert b["p0"] == pytest.approx(0.5) and b["p1"] == pytest.approx(0.5)
 
 
+def test_parity_thresholds_read_their_rows_once(spark, scored):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(score: float) -> float:
+        read.add(1)
+        return score
+
+    fit_parity_thresholds(scored.withColumn("score", F.udf(counted, "double")("score")), "grp", "label", "score").collect()
+    assert read.value == scored.count()
+
+
 def test_parity_thresholds_fail_on_single_label_group(spark):
     df = spark.createDataFrame([("A", 0.9, 1), ("A", 0.1, 0), ("B", 0.5, 1), ("B", 0.4, 1)],
                                "grp string, score double, label long")
