@@ -65,6 +65,14 @@ def day_number(time_col: str) -> Column:
     return F.date_format(time_col, "yyyyMMdd").cast("int")
 
 
+def by_partition(rows: DataFrame, key: str) -> DataFrame:
+    """Bring rows of one partition together, so that its files grow with its rows, not with the tasks.
+
+    Partitions too large for one task are split.
+    """
+    return rows.hint("rebalance", key)
+
+
 def keep_rows(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Keep a batch's rows by ``kept_day``; return what all batches have kept for the days it touches.
 
@@ -73,7 +81,7 @@ def keep_rows(rows: DataFrame, root: str, batch_id: int) -> DataFrame:
     """
     spark = rows.sparkSession
     marked = rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-    (marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(marked, "kept_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kept_day", "batch_id").parquet(root))
     days = [posixpath.join(root, f"kept_day={r[0]}") for r in rows.select("kept_day").distinct().collect()]
     if not days:
@@ -129,7 +137,7 @@ def upsert_partitions(batch: DataFrame, root: str, partition_col: str,
         existing = spark.read.schema(batch.schema).parquet(*old) if old else None
         folder = posixpath.join(root, "rows", f"batch_id={int(batch_id)}")
         merged = merge(existing, batch).select(*batch.columns).withColumn("rows_of", F.col(partition_col))
-        merged.write.mode("overwrite").partitionBy("rows_of").parquet(folder)
+        by_partition(merged, "rows_of").write.mode("overwrite").partitionBy("rows_of").parquet(folder)
         places.update({key: posixpath.join(folder, f"rows_of={key}") for key in touched})
     listed = spark.createDataFrame(list(places.items()), PLACES_SCHEMA)
     listed.coalesce(1).write.mode("overwrite").parquet(_places_folder(root, batch_id))

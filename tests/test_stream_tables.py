@@ -51,3 +51,10 @@ def test_a_batch_reads_only_the_days_it_touches(spark, tmp_path):
         assert {r.id for r in kept.collect()} == {i, *range(100, 101 + i), 0}
         assert all(f"kept_day={20260101 + i}" in f or "kept_day=20260101" in f for f in kept.inputFiles())
     assert sinks.keep_rows(rows.limit(0), root, 7).count() == 0
+
+
+def test_kept_rows_lie_in_one_file_per_day_however_many_tasks_had_them(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id", "int(20260101 + id % 5) AS kept_day").repartition(8)
+    kept = sinks.keep_rows(rows, str(tmp_path / "kept"), 0)
+    assert kept.select("id").distinct().count() == kept.count() == 400
+    assert len(list((tmp_path / "kept").glob("*/*/*.parquet"))) == 5
