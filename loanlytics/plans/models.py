@@ -176,7 +176,10 @@ def fit_candidate(spark: SparkSession, data_dir: str, spec: CandidateSpec, work_
     folder = run_folder(spark, f"fit_{spec.model_type}", work_dir)
     table = training_table(prepared_rows(spark, data_dir), folder)
     model = fit(spec, table.where(F.col("split") == "train"))
-    return evaluate(score(model, table.where(F.col("split") == "test"), ["applicant_id", LABEL]))
+    # metrics and AUC read the scored test rows several times: score them once
+    path = posixpath.join(folder, "scored")
+    parquet_sink(score(model, table.where(F.col("split") == "test"), ["applicant_id", LABEL]), path)
+    return evaluate(spark.read.parquet(path))
 
 
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

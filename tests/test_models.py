@@ -8,11 +8,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from loanlytics.operators import lineage
+from loanlytics.operators import lineage, training
 from loanlytics.operators.training import CandidateSpec, fit, score
 from loanlytics.plans.common import online_snapshot, prepared_rows
 from loanlytics.plans.models import score_requests, train_candidates
-from loanlytics.schema import CHAMPION, MODEL_NAME
+from loanlytics.schema import BUCKET_LABELS, CHAMPION, LABEL, MODEL_FEATURES, MODEL_NAME
 from loanlytics.sources.tables import read_table
 
 SMALL = (
@@ -90,3 +90,35 @@ def test_bucket_coding_inside_the_pipeline(spark, trained):
 def test_registry_tables_are_read_with_declared_schema(spark, data_root):
     runs = read_table(spark, os.path.join(data_root, "sf0.001"), "training_runs")
     assert runs.schema["feature_columns"].dataType.simpleString() == "array<string>"
+
+
+@pytest.fixture
+def decided(spark):
+    return spark.range(3000).select(
+        "id", *[F.pmod(F.xxhash64("id", F.lit(c)), F.lit(1000)).cast("double").alias(c)
+                for c in MODEL_FEATURES if c != "credit_score_bucket"],
+        F.element_at(F.array(*map(F.lit, BUCKET_LABELS)), (F.col("id") % 4 + 1).cast("int")).alias("credit_score_bucket"),
+    ).withColumn(LABEL, (F.col("annual_income") > F.col("loan_amount")).cast("bigint"))
+
+
+def test_large_forest_grows_in_parts_and_counts_every_tree(spark, decided, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "LARGE_TABLE", 1000)
+    spec = CandidateSpec("random_forest", {"n_estimators": 45, "max_depth": 4, "random_state": 42})
+    model = fit(spec, decided)
+    forests = [s for s in model.stages if hasattr(s, "trees")]
+    assert [f.getNumTrees for f in forests] == [20, 20, 5]
+    assert len({t.toDebugString.split("\n", 1)[1] for f in forests for t in f.trees}) == 45
+
+    model.save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    scored = {r.id: r for r in score(loaded, decided, ["id", LABEL]).collect()}
+    assert sum(r.prediction == r[LABEL] for r in scored.values()) > 0.85 * len(scored)
+    encoded = PipelineModel(model.stages[:2]).transform(decided.limit(5)).select("id", "features").collect()
+    for row in encoded:
+        votes = [t.predictProbability(row.features)[1] for f in forests for t in f.trees]
+        assert scored[row.id].probability == pytest.approx(sum(votes) / 45, abs=1e-12)
+
+    # the same rows in another order and layout give the same forest
+    again = fit(spec, decided.orderBy(F.desc("id")).repartition(3))
+    refit = {r.id: r.probability for r in score(again, decided, ["id"]).collect()}
+    assert refit == {i: r.probability for i, r in scored.items()}
