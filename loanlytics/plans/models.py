@@ -62,7 +62,7 @@ class FittedCandidate:
 def fit_and_log(spark: SparkSession, table: DataFrame, registry: str,
                 candidates: tuple[CandidateSpec, ...] = CANDIDATES) -> tuple[list[FittedCandidate], int]:
     """Fit each candidate on the train rows and log a run with its test metrics; also the train rows' number."""
-    train = table.where(F.col("split") == "train").persist()
+    train = table.where(F.col("split") == "train")
     test = table.where(F.col("split") == "test")
     n_train = train.count()
     fitted = []
@@ -74,7 +74,6 @@ def fit_and_log(spark: SparkSession, table: DataFrame, registry: str,
         scored.unpersist()
         run_id = lineage.log_training_run(spark, registry, spec.model_type, metrics, spec.params, MODEL_FEATURES, n_train)
         fitted.append(FittedCandidate(spec.model_type, model, metrics, run_id))
-    train.unpersist()
     return fitted, n_train
 
 
