@@ -35,7 +35,7 @@ ALPHABET = 2000
 #: Words whose n-grams are counted at once when models are fitted.
 WORDS_AT_ONCE = 20_000
 #: Text scored at once; its n-grams take about a hundred times as much memory.
-SCORED_BYTES = 1 << 20
+SCORED_BYTES = 1 << 18
 UNKNOWN = "und"
 WORD = r"[^\x20\x09-\x0D]+"
 

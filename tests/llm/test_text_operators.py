@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loanlytics.llm import language_id, language_model, mixing, ngram_join, packing, repetition, search, secrets, sharding, warc
+from loanlytics.llm.texts import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -210,6 +213,21 @@ def test_languages_are_told_apart(odd_docs, no_docs):
     assert language_id.identify(no_docs, language_id.fit_languages(no_docs)).count() == 0
 
 
+def test_scoring_a_long_batch_takes_little_memory():
+    # made-up words, all different, so that every one is scored
+    rng = random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(2000)) for _ in range(60)]
+    words = pa.table({"lang": ["en"] * len(EN) + ["de"] * len(DE), "word": EN + DE, "n": [5] * len(EN + DE)})
+    models = language_id.Models.fit(["de", "en"], words)
+    models.entropies(pa.array(texts[:1]))  # tables that stay are not counted
+    tracemalloc.start()
+    parts = slices(iter([pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])]), "text", language_id.SCORED_BYTES)
+    assert sum(len(models.entropies(part.column("text"))[0]) for part in parts) == len(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
+
+
 def test_a_rare_label_does_not_switch_rejection_off(spark):
     rng = random.Random(5)
     noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(400)]
