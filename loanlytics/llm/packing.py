@@ -10,7 +10,6 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,11 +60,6 @@ class Encoder:
         return self._encode([first])[0] + b"".join(map(self.words.__getitem__, rest))
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(path)
-
-
 Piece = tuple[int, int, bytes]  # document, its ids before this piece, the piece's ids
 
 
@@ -142,7 +136,8 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
     schema = "id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, windows = encoder(tokenizer), Windows(length)
+        # made for each task: Python workers outlive it, and would keep the words it has seen
+        encode, windows = Encoder(tokenizer), Windows(length)
         sequence = TaskContext.get().partitionId() << 33
 
         def rows(complete: list[list[Piece]]) -> Iterator[pa.RecordBatch]:

@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 from loanlytics.session import run_folder, table_path
 
 
-#: Has Spark remove the shuffle files of a query as soon as it ends.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Has Spark remove the shuffle files of a query as soon as it ends, not when memory runs short.
+SHUFFLES_REMOVED = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+#: Sends rows to Python in batches of 2 MB: a worker keeps the memory that its largest batch took.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 @contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Remove the shuffle files of the queries inside when each ends, not when memory runs short."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Run the queries inside with these settings of the session; the earlier ones come back after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def written(df: DataFrame, job: str) -> DataFrame:
@@ -38,7 +42,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = posixpath.join(run_folder(spark, "llm"), job)
-    with shuffles_removed(spark):
+    with configured(spark, SHUFFLES_REMOVED):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

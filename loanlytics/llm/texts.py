@@ -110,7 +110,10 @@ def words(texts: pa.Array, lower: bool) -> Texts:
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES,
            max_rows: int = 1 << 30) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of text, or one longer text."""
+    """Cut batches so that each holds at most ``max_bytes`` of text, or one longer text.
+
+    After the last one, Arrow's unused memory goes back to the system: a worker may stay idle for long.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -120,6 +123,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = SLIC
             end = max(at + 1, min(at + max_rows, int(np.searchsorted(offsets, offsets[at] + max_bytes, "right")) - 1))
             yield batch.slice(at, end - at)
             at = end
+    pa.default_memory_pool().release_unused()
 
 
 def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
